@@ -306,85 +306,3 @@ SELECT count(DISTINCT user_id) AS users, count(*) AS row_count, count(*) FILTER
        coalesce(count(*) FILTER (WHERE label = 1) / nullif(count(*), 0), 0) AS positive_rate, 11 AS feature_count
 FROM labels
 """
-
-
-# ------------------------------------------------------------ meta features
-
-def stand_in_scores(t: Tables) -> DataFrame:
-    """Training pairs with the stand-in probability ((u*31 + p*17) mod 100) / 100."""
-    labels = FT.training_labels(t.order_lines, t.shop_orders)
-    return labels.withColumn("probability", C.pair_hash_score("user_id", "product_id"))
-
-
-def meta_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user: mean, max, min of probabilities above 0.16, 0.20, 0.26."""
-    return FT.meta_features(stand_in_scores(Tables(spark, base_dir)))
-
-
-_META_ROW = ("coalesce(avg(p) FILTER (WHERE p > {t}), 0) AS thres{i}_mean, "
-             "coalesce(max(p) FILTER (WHERE p > {t}), 0) AS thres{i}_max, ")
-
-META_FEATURES_SQL = "WITH " + LABELS_CTE + """,
-s AS (SELECT user_id, ((user_id * 31 + product_id * 17) % 100) / 100.0 AS p FROM labels)
-SELECT user_id, """ + ", ".join(
-    f"coalesce(avg(p) FILTER (WHERE p > {t}), 0) AS thres{i}_mean, "
-    f"coalesce(max(p) FILTER (WHERE p > {t}), 0) AS thres{i}_max, "
-    f"coalesce(min(p) FILTER (WHERE p > {t}), 0) AS thres{i}_min"
-    for i, t in enumerate(FT.BASKET_THRESHOLDS)) + " FROM s GROUP BY user_id"
-
-
-def meta_features_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user: mean, max and count of probabilities above 0.1, 0.2, 0.3."""
-    return FT.meta_features(stand_in_scores(Tables(spark, base_dir)), (0.1, 0.2, 0.3),
-                            ("mean", "max", "count"))
-
-
-META_FEATURES_COUNT_SQL = "WITH " + LABELS_CTE + """,
-s AS (SELECT user_id, ((user_id * 31 + product_id * 17) % 100) / 100.0 AS p FROM labels)
-SELECT user_id, """ + ", ".join(
-    f"coalesce(avg(p) FILTER (WHERE p > {t}), 0) AS thres{i}_mean, "
-    f"coalesce(max(p) FILTER (WHERE p > {t}), 0) AS thres{i}_max, "
-    f"count(*) FILTER (WHERE p > {t}) AS thres{i}_count"
-    for i, t in enumerate((0.1, 0.2, 0.3))) + " FROM s GROUP BY user_id"
-
-
-def candidate_f1_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Precision, recall and F1 of each threshold basket per user."""
-    t = Tables(spark, base_dir)
-    return FT.f1_per_user(stand_in_scores(t), FT.truth_pairs(t.order_lines, t.shop_orders)
-                          .join(FT.train_users(t.shop_orders), "user_id", "left_semi"))
-
-
-F1_CTE = LABELS_CTE + """,
-s AS (SELECT user_id, product_id, ((user_id * 31 + product_id * 17) % 100) / 100.0 AS p FROM labels),
-th AS (SELECT * FROM (VALUES (0, 0.16), (1, 0.20), (2, 0.26)) x(threshold_index, t)),
-c AS (SELECT s.user_id, th.threshold_index, count(*) AS nc,
-             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM truth WHERE truth.user_id = s.user_id AND truth.product_id = s.product_id)) AS tp
-      FROM s JOIN th ON s.p > th.t GROUP BY 1, 2),
-a AS (SELECT user_id, count(*) AS na FROM truth WHERE user_id IN (SELECT user_id FROM tu) GROUP BY 1),
-ar AS (SELECT a.user_id, th.threshold_index, a.na FROM a, th),
-j AS (SELECT coalesce(c.user_id, ar.user_id) AS user_id, coalesce(c.threshold_index, ar.threshold_index) AS threshold_index,
-             CAST(coalesce(c.tp, 0) AS BIGINT) AS tp,
-             coalesce(coalesce(c.tp, 0) / nullif(c.nc, 0), 0) AS precision,
-             coalesce(coalesce(c.tp, 0) / nullif(ar.na, 0), 0) AS recall
-      FROM c FULL JOIN ar ON c.user_id = ar.user_id AND c.threshold_index = ar.threshold_index),
-f1 AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM j)"""
-
-CANDIDATE_F1_PER_USER_SQL = "WITH " + F1_CTE + " SELECT * FROM f1"
-
-
-def best_threshold_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The selector's label: the threshold index with the best F1 per user."""
-    t = Tables(spark, base_dir)
-    scores = stand_in_scores(t)
-    f1s = FT.f1_per_user(scores, FT.truth_pairs(t.order_lines, t.shop_orders)
-                         .join(FT.train_users(t.shop_orders), "user_id", "left_semi"))
-    first = scores.filter(F.col("probability") > FT.BASKET_THRESHOLDS[0]).select("user_id").distinct()
-    return FT.best_threshold(f1s, first)
-
-
-BEST_THRESHOLD_PER_USER_SQL = "WITH " + F1_CTE + """
-SELECT user_id, CAST(threshold_index AS INTEGER) AS best_index, f1 AS best_f1 FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY f1 DESC, threshold_index) AS rn FROM f1
-  WHERE user_id IN (SELECT user_id FROM s WHERE p > 0.16)) WHERE rn = 1
-"""
