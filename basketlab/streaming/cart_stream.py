@@ -1,7 +1,6 @@
 """Cart contents kept up to date from the cart command stream.
 
-State per cart: the current lines, the event ids already applied and a
-version counter. Each micro-batch applies the cart's new commands in arrival
+State per cart: the current lines and a version counter. Each micro-batch applies the cart's new commands in arrival
 order and emits a full snapshot of every touched cart (an empty cart as one
 row with a null product). The contents table is upserted merge-on-read: the
 snapshot rows are appended under the cart's new version, and the current
@@ -14,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +29,23 @@ from basketlab.streaming.status_stream import read_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SNAPSHOT_SCHEMA = "cart_id long, version long, user_id long, product_id long, quantity int"
-STATE_SCHEMA = ("version long, user_id long, products array<long>, quantities array<int>, "
-                "seen array<long>")
+STATE_SCHEMA = ("cart_ids array<long>, versions array<long>, user_ids array<long>, "
+                "line_carts array<long>, line_products array<long>, line_quantities array<int>")
 
 
-def _commands(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Commands as rows ordered by (arrived_at, event_id, sub).
+def _commands(events: DataFrame, products: DataFrame, buckets: int) -> DataFrame:
+    """Commands as rows ordered by (arrived_at, event_id, sub), keyed by cart bucket.
 
-    A replace becomes a clear (sub 0) followed by one add per line (sub 1..),
-    which is the same change; every row learns whether its product is in
-    the catalog from a stream-static join, so the state function needs no
+    Re-sent events are identical rows (same arrival time), so they are
+    dropped by event id within the watermark before any state is touched. A
+    replace becomes a clear (sub 0) followed by one add per line (sub 1..),
+    which is the same change; every row learns whether its product is in the
+    catalog from a stream-static join, so the state function needs no
     catalog of its own.
     """
     known = products.select("product_id").distinct().withColumn("known", F.lit(True))
-    ev = events.withColumn("cmd", C.norm_text("command")).filter(F.col("cmd").isin(*COMMANDS))
+    ev = (events.withWatermark("arrived_at", "1 day").dropDuplicatesWithinWatermark(["event_id"])
+          .withColumn("cmd", C.norm_text("command")).filter(F.col("cmd").isin(*COMMANDS)))
     base = ["event_id", "cart_id", "user_id", "arrived_at"]
     single = ev.filter(F.col("cmd") != "replace").select(
         *base, "cmd", "product_id", "quantity", F.lit(0).alias("sub"))
@@ -53,50 +56,72 @@ def _commands(events: DataFrame, products: DataFrame) -> DataFrame:
         *base, F.lit("add").alias("cmd"), F.col("line.product_id").alias("product_id"),
         F.col("line.quantity").alias("quantity"), (F.col("pos") + 1).alias("sub"))
     rows = single.unionByName(clear).unionByName(lines)
-    return rows.join(known, "product_id", "left").withColumn(
-        "known", F.coalesce("known", F.lit(False)))
+    return rows.join(known, "product_id", "left").select(
+        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"),
+        "event_id", "cart_id", "user_id", "cmd", "product_id", "quantity", "sub",
+        F.coalesce("known", F.lit(False)).alias("known"),
+        F.unix_micros("arrived_at").alias("arrived_us"))
 
 
 def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All carts of one hash bucket: apply their new commands in arrival order."""
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
+    carts: dict[int, list] = {}
     if state.exists:
-        version, user_id, prods, qtys, seen = state.get
-        cart = dict(zip(prods, qtys))
-        seen = set(seen)
-    else:
-        version, user_id, cart, seen = 0, None, {}, set()
-    rows = (pd.concat(list(batches)).drop_duplicates(["event_id", "sub"])
-            .sort_values(["arrived_at", "event_id", "sub"]))
-    rows = rows[~rows["event_id"].isin(seen)]
-    for r in rows.itertuples(index=False):
-        user_id = r.user_id if user_id is None else max(user_id, r.user_id)
-        p = None if pd.isna(r.product_id) else int(r.product_id)
-        q = None if pd.isna(r.quantity) else int(r.quantity)
-        if r.cmd == "add":
-            if r.known and q is not None and q > 0:
+        c_ids, versions, users, l_carts, l_products, l_qty = state.get
+        carts = {int(c): [int(v), int(u), {}] for c, v, u in zip(c_ids, versions, users)}
+        for c, p, q in zip(l_carts, l_products, l_qty):
+            carts[int(c)][2][int(p)] = int(q)
+    pdf = pdf.drop_duplicates(["event_id", "sub"])
+    cols = {c: pdf[c].to_numpy() for c in ("cart_id", "user_id", "cmd", "product_id",
+                                           "quantity", "known", "arrived_us", "event_id", "sub")}
+    touched = set()
+    for i in np.lexsort((cols["sub"], cols["event_id"], cols["arrived_us"], cols["cart_id"])):
+        cid, uid = int(cols["cart_id"][i]), int(cols["user_id"][i])
+        cur = carts.get(cid)
+        if cur is None:
+            cur = carts[cid] = [0, uid, {}]
+        cur[1] = max(cur[1], uid)
+        touched.add(cid)
+        cmd, cart = cols["cmd"][i], cur[2]
+        p = None if pd.isna(cols["product_id"][i]) else int(cols["product_id"][i])
+        q = None if pd.isna(cols["quantity"][i]) else int(cols["quantity"][i])
+        known = bool(cols["known"][i])
+        if cmd == "add":
+            if known and q is not None and q > 0:
                 cart[p] = cart.get(p, 0) + q
-        elif r.cmd == "set":
-            if r.known and q is not None:
+        elif cmd == "set":
+            if known and q is not None:
                 if q <= 0:
                     cart.pop(p, None)
                 else:
                     cart[p] = q
-        elif r.cmd == "remove":
+        elif cmd == "remove":
             cart.pop(p, None)
-        elif r.cmd in ("clear", "checkout"):
-            cart = {}
-    seen.update(int(x) for x in rows["event_id"])
-    version += 1
-    items = sorted(cart.items())
-    state.update((version, user_id, [p for p, _ in items], [q for _, q in items], sorted(seen)))
-    cart_id = key[0]
-    snap = [(cart_id, version, user_id, p, q) for p, q in items] or \
-           [(cart_id, version, user_id, None, None)]
+        elif cmd in ("clear", "checkout"):
+            cart.clear()
+    snap = []
+    for cid in sorted(touched):
+        cur = carts[cid]
+        cur[0] += 1
+        items = sorted(cur[2].items())
+        snap += [(cid, cur[0], cur[1], p, q) for p, q in items] or [(cid, cur[0], cur[1], None, None)]
+    ids = sorted(carts)
+    lines = [(c, p, q) for c in ids for p, q in sorted(carts[c][2].items())]
+    state.update((ids, [carts[c][0] for c in ids], [carts[c][1] for c in ids],
+                  [x[0] for x in lines], [x[1] for x in lines], [x[2] for x in lines]))
     yield pd.DataFrame(snap, columns=["cart_id", "version", "user_id", "product_id", "quantity"])
 
 
-def cart_snapshots(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming snapshots of touched carts per micro-batch."""
-    return _commands(events, products).groupBy("cart_id").applyInPandasWithState(
+def cart_snapshots(events: DataFrame, products: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Streaming snapshots of touched carts per micro-batch.
+
+    State is keyed by a hash bucket of the cart id (one Python call per
+    touched bucket and micro-batch); ``buckets`` should grow with the number
+    of live carts.
+    """
+    return _commands(events, products, buckets).groupBy("bucket").applyInPandasWithState(
         _apply, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

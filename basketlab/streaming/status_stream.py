@@ -1,7 +1,8 @@
 """Order status changes from the status event stream.
 
 Per order the state holds the last accepted status, the largest accepted
-event time and the event ids already seen (a re-sent event counts once). An
+event time, the latest arrival and the event ids already seen (a re-sent
+event counts once). An
 event whose time is earlier than the order's largest earlier time is *late*:
 it is emitted with ``late = true`` and changes nothing. Other events are
 emitted only when the status really changes. Nothing is dropped for being
@@ -14,6 +15,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = ("event_id long, order_id long, old_status string, new_status string, "
                  "changed_at timestamp, late boolean")
-STATE_SCHEMA = "last_status string, max_changed long, seen array<long>"
+STATE_SCHEMA = ("order_ids array<long>, last_status array<string>, max_changed array<long>, "
+                "last_arrival array<long>, seen_ids array<long>, seen_orders array<long>")
+_STATE_OUTPUT = ("event_id long, order_id long, old_status string, new_status string, "
+                 "changed_us long, late boolean")
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
@@ -49,42 +54,74 @@ def valid_events(events: DataFrame) -> DataFrame:
         .filter(F.col("status").isNotNull())
 
 
+_OUT_COLUMNS = ["event_id", "order_id", "old_status", "new_status", "changed_us", "late"]
+
+
 def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """All orders of one hash bucket: apply the bucket's new events per order in
+    arrival order against the orders' kept state."""
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
+    orders: dict[int, list] = {}
+    seen: dict[int, int] = {}
     if state.exists:
-        last_status, max_changed, seen = state.get
-        seen = set(seen)
-    else:
-        last_status, max_changed, seen = None, None, set()
-    rows = pd.concat(list(batches)).sort_values(["arrived_at", "event_id"])
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.event_id in seen:
+        o_ids, o_status, o_max, o_arrival, s_ids, s_orders = state.get
+        orders = {int(o): [st, mx, ar] for o, st, mx, ar in zip(o_ids, o_status, o_max, o_arrival)}
+        seen = dict(zip(s_ids, s_orders))
+    ids = pdf["event_id"].to_numpy()
+    oids = pdf["order_id"].to_numpy()
+    arrived = pdf["arrived_us"].to_numpy()
+    changed = pdf["changed_us"].to_numpy()
+    statuses = pdf["status"].to_numpy()
+    out_id, out_order, out_old, out_new, out_ts, out_late = [], [], [], [], [], []
+    for i in np.lexsort((ids, arrived, oids)):
+        eid = int(ids[i])
+        if eid in seen:
             continue
-        seen.add(r.event_id)
-        if max_changed is not None and r.changed_us < max_changed:
-            out.append((r.event_id, r.order_id, None, r.status, r.changed_at, True))
+        oid = int(oids[i])
+        seen[eid] = oid
+        ts, st, ar = int(changed[i]), statuses[i], int(arrived[i])
+        cur = orders.get(oid)
+        if cur is None:
+            cur = orders[oid] = [None, None, ar]
+        cur[2] = max(cur[2], ar)
+        if cur[1] is not None and ts < cur[1]:
+            out_id.append(eid), out_order.append(oid), out_old.append(None)
+            out_new.append(st), out_ts.append(ts), out_late.append(True)
             continue
-        max_changed = int(r.changed_us)
-        if r.status != last_status:
-            out.append((r.event_id, r.order_id, last_status, r.status, r.changed_at, False))
-        last_status = r.status
-    state.update((last_status, max_changed, sorted(int(x) for x in seen)))
-    # Evict the order once the watermark (latest arrival minus the idle delay)
-    # passes the order's own latest arrival.
-    last_arrival_ms = int(pd.Timestamp(rows["arrived_at"].max()).value // 1_000_000)
-    state.setTimeoutTimestamp(max(last_arrival_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["event_id", "order_id", "old_status", "new_status",
-                                     "changed_at", "late"])
-
-
-def status_changes(events: DataFrame, idle_days: int = 90) -> DataFrame:
-    """Streaming status changes per order (see module doc)."""
-    ev = valid_events(events).withWatermark("arrived_at", f"{idle_days} days")
-    return ev.groupBy("order_id").applyInPandasWithState(
-        _apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        cur[1] = ts
+        if st != cur[0]:
+            out_id.append(eid), out_order.append(oid), out_old.append(cur[0])
+            out_new.append(st), out_ts.append(ts), out_late.append(False)
+        cur[0] = st
+    # Orders idle past the watermark (latest arrival minus the idle delay) leave the state.
+    horizon = state.getCurrentWatermarkMs() * 1000
+    keep = {o: v for o, v in orders.items() if v[2] >= horizon}
+    seen = {e: o for e, o in seen.items() if o in keep}
+    items = sorted(keep.items())
+    state.update(([o for o, _ in items], [v[0] for _, v in items], [v[1] for _, v in items],
+                  [v[2] for _, v in items], list(seen), list(seen.values())))
+    yield pd.DataFrame({"event_id": out_id, "order_id": out_order, "old_status": out_old,
+                        "new_status": out_new, "changed_us": out_ts, "late": out_late},
+                       columns=_OUT_COLUMNS)
+
+
+def status_changes(events: DataFrame, idle_days: int = 90, buckets: int = 1024) -> DataFrame:
+    """Streaming status changes per order (see module doc).
+
+    State is keyed by a hash bucket of the order id, each bucket holding the
+    state of its orders, so a micro-batch makes one Python call per touched
+    bucket instead of one per order; ``buckets`` should grow with the number
+    of live orders. Only integer and string columns cross into Python.
+    """
+    ev = valid_events(events).withWatermark("arrived_at", f"{idle_days} days").select(
+        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
+        "event_id", "order_id", "status", "changed_us", "arrived_at",
+        F.unix_micros("arrived_at").alias("arrived_us"))
+    changes = ev.groupBy("bucket").applyInPandasWithState(
+        _apply, _STATE_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return changes.select("event_id", "order_id", "old_status", "new_status",
+                          F.timestamp_micros("changed_us").alias("changed_at"), "late")
 
 
 def run_status_changes(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
