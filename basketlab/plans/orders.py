@@ -660,3 +660,124 @@ def backfill_created_at(orders: DataFrame, source: DataFrame, as_of: dt.date) ->
     counts = updated.agg(F.count_if("_upd").alias("updated")).crossJoin(
         src.join(present, "order_id", "left_anti").agg(F.count(F.lit(1)).alias("unknown")))
     return updated.drop("_upd"), counts
+
+
+# ------------------------------------------------------------ type narrowing
+
+# Integer types from narrow to wide with their limits, and the float limit that
+# allows single precision (the half-precision range, as the trainer uses it).
+INT_TYPES = (("tinyint", -128, 127), ("smallint", -32768, 32767),
+             ("int", -2147483648, 2147483647))
+FLOAT_LIMIT = 65504.0
+
+
+def narrow_plan(df: DataFrame, table_name: str) -> DataFrame:
+    """Smallest numeric type per numeric column from its min and max (strict bounds).
+
+    One aggregate pass over the table. Columns: table_name, column_name,
+    min_value, max_value, current_type, narrow_type.
+    """
+    cols = [f for f in df.schema.fields
+            if f.dataType.typeName() in ("long", "integer", "short", "byte", "double", "float")]
+    wide = df.agg(*[x for f in cols for x in (F.min(f.name).cast("double").alias(f"{f.name}__lo"),
+                                               F.max(f.name).cast("double").alias(f"{f.name}__hi"))])
+    rows = []
+    for f in cols:
+        lo, hi = F.col(f"{f.name}__lo"), F.col(f"{f.name}__hi")
+        current = f.dataType.simpleString()
+        if f.dataType.typeName() in ("double", "float"):
+            narrow = F.when((lo > -FLOAT_LIMIT) & (hi < FLOAT_LIMIT), F.lit("float")).otherwise(F.lit(current))
+        else:
+            narrow = None
+            for name, tlo, thi in INT_TYPES:
+                cond = (lo > tlo) & (hi < thi)
+                narrow = F.when(cond, F.lit(name)) if narrow is None else narrow.when(cond, F.lit(name))
+            narrow = narrow.otherwise(F.lit(current))
+        rows.append(F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                             lo.alias("min_value"), hi.alias("max_value"),
+                             F.lit(current).alias("current_type"),
+                             F.coalesce(narrow, F.lit(current)).alias("narrow_type")))
+    return wide.select(F.inline(F.array(*rows)))
+
+
+def narrow(df: DataFrame, plan: DataFrame) -> DataFrame:
+    """Cast ``df``'s columns to the types of a (small, one row per column) plan."""
+    types = {r["column_name"]: r["narrow_type"] for r in plan.collect()}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
+def narrow_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Narrowest numeric types that hold the order and order-line columns."""
+    t = Tables(spark, base_dir)
+    return narrow_plan(t.order_lines, "order_lines").unionByName(narrow_plan(t.shop_orders, "shop_orders"))
+
+
+NARROW_TYPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, "
+    f"CAST(max({c}) AS DOUBLE) AS max_value, '{cur}' AS current_type, "
+    + (f"CASE WHEN min({c}) > -65504.0 AND max({c}) < 65504.0 THEN 'float' ELSE '{cur}' END"
+       if cur == "double" else
+       f"CASE WHEN min({c}) > -128 AND max({c}) < 127 THEN 'tinyint' WHEN min({c}) > -32768 AND max({c}) < 32767 "
+       f"THEN 'smallint' WHEN min({c}) > -2147483648 AND max({c}) < 2147483647 THEN 'int' ELSE '{cur}' END")
+    + f" AS narrow_type FROM {t}"
+    for t, cols in (("order_lines", (("order_id", "bigint"), ("product_id", "bigint"), ("add_to_cart_order", "int"),
+                                     ("reordered", "int"), ("quantity", "int"), ("price", "double"))),
+                    ("shop_orders", (("order_id", "bigint"), ("user_id", "bigint"), ("order_number", "int"),
+                                     ("order_dow", "int"), ("order_hour_of_day", "int"),
+                                     ("days_since_prior_order", "double"))))
+    for c, cur in cols)
+
+
+# ------------------------------------------------------------ cart positions
+
+def cart_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (order, product, position) lines; a missing or zero cart position
+    becomes the line's 1-based index in the order (lines ordered by position,
+    nulls and zeros last, then product)."""
+    lines = Tables(spark, base_dir).order_lines.select(
+        "order_id", "product_id", "add_to_cart_order").distinct()
+    pos = F.when(F.col("add_to_cart_order") > 0, F.col("add_to_cart_order"))
+    w = Window.partitionBy("order_id").orderBy(F.asc_nulls_last(pos), "product_id",
+                                               F.asc_nulls_last("add_to_cart_order"))
+    return lines.select("order_id", "product_id",
+                        F.coalesce(pos, F.row_number().over(w)).cast("int").alias("add_to_cart_order"),
+                        pos.isNull().alias("filled"))
+
+
+CART_POSITIONS_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id, add_to_cart_order FROM order_lines)
+SELECT order_id, product_id,
+       CAST(coalesce(CASE WHEN add_to_cart_order > 0 THEN add_to_cart_order END,
+           row_number() OVER (PARTITION BY order_id ORDER BY CASE WHEN add_to_cart_order > 0 THEN add_to_cart_order END ASC NULLS LAST,
+                              product_id, add_to_cart_order ASC NULLS LAST)) AS INTEGER) AS add_to_cart_order,
+       NOT coalesce(add_to_cart_order > 0, false) AS filled
+FROM l
+"""
+
+
+# ------------------------------------------------------------ holdout split
+
+def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild each order's set from the holdout rule: a user's last order (by
+    order number, then id) is its train or test order, every other order is
+    prior. The last order keeps its stored label when that is train or test,
+    else it becomes train. ``consistent`` tells whether the stored set agrees."""
+    o = B.distinct_orders(Tables(spark, base_dir).shop_orders)
+    last = B.first_by(o, ["user_id"], [F.col("order_number"), F.col("order_id")], ["order_id"],
+                      pick=F.max).select(F.col("order_id").alias("_last"))
+    j = o.join(last, o["order_id"] == last["_last"], "left")
+    derived = F.when(F.col("_last").isNull(), F.lit("prior")).when(
+        F.col("eval_set").isin("train", "test"), F.col("eval_set")).otherwise(F.lit("train"))
+    return j.select("order_id", "user_id", "order_number", F.col("eval_set").alias("stored_eval_set"),
+                    derived.alias("eval_set")).withColumn(
+        "consistent", F.col("stored_eval_set").eqNullSafe(F.col("eval_set")))
+
+
+HOLDOUT_SPLIT_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders ORDER BY order_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY order_number DESC, order_id DESC) AS rn FROM o)
+SELECT order_id, user_id, order_number, eval_set AS stored_eval_set,
+       CASE WHEN rn > 1 THEN 'prior' WHEN eval_set IN ('train', 'test') THEN eval_set ELSE 'train' END AS eval_set,
+       eval_set IS NOT DISTINCT FROM (CASE WHEN rn > 1 THEN 'prior' WHEN eval_set IN ('train', 'test') THEN eval_set ELSE 'train' END) AS consistent
+FROM r
+"""

@@ -16,9 +16,9 @@ def _norm(v):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.9g}") + 0.0
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.9g}") + 0.0
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):
