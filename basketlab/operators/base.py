@@ -1,9 +1,13 @@
 """Shared building blocks: de-duplicated inputs and chosen rows.
 
 "First row of a group under an ordering" is written as a min/max over a struct
-whose leading fields are the sort keys. That is a plain hash aggregate: it is
-combined map-side before the shuffle, so a hot key costs one partial row per
-task instead of a sort of the whole group.
+whose leading fields are the sort keys. That is an aggregate with a partial
+(map-side) step before the shuffle, so a hot key costs one partial row per
+task instead of shipping and sorting the whole group in one task.
+
+De-duplication of tables whose copies are whole-row copies projects the
+needed columns first and then takes ``distinct()``: the scan reads only those
+columns and the distinct runs as a hash aggregate.
 """
 
 from __future__ import annotations
@@ -35,14 +39,22 @@ def first_by(df: DataFrame, keys: list[str], order: list[Column], payload: list[
 
 # ------------------------------------------------------------------ orders
 
-def distinct_orders(shop_orders: DataFrame) -> DataFrame:
-    """One row per order_id (rows equal in order_id are copies of each other)."""
-    return shop_orders.dropDuplicates(["order_id"])
+def distinct_orders(shop_orders: DataFrame, cols=None) -> DataFrame:
+    """One row per order_id (rows equal in order_id are copies of each other).
+
+    With ``cols``, only order_id and those columns are kept before the
+    de-duplication, so the scan reads only them and the distinct is a hash
+    aggregate on a few keys.
+    """
+    if cols is None:
+        return shop_orders.distinct()
+    return shop_orders.select("order_id", *[c for c in cols if c != "order_id"]).distinct()
 
 
-def parsed_orders(shop_orders: DataFrame) -> DataFrame:
+def parsed_orders(shop_orders: DataFrame, cols=None) -> DataFrame:
     """Distinct orders with ``created_ts``, the parsed UTC creation time."""
-    return distinct_orders(shop_orders).withColumn("created_ts", C.parse_created_at("created_at"))
+    keep = None if cols is None else ["created_at", *cols]
+    return distinct_orders(shop_orders, keep).withColumn("created_ts", C.parse_created_at("created_at"))
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ def lines_with_orders(order_lines: DataFrame, shop_orders: DataFrame,
 
     Lines of unknown orders drop out (inner join).
     """
-    orders = distinct_orders(shop_orders)
+    orders = distinct_orders(shop_orders, ["eval_set", *order_cols])
     if eval_sets is not None:
         orders = orders.filter(F.col("eval_set").isin(*eval_sets))
     orders = orders.select("order_id", *order_cols)
@@ -92,9 +104,12 @@ def chosen_enriched(enriched: DataFrame) -> DataFrame:
     return first_by(enriched, ["product_id"], order, payload)
 
 
-def distinct_products(products: DataFrame) -> DataFrame:
-    """One row per product_id (rows equal in product_id are copies)."""
-    return products.dropDuplicates(["product_id"])
+def distinct_products(products: DataFrame, cols=None) -> DataFrame:
+    """One row per product_id (rows equal in product_id are copies); with
+    ``cols``, only product_id and those columns are kept first."""
+    if cols is None:
+        return products.distinct()
+    return products.select("product_id", *[c for c in cols if c != "product_id"]).distinct()
 
 
 def catalog(products: DataFrame, departments: DataFrame, aisles: DataFrame,

@@ -25,7 +25,8 @@ PRIOR_ORDER_COLS = ("user_id", "order_number", "days_since_prior_order")
 
 def prior_orders(shop_orders: DataFrame) -> DataFrame:
     """Distinct orders of the 'prior' set."""
-    return B.distinct_orders(shop_orders).filter(F.col("eval_set") == "prior")
+    return B.distinct_orders(shop_orders, ["eval_set", *PRIOR_ORDER_COLS, "order_dow",
+                                           "order_hour_of_day"]).filter(F.col("eval_set") == "prior")
 
 
 def prior_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def up_temporal(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def train_users(shop_orders: DataFrame) -> DataFrame:
     """Users having an order in the 'train' set."""
-    return B.distinct_orders(shop_orders).filter(F.col("eval_set") == "train") \
+    return B.distinct_orders(shop_orders, ["user_id", "eval_set"]).filter(F.col("eval_set") == "train") \
         .select("user_id").distinct()
 
 

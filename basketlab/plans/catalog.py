@@ -79,7 +79,7 @@ def load_enriched_products(spark: SparkSession, base_dir: str,
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "load_enriched_products")
     enriched = require_columns(t.enriched_products)
-    known = B.distinct_products(t.products).select("product_id")
+    known = B.distinct_products(t.products, ["product_id"]).select("product_id")
     enriched.join(known, "product_id", "left_anti").withColumn(
         "reason", F.lit("unknown product")).write.mode("overwrite").parquet(f"{out}/quarantine")
     chosen = B.chosen_enriched(enriched).join(known, "product_id", "left_semi").select(
@@ -208,7 +208,7 @@ SELECT product_id, product_name, price, 3 AS page, (SELECT count(*) FROM m) = 20
 
 
 def _distinct_products_named(t: Tables) -> DataFrame:
-    return B.distinct_products(t.products).select("product_id", "product_name")
+    return B.distinct_products(t.products, ["product_id", "product_name"]).select("product_id", "product_name")
 
 
 def product_name_search(spark: SparkSession, base_dir: str, term: str = "Mi_k",
@@ -394,7 +394,7 @@ def department_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     e = B.chosen_enriched(t.enriched_products).select("product_id", "price")
-    p = B.distinct_products(t.products).select("product_id", "department_id")
+    p = B.distinct_products(t.products, ["product_id", "department_id"]).select("product_id", "department_id")
     rows = e.join(p, "product_id").join(
         t.departments.select("department_id", "department"), "department_id", "left")
     priced = F.col("price").isNotNull() & (F.col("price") > 0)

@@ -114,14 +114,14 @@ WHERE rn = 1
 # ---------------------------------------------------------------- history
 
 def _named_lines(t: Tables) -> DataFrame:
-    names = B.distinct_products(t.products).select("product_id", "product_name")
+    names = B.distinct_products(t.products, ["product_id", "product_name"]).select("product_id", "product_name")
     return B.distinct_lines(t.order_lines).join(names, "product_id", "left")
 
 
 def orders_with_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order with its lines and product names; orders without lines kept once."""
     t = Tables(spark, base_dir)
-    orders = B.distinct_orders(t.shop_orders).select("order_id", "user_id", "order_number")
+    orders = B.distinct_orders(t.shop_orders, ["order_id", "user_id", "order_number"]).select("order_id", "user_id", "order_number")
     lines = _named_lines(t).select("order_id", "product_id", "product_name",
                                    "add_to_cart_order", "quantity")
     return orders.join(lines, "order_id", "left").select(
@@ -160,7 +160,7 @@ _EMPTY_ITEMS = ("array<struct<product_id:bigint,product_name:string,add_to_cart_
 def order_nested_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per order with its lines as an ordered array of product structs."""
     t = Tables(spark, base_dir)
-    orders = B.distinct_orders(t.shop_orders).select("order_id", "user_id", "order_number")
+    orders = B.distinct_orders(t.shop_orders, ["order_id", "user_id", "order_number"]).select("order_id", "user_id", "order_number")
     items = nested_items(_named_lines(t))
     return orders.join(items, "order_id", "left").select(
         "order_id", "user_id", "order_number",
@@ -170,7 +170,7 @@ def order_nested_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nested order lines plus the order's valid status history ordered by time."""
     t = Tables(spark, base_dir)
-    orders = B.distinct_orders(t.shop_orders).select("order_id", "user_id")
+    orders = B.distinct_orders(t.shop_orders, ["order_id", "user_id"]).select("order_id", "user_id")
     items = nested_items(_named_lines(t))
     ev = B.valid_status_events(t.status_log)
     hist = ev.groupBy("order_id").agg(F.sort_array(F.collect_list(
@@ -222,7 +222,7 @@ def user_order_pages(spark: SparkSession, base_dir: str, limit: int = 5, offset:
                      descending: bool = True) -> DataFrame:
     """Each user's orders paged by order number (newest first), all users at once."""
     t = Tables(spark, base_dir)
-    o = B.distinct_orders(t.shop_orders).select("user_id", "order_id", "order_number")
+    o = B.distinct_orders(t.shop_orders, ["user_id", "order_id", "order_number"]).select("user_id", "order_id", "order_number")
     order = ([F.desc("order_number"), F.desc("order_id")] if descending
              else [F.asc("order_number"), F.asc("order_id")])
     w = Window.partitionBy("user_id").orderBy(*order)
@@ -448,7 +448,7 @@ def user_top_products(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     times = lines.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("times"))
     w = Window.partitionBy("user_id").orderBy(F.desc("times"), "product_id")
     top = times.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    names = B.distinct_products(t.products).select("product_id", "product_name")
+    names = B.distinct_products(t.products, ["product_id", "product_name"]).select("product_id", "product_name")
     return top.join(names, "product_id", "left").select(
         "user_id", "product_id", "product_name", "times", "rank")
 
@@ -506,7 +506,7 @@ def cohort_history(spark: SparkSession, base_dir: str, n: int = 1000, forced=(1,
     """Distinct lines of the heavy-user cohort's orders, with user and order number."""
     t = Tables(spark, base_dir)
     cohort = heavy_user_set(t.shop_orders, n, forced).select("user_id")
-    orders = B.distinct_orders(t.shop_orders).select("order_id", "user_id", "order_number") \
+    orders = B.distinct_orders(t.shop_orders, ["order_id", "user_id", "order_number"]).select("order_id", "user_id", "order_number") \
         .join(cohort, "user_id", "left_semi")
     lines = B.distinct_lines(t.order_lines).join(orders, "order_id")
     return lines.select("order_id", "product_id", "user_id", "order_number",

@@ -47,7 +47,7 @@ def load_status_history(spark: SparkSession, base_dir: str, out_dir: str | None
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "load_status_history")
     distinct = t.status_log.dropDuplicates(["event_id"])
-    orders = B.distinct_orders(t.shop_orders).select("order_id")
+    orders = B.distinct_orders(t.shop_orders, ["order_id"]).select("order_id")
     valid = B.valid_status_events(t.status_log).join(orders, "order_id", "left_semi")
     history = sinks.write_table(transitions(valid), f"{out}/history")
     distinct.agg(
@@ -114,7 +114,7 @@ def unread_notifications(status_log: DataFrame, shop_orders: DataFrame,
                          shoppers: DataFrame) -> DataFrame:
     """Latest valid change of each order after its shopper last looked; ties keep all."""
     ev = B.valid_status_events(status_log).join(
-        B.distinct_orders(shop_orders).select("order_id", "user_id"), "order_id")
+        B.distinct_orders(shop_orders, ["order_id", "user_id"]).select("order_id", "user_id"), "order_id")
     seen = shoppers.groupBy("user_id").agg(F.max("last_notifications_viewed_at").alias("_seen"))
     fresh = ev.join(seen, "user_id", "left").filter(
         F.col("_seen").isNull() | (F.col("changed_at") > F.col("_seen")))

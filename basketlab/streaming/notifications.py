@@ -33,7 +33,7 @@ def run_notifications(spark: SparkSession, folder: str, shop_orders: DataFrame,
                       shoppers: DataFrame, out_dir: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Run the notification stream over the available files; return all batches' rows."""
-    orders = B.distinct_orders(shop_orders).select("order_id", "user_id")
+    orders = B.distinct_orders(shop_orders, ["order_id", "user_id"]).select("order_id", "user_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch_notifications(batch, orders, shoppers).withColumn("batch_id", F.lit(batch_id))
