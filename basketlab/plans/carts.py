@@ -24,9 +24,8 @@ def _cart_lines(t: Tables) -> DataFrame:
     lines = K.fold_carts(t.cart_events, t.products)
     cat = B.catalog(t.products, t.departments, t.aisles, t.enriched_products) \
         .select("product_id", "product_name", "price")
-    w = Window.partitionBy("cart_id")
-    return lines.join(cat, "product_id", "left").withColumn(
-        "total_items", F.count(F.lit(1)).over(w).cast("int"))
+    per_cart = lines.groupBy("cart_id").agg(F.count(F.lit(1)).cast("int").alias("total_items"))
+    return lines.join(cat, "product_id", "left").join(per_cart, "cart_id")
 
 
 def cart_view(spark: SparkSession, base_dir: str) -> DataFrame:

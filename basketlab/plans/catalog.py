@@ -486,9 +486,8 @@ def catalog_export_by_department(spark: SparkSession, base_dir: str,
     written = sinks.write_table(rows, f"{out}/rows")
     sinks.write_by_group_csv(written, f"{out}/by_department", "department_id", ["product_id"])
     sinks.write_sorted_csv(written, f"{out}/all", ["product_id"])
-    w = Window.partitionBy("department_id")
-    return written.select("department_id", "product_id",
-                          F.count(F.lit(1)).over(w).alias("file_rows"))
+    per_dept = written.groupBy("department_id").agg(F.count(F.lit(1)).alias("file_rows"))
+    return written.select("department_id", "product_id").join(per_dept, "department_id")
 
 
 CATALOG_EXPORT_BY_DEPARTMENT_SQL = "WITH " + CATALOG_CTE + """

@@ -83,15 +83,23 @@ def load_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = N
         F.col("_p").isNull(), F.lit("unknown product"))
     for name, ok in line_rules():
         reason = reason.when(~ok, F.lit(name))
-    checked = checked.withColumn("reason", reason).drop("_o", "_p")
-    kept = checked.filter(F.col("reason").isNull()).drop("reason")
-    best = B.first_by(kept, ["order_id", "product_id"],
-                      [F.col("add_to_cart_order"), -F.col("quantity"), -F.col("price")],
-                      ["add_to_cart_order", "reordered", "quantity", "price", "source_file"])
-    written = sinks.write_table(best, f"{out}/order_lines")
-    dupes = kept.join(written, kept.columns, "left_anti").withColumn("reason", F.lit("duplicate key"))
-    checked.filter(F.col("reason").isNotNull()).unionByName(dupes) \
+    # Rank lines of one (order, product) among the kept ones; the first wins, the
+    # others are duplicates. Written once, then every output reads the table.
+    w = Window.partitionBy("order_id", "product_id").orderBy(
+        F.col("reason").isNotNull(), "add_to_cart_order", F.desc("quantity"), F.desc("price"),
+        "reordered", "source_file")
+    tagged = sinks.write_table(
+        checked.withColumn("reason", reason).drop("_o", "_p")
+        .withColumn("_rank", F.row_number().over(w))
+        .withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_rank") > 1),
+                                     F.lit("duplicate key")).otherwise(F.col("reason"))),
+        f"{out}/_tagged")
+    tagged.filter(F.col("reason").isNotNull()).drop("_rank") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
+    written = sinks.write_table(
+        tagged.filter(F.col("reason").isNull()).select(
+            "order_id", "product_id", "add_to_cart_order", "reordered", "quantity", "price",
+            "source_file"), f"{out}/order_lines")
     written.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("total_items")) \
         .write.mode("overwrite").parquet(f"{out}/order_totals")
     return written

@@ -247,6 +247,31 @@ REFERENCE_VIOLATIONS_SQL = " UNION ALL ".join(
     for r, c, cc, p, pc in REFERENCES)
 
 
+def row_checks(t: Tables) -> DataFrame:
+    """Value rules, not-null and length checks as (check, table_name, rule, violations),
+    with one aggregate pass per table for all three."""
+    per_table: dict[str, list] = {}
+    for table, rule, ok in value_rules():
+        per_table.setdefault(table, []).append(("check_rows", rule, ~ok))
+    for table, cols in NOT_NULL:
+        for c in cols:
+            miss = F.col(c).isNull()
+            if table == "shop_orders" and c == "created_at":
+                miss = miss | (F.col(c) == "")
+            per_table.setdefault(table, []).append(("check_not_null", c, miss))
+    for table, c, n in LENGTHS:
+        per_table.setdefault(table, []).append(("check_lengths", c, F.char_length(c) > n))
+    parts = []
+    for table, checks in per_table.items():
+        wide = getattr(t, table).agg(*[F.count_if(cond).alias(f"_{i}")
+                                       for i, (_, _, cond) in enumerate(checks)])
+        rows = F.array(*[F.struct(F.lit(chk).alias("check"), F.lit(table).alias("table_name"),
+                                  F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations"))
+                         for i, (chk, rule, _) in enumerate(checks)])
+        parts.append(wide.select(F.inline(rows)))
+    return _union(parts)
+
+
 def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """All check results as (check, table_name, rule, violations).
 
@@ -256,17 +281,11 @@ def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "quality_report")
     report = _union([
-        check_rows_of(t).select(F.lit("check_rows").alias("check"), "table_name", "rule", "violations"),
+        row_checks(t),
         check_primary_keys_of(t).select(F.lit("check_primary_keys").alias("check"), "table_name",
                                         "rule", "violations"),
         check_unique_of(t).select(F.lit("check_unique").alias("check"), "table_name", "rule",
                                   "violations"),
-        check_not_null_of(t).select(F.lit("check_not_null").alias("check"), "table_name",
-                                    F.col("column_name").alias("rule"),
-                                    F.col("nulls").alias("violations")),
-        check_lengths_of(t).select(F.lit("check_lengths").alias("check"), "table_name",
-                                   F.col("column_name").alias("rule"),
-                                   F.col("too_long").alias("violations")),
         reference_violations_of(t).join(
             spark.createDataFrame([(r[0], r[1]) for r in REFERENCES], "reference string, table_name string"),
             "reference").select(F.lit("reference_violations").alias("check"), "table_name",
