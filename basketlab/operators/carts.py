@@ -16,17 +16,19 @@ just before a checkout are those of the segment the checkout closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
+from basketlab.operators.ordered import scan_within
 
 COMMANDS = ("add", "set", "remove", "clear", "replace", "checkout")
 CART_LEVEL = ("clear", "replace", "checkout")
 NO_SEGMENT = -1
 
 
-def normalized_commands(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+def normalized_commands(cart_events: DataFrame, products: DataFrame,
+                        hot_fraction: float = 0.001) -> DataFrame:
     """Distinct events with a known command, the product's known flag and the segment.
 
     Columns: event_id, cart_id, user_id, cmd, product_id, quantity, lines,
@@ -40,14 +42,14 @@ def normalized_commands(cart_events: DataFrame, products: DataFrame) -> DataFram
           .filter(F.col("cmd").isin(*COMMANDS))
           .join(known, "product_id", "left")
           .withColumn("known", F.coalesce("known", F.lit(False))))
-    w = Window.partitionBy("cart_id").orderBy("arrived_at", "event_id")
-    opener = F.when(F.col("cmd").isin(*CART_LEVEL), F.col("event_id"))
-    seg = F.last(opener, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    prev = F.last(opener, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return ev.select("event_id", "cart_id", "user_id", "cmd", "product_id", "quantity", "lines",
-                     "arrived_at", "known",
-                     F.coalesce(seg, F.lit(NO_SEGMENT)).alias("segment"),
-                     F.coalesce(prev, F.lit(NO_SEGMENT)).alias("closes"))
+    ev = ev.withColumn("_opener", F.when(F.col("cmd").isin(*CART_LEVEL), F.col("event_id")))
+    s = scan_within(ev, "cart_id", [("arrived_at", False), ("event_id", False)],
+                    carry={"_seg": "_opener"}, carry_before={"_prev": "_opener"},
+                    hot_fraction=hot_fraction)
+    return s.select("event_id", "cart_id", "user_id", "cmd", "product_id", "quantity", "lines",
+                    "arrived_at", "known",
+                    F.coalesce("_seg", F.lit(NO_SEGMENT)).alias("segment"),
+                    F.coalesce("_prev", F.lit(NO_SEGMENT)).alias("closes"))
 
 
 def segment_contents(cmds: DataFrame, products: DataFrame) -> DataFrame:
@@ -72,19 +74,20 @@ def segment_contents(cmds: DataFrame, products: DataFrame) -> DataFrame:
              F.when(F.col("cmd") == "remove", F.lit(0)).otherwise(F.greatest(q, F.lit(0)))
              .cast("long").alias("q"), "arrived_at", "event_id")
     rows = line_cmds.unionByName(seeds)
+    keys = ["cart_id", "segment", "product_id"]
     order = F.struct("arrived_at", "event_id")
-    w = Window.partitionBy("cart_id", "segment", "product_id")
-    is_reset = F.col("cmd").isin("set", "remove")
-    last_reset = F.max(F.when(is_reset, order)).over(w)
-    marked = rows.withColumn("_reset", last_reset)
-    g = marked.groupBy("cart_id", "segment", "product_id").agg(
-        F.max_by(F.col("q"), F.when(is_reset, order)).alias("_rv"),
+    # Last set/remove per line (an aggregate with a map-side step), joined back
+    # so that only later adds are summed.
+    resets = rows.filter(F.col("cmd").isin("set", "remove")).groupBy(*keys).agg(
+        F.max(order).alias("_reset"), F.max_by(F.col("q"), order).alias("_rv"))
+    g = rows.join(resets, keys, "left").groupBy(*keys).agg(
+        F.first("_rv", ignorenulls=True).alias("_rv"),
         F.max(F.when(F.col("cmd") == "seed", F.col("q"))).alias("_seed"),
         F.sum(F.when((F.col("cmd") == "add")
                      & (F.col("_reset").isNull() | (order > F.col("_reset"))), F.col("q")))
         .alias("_adds"),
-        F.max(F.when(is_reset, F.lit(1))).alias("_has_reset"))
-    base = F.when(F.col("_has_reset").isNotNull(), F.col("_rv")).otherwise(
+        F.max(F.col("_reset").isNotNull().cast("int")).alias("_has_reset"))
+    base = F.when(F.col("_has_reset") == 1, F.col("_rv")).otherwise(
         F.coalesce("_seed", F.lit(0)))
     qty = base + F.coalesce("_adds", F.lit(0))
     return g.select("cart_id", "segment", "product_id", qty.cast("int").alias("quantity")) \

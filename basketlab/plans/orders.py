@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
 from basketlab.operators import base as B
+from basketlab.operators.ordered import scan_within
 from basketlab.session import run_dir
 from basketlab.sources import sinks
 from basketlab.sources.tables import Tables
@@ -254,12 +255,17 @@ FROM r WHERE position > 5 AND position <= 10
 
 # ------------------------------------------------------------ sequences
 
-def order_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number each user's orders by creation time (nulls last), then order id."""
-    o = B.parsed_orders(Tables(spark, base_dir).shop_orders)
-    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("created_ts"), "order_id")
-    return o.select("order_id", "user_id", F.col("created_ts").alias("created_at"),
-                    F.row_number().over(w).cast("int").alias("seq"))
+def order_sequence(spark: SparkSession, base_dir: str, hot_fraction: float = 0.001) -> DataFrame:
+    """Number each user's orders by creation time (nulls last), then order id.
+
+    Users holding more than ``hot_fraction`` of all orders are numbered over
+    several tasks (see ``operators.ordered``).
+    """
+    o = B.parsed_orders(Tables(spark, base_dir).shop_orders, ["user_id"])
+    s = scan_within(o, "user_id", [("created_ts", True), ("order_id", False)], seq="seq",
+                    hot_fraction=hot_fraction)
+    return s.select("order_id", "user_id", F.col("created_ts").alias("created_at"),
+                    F.col("seq").cast("int").alias("seq"))
 
 
 ORDER_SEQUENCE_SQL = "WITH " + ORDERS_CTE + """
@@ -269,13 +275,14 @@ FROM o
 """
 
 
-def days_since_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+def days_since_prior(spark: SparkSession, base_dir: str, hot_fraction: float = 0.001) -> DataFrame:
     """Whole days since the same user's previous timed order; null for the first."""
-    o = B.parsed_orders(Tables(spark, base_dir).shop_orders).filter(F.col("created_ts").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("created_ts", "order_id")
-    prev = F.lag("created_ts").over(w)
-    gap = F.floor((F.unix_micros("created_ts") - F.unix_micros(prev)) / F.lit(C.MICROS_PER_DAY))
-    return o.select("order_id", "user_id", gap.cast("int").alias("gap_days"))
+    o = B.parsed_orders(Tables(spark, base_dir).shop_orders, ["user_id"]) \
+        .filter(F.col("created_ts").isNotNull())
+    s = scan_within(o, "user_id", [("created_ts", False), ("order_id", False)],
+                    lag={"_prev": "created_ts"}, hot_fraction=hot_fraction)
+    gap = F.floor((F.unix_micros("created_ts") - F.unix_micros("_prev")) / F.lit(C.MICROS_PER_DAY))
+    return s.select("order_id", "user_id", gap.cast("int").alias("gap_days"))
 
 
 DAYS_SINCE_PRIOR_SQL = "WITH " + ORDERS_CTE + """
@@ -315,18 +322,20 @@ SELECT user_id, order_id, order_number, ts AS created_at FROM (
 """
 
 
-def order_timeline(spark: SparkSession, base_dir: str, start_date: str = "2024-01-01") -> DataFrame:
+def order_timeline(spark: SparkSession, base_dir: str, start_date: str = "2024-01-01",
+                   hot_fraction: float = 0.001) -> DataFrame:
     """Order dates rebuilt from a start date and the gaps.
 
     An order's own gap only moves the next order: offset(n) is the sum of the
     gaps of orders 1..n-1 (null as 0, fraction dropped).
     """
-    o = B.distinct_orders(Tables(spark, base_dir).shop_orders)
-    w = Window.partitionBy("user_id").orderBy("order_number", "order_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    gap = F.coalesce(F.col("days_since_prior_order").cast("int"), F.lit(0))
-    offset = F.coalesce(F.sum(gap).over(w), F.lit(0))
-    return o.select("order_id", "user_id",
+    o = B.distinct_orders(Tables(spark, base_dir).shop_orders,
+                          ["user_id", "order_number", "days_since_prior_order"]) \
+        .withColumn("_gap", F.coalesce(F.col("days_since_prior_order").cast("int"), F.lit(0)))
+    s = scan_within(o, "user_id", [("order_number", False), ("order_id", False)],
+                    sum_before={"_offset": "_gap"}, hot_fraction=hot_fraction)
+    offset = F.coalesce(F.col("_offset"), F.lit(0))
+    return s.select("order_id", "user_id",
                     F.date_add(F.lit(start_date).cast("date"), offset.cast("int")).alias("order_date"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
 from basketlab.operators import base as B
+from basketlab.operators.ordered import scan_within
 from basketlab.session import run_dir
 from basketlab.sources import sinks
 from basketlab.sources.tables import Tables
@@ -30,11 +31,12 @@ cur AS (SELECT order_id, status, changed_at, event_id FROM (
   WHERE rn = 1)"""
 
 
-def transitions(events: DataFrame) -> DataFrame:
+def transitions(events: DataFrame, hot_fraction: float = 0.001) -> DataFrame:
     """old_status = the order's previous event status in (changed_at, event_id) order."""
-    w = Window.partitionBy("order_id").orderBy("changed_at", "event_id")
-    return events.select("event_id", "order_id", F.lag("status").over(w).alias("old_status"),
-                         F.col("status").alias("new_status"), "changed_at")
+    s = scan_within(events, "order_id", [("changed_at", False), ("event_id", False)],
+                    lag={"old_status": "status"}, hot_fraction=hot_fraction)
+    return s.select("event_id", "order_id", "old_status", F.col("status").alias("new_status"),
+                    "changed_at")
 
 
 def load_status_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
