@@ -6,9 +6,10 @@ rows (one user, one cart, one order) would make that task a straggler.
 
 ``scan_within`` splits the work:
 
-* Keys with more than ``hot_fraction`` of all rows are *hot*. There can be
-  at most ``1 / hot_fraction`` of them, so that list is small by construction
-  and is broadcast.
+* Keys with more than ``hot_fraction`` of all rows are *hot* (by default the
+  average share of one shuffle partition). There can be at most
+  ``1 / hot_fraction`` of them, so that list is small by construction and is
+  broadcast.
 * Ordinary keys use the plain window.
 * Hot keys are range partitioned on (key, order), so one key spreads over
   many consecutive partitions in order. Each partition computes its local
@@ -49,7 +50,8 @@ def _sort_key(order):
 def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str | None = None,
                 lag: dict[str, str] | None = None, sum_before: dict[str, str] | None = None,
                 carry: dict[str, str] | None = None, carry_before: dict[str, str] | None = None,
-                hot_fraction: float = 0.001, partitions: int | None = None) -> DataFrame:
+                hot_fraction: float | str | None = "auto", hot_source: DataFrame | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Add ordered-scan columns within ``key`` under ``order`` (a total order).
 
     ``order``: ascending (column, nulls_last) pairs.
@@ -60,6 +62,14 @@ def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str
     rows (null on the first row, like a window frame ending one row before).
     ``carry`` / ``carry_before``: {new column: source column} with the last
     non-null value of the source at or before / strictly before the row.
+
+    Hot keys are counted on ``hot_source`` (default ``df``): any table with the
+    key works, since both paths give the same rows, so a cheap raw table saves
+    evaluating ``df`` an extra time. When no key is hot (checked on that
+    bounded result), only the plain window is built. ``hot_fraction="auto"``
+    calls a key hot when it holds more than one shuffle partition's average
+    share of the rows (1 / spark.sql.shuffle.partitions), so at most that many
+    keys are hot; ``None`` always uses the plain window.
     """
     lag = lag or {}
     sum_before = sum_before or {}
@@ -67,11 +77,18 @@ def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str
     carry_before = carry_before or {}
     carried = {**carry, **carry_before}
     cols = df.columns
-    hot = F.broadcast(hot_keys(df, key, hot_fraction).withColumn("_hot", F.lit(True)))
-    tagged = df.join(hot, key, "left")
-    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-    heavy = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
-
+    cold = df
+    if hot_fraction == "auto":
+        hot_fraction = 1.0 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot_fraction is not None:
+        hot = hot_keys(hot_source if hot_source is not None else df, key, hot_fraction)
+        if hot.take(1):
+            hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+            tagged = df.join(hot, key, "left")
+            cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+            heavy = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
+        else:
+            hot_fraction = None
     w = Window.partitionBy(key).orderBy(*_sort(order))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     plain = cold.select(
@@ -82,6 +99,8 @@ def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str
         *[F.last(src, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(name)
           for name, src in carry.items()],
         *[F.last(src, ignorenulls=True).over(before).alias(name) for name, src in carry_before.items()])
+    if hot_fraction is None:
+        return plain
 
     n = partitions or df.sparkSession.sparkContext.defaultParallelism * 4
     spread = heavy.repartitionByRange(n, F.col(key), *_sort(order)).withColumn(

@@ -31,10 +31,11 @@ cur AS (SELECT order_id, status, changed_at, event_id FROM (
   WHERE rn = 1)"""
 
 
-def transitions(events: DataFrame, hot_fraction: float = 0.001) -> DataFrame:
+def transitions(events: DataFrame, hot_fraction="auto",
+                hot_source: DataFrame | None = None) -> DataFrame:
     """old_status = the order's previous event status in (changed_at, event_id) order."""
     s = scan_within(events, "order_id", [("changed_at", False), ("event_id", False)],
-                    lag={"old_status": "status"}, hot_fraction=hot_fraction)
+                    lag={"old_status": "status"}, hot_fraction=hot_fraction, hot_source=hot_source)
     return s.select("event_id", "order_id", "old_status", F.col("status").alias("new_status"),
                     "changed_at")
 
@@ -51,7 +52,8 @@ def load_status_history(spark: SparkSession, base_dir: str, out_dir: str | None
     distinct = t.status_log.dropDuplicates(["event_id"])
     orders = B.distinct_orders(t.shop_orders, ["order_id"]).select("order_id")
     valid = B.valid_status_events(t.status_log).join(orders, "order_id", "left_semi")
-    history = sinks.write_table(transitions(valid), f"{out}/history")
+    history = sinks.write_table(transitions(valid, hot_source=t.status_log.select("order_id")),
+                                f"{out}/history")
     distinct.agg(
         F.count_if(C.norm_status("status").isNull()).alias("invalid_status"),
         F.count_if(C.norm_status("status").isNotNull()).alias("valid_status")) \
