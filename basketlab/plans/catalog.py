@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
 from basketlab.operators import base as B
+from basketlab.operators.ordered import scan_within
 from basketlab.session import run_dir
 from basketlab.sources import sinks
 from basketlab.sources.csv import require_columns
@@ -309,7 +310,10 @@ UNION ALL SELECT 'none', count(*), min(price), max(price) FROM catalog_rows
 # ------------------------------------------------------------ lists, counts
 
 def department_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each department's and each aisle's products ranked by name, then id."""
+    """Each department's and each aisle's products ranked by name, then id.
+
+    A large department is ranked over several tasks (see ``operators.ordered``).
+    """
     t = Tables(spark, base_dir)
     p = (B.distinct_products(t.products)
          .join(t.aisles.select("aisle_id"), "aisle_id", "left_semi")
@@ -319,9 +323,9 @@ def department_products(spark: SparkSession, base_dir: str) -> DataFrame:
                  "product_id", "product_name"),
         F.struct(F.lit("aisle").alias("grouping"), F.col("aisle_id").alias("group_id"),
                  "product_id", "product_name"))))
-    w = Window.partitionBy("grouping", "group_id").orderBy("product_name", "product_id")
-    return both.select("grouping", "group_id", "product_id",
-                       F.row_number().over(w).cast("int").alias("rank"))
+    both = both.withColumn("_g", F.concat_ws(":", "grouping", F.col("group_id").cast("string")))
+    ranked = scan_within(both, "_g", [("product_name", False), ("product_id", False)], seq="rank")
+    return ranked.select("grouping", "group_id", "product_id", F.col("rank").cast("int").alias("rank"))
 
 
 DEPARTMENT_PRODUCTS_SQL = """

@@ -399,17 +399,23 @@ def tracking_url_check(spark: SparkSession, base_dir: str, carriers=None) -> Dat
 # ------------------------------------------------------------- user stats
 
 def history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user: orders with lines, distinct products, first and last order time."""
+    """Per user: orders with lines, distinct products, first and last order time.
+
+    Distinct (user, product) pairs are counted with an aggregate that
+    combines map-side, so no user's products are gathered in one place.
+    """
     t = Tables(spark, base_dir)
-    o = B.parsed_orders(t.shop_orders).select("order_id", "user_id", "created_ts")
+    o = B.parsed_orders(t.shop_orders, ["user_id"]).select("order_id", "user_id", "created_ts")
     lines = B.distinct_lines(t.order_lines).select("order_id", "product_id")
-    per_order = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("_p"))
-    j = o.join(per_order, "order_id")
-    return j.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_p")))).cast("long")
-        .alias("distinct_products"),
-        F.min("created_ts").alias("first_order_at"), F.max("created_ts").alias("last_order_at"))
+    with_lines = o.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    per_user = with_lines.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("created_ts").alias("first_order_at"),
+        F.max("created_ts").alias("last_order_at"))
+    products = lines.join(o.select("order_id", "user_id"), "order_id") \
+        .select("user_id", "product_id").distinct() \
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("distinct_products"))
+    return per_user.join(products, "user_id").select(
+        "user_id", "orders", "distinct_products", "first_order_at", "last_order_at")
 
 
 HISTORY_SUMMARY_SQL = "WITH " + ORDERS_CTE + """,
