@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlab.functions import columns as C
 from basketlab.operators import features as FT
 from basketlab.plans import carts, catalog, evaluation, features, orders, quality, status, users
+from basketlab.sources.tables import Tables
 from tables import write_tables
 
 UTC = dt.timezone.utc
@@ -211,11 +213,11 @@ def _catalog_tables(spark):
                 dict(product_id=3, product_name="Plain Bread", aisle_id=1, department_id=2),
                 dict(product_id=4, product_name="Unpriced Thing", aisle_id=1, department_id=1)]
     enriched = [dict(source_file="enriched_products_dept1.csv", product_id=1, product_name="x",
-                     price=__import__("decimal").Decimal("3.00")),
+                     price=Decimal("3.00")),
                 dict(source_file="enriched_products_dept2.csv", product_id=2, product_name="x",
-                     price=__import__("decimal").Decimal("12.50")),
+                     price=Decimal("12.50")),
                 dict(source_file="enriched_products_dept2.csv", product_id=3, product_name="x",
-                     price=__import__("decimal").Decimal("0"))]
+                     price=Decimal("0"))]
     return write_tables(spark, {"products": products, "enriched_products": enriched,
                                 "aisles": [dict(aisle_id=1, aisle="a")],
                                 "departments": [dict(department_id=1, department="Dairy"),
@@ -230,7 +232,7 @@ def test_price_ranges_and_unpriced(spark):
 
 def test_search_wildcards_and_case(spark):
     folder = _catalog_tables(spark)
-    cat = catalog._catalog(__import__("basketlab.sources.tables", fromlist=["Tables"]).Tables(spark, folder))
+    cat = catalog._catalog(Tables(spark, folder))
     assert [r[0] for r in rows(catalog.filter_catalog(cat, search="ORG"), "product_id")] == [1]
     assert [r[0] for r in rows(catalog.filter_catalog(cat, search="Mi_k"), "product_id")] == [1, 2]
     with pytest.raises(ValueError):
