@@ -807,3 +807,63 @@ SELECT order_id, user_id, order_number, eval_set AS stored_eval_set,
        eval_set IS NOT DISTINCT FROM (CASE WHEN rn > 1 THEN 'prior' WHEN eval_set IN ('train', 'test') THEN eval_set ELSE 'train' END) AS consistent
 FROM r
 """
+
+
+# ------------------------------------------------------------ order ingest
+
+def ingest_orders(requests: DataFrame, items: DataFrame, orders: DataFrame, users: DataFrame,
+                  products: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Accept a batch of new orders set-wise.
+
+    ``requests``: request_id, user_id, order_dow, order_hour_of_day,
+    days_since_prior_order (optional), submitted_at. ``items``: request_id,
+    product_id, quantity, add_to_cart_order and reordered (both optional), seq
+    (position in the request). ``orders``: existing orders with user_id,
+    order_number and created_at (timestamp).
+
+    A request is rejected for an unknown user, for having no items, or for
+    naming a product the catalog lacks. Accepted requests of a user are
+    numbered after the user's latest existing order (by creation time) in
+    submission order; the gap in days is the given non-zero value, else whole
+    days since the user's previous order (existing or accepted earlier in the
+    batch); status is pending; an item without position gets its 1-based
+    index. With ``out_dir``, the rejected requests and the accepted lines are
+    written there. Returns the accepted orders.
+    """
+    known_users = users.select("user_id").distinct().withColumn("_u", F.lit(True))
+    known_products = products.select("product_id").distinct().withColumn("_p", F.lit(True))
+    per_req = items.join(known_products, "product_id", "left").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_p").isNull()).alias("_missing"))
+    tagged = requests.join(known_users, "user_id", "left").join(per_req, "request_id", "left") \
+        .withColumn("reason", F.when(F.col("_u").isNull(), F.lit("user not found"))
+                    .when(F.coalesce("_n", F.lit(0)) == 0, F.lit("order has no items"))
+                    .when(F.col("_missing") > 0, F.lit("products not found")))
+    ok = tagged.filter(F.col("reason").isNull())
+    last = B.first_by(orders.filter(F.col("created_at").isNotNull()), ["user_id"],
+                      [F.col("created_at"), F.col("order_id")], ["order_number", "created_at"],
+                      pick=F.max)
+    w = Window.partitionBy("user_id").orderBy("submitted_at", "request_id")
+    prev_time = F.coalesce(F.lag("submitted_at").over(w), F.col("_last_at"))
+    derived = F.floor((F.unix_micros("submitted_at") - F.unix_micros(prev_time)) / F.lit(C.MICROS_PER_DAY))
+    given = F.col("days_since_prior_order")
+    accepted = ok.join(last.select("user_id", F.col("order_number").alias("_last_no"),
+                                   F.col("created_at").alias("_last_at")), "user_id", "left").select(
+        "request_id", "user_id",
+        (F.coalesce("_last_no", F.lit(0)) + F.row_number().over(w)).cast("int").alias("order_number"),
+        "order_dow", "order_hour_of_day",
+        F.when(given.isNotNull() & (given != 0), given.cast("int")).otherwise(derived.cast("int"))
+        .alias("days_since_prior_order"),
+        F.col("_n").cast("int").alias("total_items"), F.lit("pending").alias("status"),
+        F.col("submitted_at").alias("created_at"))
+    if out_dir:
+        tagged.filter(F.col("reason").isNotNull()).select(*requests.columns, "reason") \
+            .write.mode("overwrite").parquet(f"{out_dir}/rejected")
+        accepted = sinks.write_table(accepted, f"{out_dir}/orders")
+        iw = Window.partitionBy("request_id").orderBy("seq")
+        items.join(accepted.select("request_id"), "request_id", "left_semi").select(
+            "request_id", "product_id", "quantity",
+            F.coalesce(F.when(F.col("add_to_cart_order") > 0, F.col("add_to_cart_order")),
+                       F.row_number().over(iw)).cast("int").alias("add_to_cart_order"),
+            F.coalesce("reordered", F.lit(0)).alias("reordered")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/items")
+    return accepted
