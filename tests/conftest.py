@@ -7,10 +7,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; taken from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from paths import data_root  # the folder of the test tables
 
 
 @pytest.fixture(scope="session")

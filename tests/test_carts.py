@@ -6,7 +6,7 @@ import pytest
 from basketlab.plans import carts
 from brute_carts import replay
 from compare import _norm, diff, spark_rows
-from conftest import data_root
+from paths import data_root
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -11,7 +11,7 @@ from basketlab.plans import carts, streams
 from basketlab.sources.tables import Tables
 from basketlab.streaming import status_stream
 from compare import diff, spark_rows
-from conftest import data_root
+from paths import data_root
 
 
 def _split(table: str, base: str, folder: str, parts: int) -> list[str]:
