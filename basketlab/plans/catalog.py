@@ -273,7 +273,7 @@ PRICE_RANGES = (("min0_max300", "0", "300"), ("min10_max15", "10", "15"),
 
 
 def catalog_price_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Products, lowest and highest price for each reference price range.
+    """Products, lowest and highest price for each of the five standard price ranges.
 
     One pass: every range is a conditional aggregate over the same scan.
     """

@@ -1,4 +1,4 @@
-"""Sequential reference replay of cart commands, one event at a time (test helper)."""
+"""Sequential replay of cart commands, one event at a time (test helper)."""
 
 from __future__ import annotations
 
