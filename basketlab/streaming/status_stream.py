@@ -39,11 +39,12 @@ _STATE_OUTPUT = ("event_id long, order_id long, old_status string, new_status st
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``name*.parquet`` in ``folder`` in arrival order."""
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream ``folder/name*.parquet`` in arrival order: a single Parquet file, a
+    folder of part files, or several arrival-ordered files with that prefix."""
+    r = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def valid_events(events: DataFrame) -> DataFrame:

@@ -75,3 +75,25 @@ def test_notification_stream_runs(spark, scratch, sf001):
     got = streams.notification_stream(spark, sf001, out_dir=scratch)
     assert got.count() > 0
     assert set(got.columns) == {"batch_id", "user_id", "order_id", "event_id", "status", "changed_at"}
+
+
+def test_late_resent_and_repeated_events(spark, scratch):
+    from basketlab.streaming.status_stream import run_status_changes
+    from tables import write_tables
+    import datetime as dt
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def at(h):
+        return t0 + dt.timedelta(hours=h)
+    log = [dict(event_id=1, order_id=7, status="pending", changed_at=at(1), arrived_at=at(1)),
+           dict(event_id=2, order_id=7, status=" SHIPPED", changed_at=at(3), arrived_at=at(3)),
+           dict(event_id=2, order_id=7, status=" SHIPPED", changed_at=at(3), arrived_at=at(3)),
+           dict(event_id=3, order_id=7, status="processing", changed_at=at(2), arrived_at=at(4)),
+           dict(event_id=4, order_id=7, status="shipped", changed_at=at(5), arrived_at=at(5)),
+           dict(event_id=5, order_id=7, status="delivered", changed_at=at(6), arrived_at=at(6)),
+           dict(event_id=6, order_id=7, status="lost", changed_at=at(7), arrived_at=at(7))]
+    folder = write_tables(spark, {"status_log": log})
+    got = run_status_changes(spark, folder, f"{scratch}/out", f"{scratch}/ck")
+    rows = sorted((r["event_id"], r["old_status"], r["new_status"], r["late"]) for r in got.collect())
+    assert rows == [(1, None, "pending", False), (2, "pending", "shipped", False),
+                    (3, None, "processing", True), (5, "shipped", "delivered", False)]
