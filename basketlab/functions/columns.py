@@ -231,3 +231,19 @@ def ideal_dcg(n) -> Column:
     return F.when(n > 0, F.aggregate(F.transform(F.sequence(F.lit(0), n - 1),
                                                  lambda i: 1.0 / F.log2(i + 2)),
                                      F.lit(0.0), lambda acc, v: acc + v)).otherwise(F.lit(0.0))
+
+
+FEEDBACK_SCHEMA = "struct<accepted: boolean, predicted_items: array<bigint>, accepted_items: array<bigint>>"
+
+
+def parse_feedback(text) -> Column:
+    """Feedback record as JSON text to (accepted, predicted_items, accepted_items).
+
+    A missing ``accepted`` is false and missing lists are empty; unparseable
+    text gives the same defaults.
+    """
+    rec = F.from_json(col_(text), FEEDBACK_SCHEMA)
+    empty = F.array().cast("array<bigint>")
+    return F.struct(F.coalesce(rec["accepted"], F.lit(False)).alias("accepted"),
+                    F.coalesce(rec["predicted_items"], empty).alias("predicted_items"),
+                    F.coalesce(rec["accepted_items"], empty).alias("accepted_items"))

@@ -287,3 +287,15 @@ def test_status_normalisation(spark):
                                 (" pending\t",)], "s string")
     assert [r[0] for r in df.select(C.status_or_pending("s")).collect()] == [
         "shipped", "return_requested", "pending", "pending", "pending"]
+
+
+def test_feedback_json_defaults(spark):
+    df = spark.createDataFrame([('{"accepted": true, "predicted_items": [1, 2], "accepted_items": [2, 3]}',),
+                                ('{"predicted_items": [4]}',), ("not json",)], "t string")
+    parsed = df.select(C.parse_feedback("t").alias("f")).select("f.*")
+    got = [tuple(r) for r in parsed.collect()]
+    assert got == [(True, [1, 2], [2, 3]), (False, [4], []), (False, [], [])]
+    m = evaluation.feedback_metrics(parsed).collect()[0]
+    assert m["total_baskets_evaluated"] == 3
+    assert m["item_acceptance_rate"] == pytest.approx(2 / 3)
+    assert m["avg_edit_distance"] == pytest.approx((2 + 1 + 0) / 3)
