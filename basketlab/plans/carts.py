@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
 from basketlab.operators import base as B
 from basketlab.operators import carts as K
+from basketlab.operators.ordered import scan_within
 from basketlab.session import run_dir
 from basketlab.sources import sinks
 from basketlab.sources.tables import Tables
@@ -111,10 +111,11 @@ def checkout_orders(spark: SparkSession, base_dir: str, out_dir: str | None = No
     tagged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(f"{out}/quarantine")
     ok = tagged.filter(F.col("reason").isNull())
     last = t.shop_orders.groupBy("user_id").agg(F.max("order_number").alias("_max"))
-    w = Window.partitionBy("user_id").orderBy("arrived_at", "event_id")
-    orders = ok.join(last, "user_id", "left").select(
+    numbered = scan_within(ok, "user_id", [("arrived_at", False), ("event_id", False)], seq="_n",
+                           hot_source=t.cart_events.select("user_id"))
+    orders = numbered.join(last, "user_id", "left").select(
         "event_id", "user_id",
-        (F.coalesce("_max", F.lit(0)) + F.row_number().over(w)).cast("int").alias("order_number"),
+        (F.coalesce("_max", F.lit(0)) + F.col("_n")).cast("int").alias("order_number"),
         F.size("items").cast("int").alias("total_items"), "items",
         F.lit("pending").alias("status"))
     written = sinks.write_table(orders, f"{out}/new_orders")

@@ -340,15 +340,25 @@ def reload_gate(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> D
         "status_log": t.status_log.select("event_id", "order_id")
         .join(order_ids, "order_id", "left_semi").select("event_id").distinct(),
     }
-    parts = []
-    for name, kept in stored.items():
-        src = getattr(t, name).agg(F.count(F.lit(1)).alias("source_rows"))
-        st = kept.agg(F.count(F.lit(1)).alias("stored_rows"))
-        parts.append(src.crossJoin(st).select(
-            F.lit(name).alias("table_name"), "source_rows", "stored_rows",
-            ((F.col("source_rows") > 0) & (F.col("stored_rows") < F.lit(threshold) * F.col("source_rows")))
-            .alias("reload")))
-    return _union(parts)
+    return _union([reload_decision(name, [getattr(t, name)], kept, threshold)
+                   for name, kept in stored.items()])
+
+
+def reload_decision(table_name: str, sources: list[DataFrame], stored: DataFrame,
+                    threshold: float = 0.9) -> DataFrame:
+    """One row: whether a table must be reloaded from its source files.
+
+    source_rows = rows over all ``sources`` (one per file); stored_rows = rows
+    of ``stored``. Reload when stored_rows < threshold * source_rows
+    (strict); no source rows means no reload.
+    """
+    src = _union([s.select(F.lit(1).alias("_x")) for s in sources]).agg(
+        F.count(F.lit(1)).alias("source_rows"))
+    st = stored.agg(F.count(F.lit(1)).alias("stored_rows"))
+    return src.crossJoin(st).select(
+        F.lit(table_name).alias("table_name"), "source_rows", "stored_rows",
+        ((F.col("source_rows") > 0) & (F.col("stored_rows") < F.lit(threshold) * F.col("source_rows")))
+        .alias("reload"))
 
 
 RELOAD_GATE_SQL = """

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
@@ -122,9 +121,8 @@ def unread_notifications(status_log: DataFrame, shop_orders: DataFrame,
     seen = shoppers.groupBy("user_id").agg(F.max("last_notifications_viewed_at").alias("_seen"))
     fresh = ev.join(seen, "user_id", "left").filter(
         F.col("_seen").isNull() | (F.col("changed_at") > F.col("_seen")))
-    w = Window.partitionBy("order_id")
-    return fresh.withColumn("_top", F.max("changed_at").over(w)) \
-        .filter(F.col("changed_at") == F.col("_top")) \
+    top = fresh.groupBy("order_id").agg(F.max("changed_at").alias("changed_at"))
+    return fresh.join(top, ["order_id", "changed_at"]) \
         .select("user_id", "order_id", "event_id", "status", "changed_at")
 
 
@@ -192,9 +190,11 @@ def non_monotonic_status_orders(spark: SparkSession, base_dir: str) -> DataFrame
     """Orders whose event times fail to increase strictly in event id order."""
     ev = Tables(spark, base_dir).status_log.dropDuplicates(["event_id"]) \
         .filter(F.col("order_id").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("event_id")
-    bad = F.coalesce(F.col("changed_at") <= F.lag("changed_at").over(w), F.lit(False))
-    flagged = ev.select("order_id", "event_id", bad.alias("_bad"))
+    scanned = scan_within(ev.select("order_id", "event_id", "changed_at"), "order_id",
+                          [("event_id", False)], lag={"_prev": "changed_at"},
+                          hot_source=Tables(spark, base_dir).status_log.select("order_id"))
+    bad = F.coalesce(F.col("changed_at") <= F.col("_prev"), F.lit(False))
+    flagged = scanned.select("order_id", "event_id", bad.alias("_bad"))
     g = flagged.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_if("_bad").alias("bad_events"),
         F.min(F.when(F.col("_bad"), F.col("event_id"))).alias("first_bad_event_id"))

@@ -8,7 +8,7 @@ batch id, so a replayed batch overwrites its own output (exactly once).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators import base as B
@@ -23,9 +23,8 @@ def batch_notifications(batch: DataFrame, orders: DataFrame, shoppers: DataFrame
     seen = shoppers.groupBy("user_id").agg(F.max("last_notifications_viewed_at").alias("_seen"))
     ev = batch.dropDuplicates(["event_id"]).join(orders, "order_id").join(seen, "user_id", "left") \
         .filter(F.col("_seen").isNull() | (F.col("changed_at") > F.col("_seen")))
-    w = Window.partitionBy("order_id")
-    return ev.withColumn("_top", F.max("changed_at").over(w)) \
-        .filter(F.col("changed_at") == F.col("_top")) \
+    top = ev.groupBy("order_id").agg(F.max("changed_at").alias("changed_at"))
+    return ev.join(top, ["order_id", "changed_at"]) \
         .select("user_id", "order_id", "event_id", "status", "changed_at")
 
 
