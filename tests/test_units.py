@@ -299,3 +299,15 @@ def test_feedback_json_defaults(spark):
     assert m["total_baskets_evaluated"] == 3
     assert m["item_acceptance_rate"] == pytest.approx(2 / 3)
     assert m["avg_edit_distance"] == pytest.approx((2 + 1 + 0) / 3)
+
+
+def test_reload_decision_over_several_files(spark):
+    part_a = spark.range(60).select(F.col("id").alias("x"))
+    part_b = spark.range(40).select(F.col("id").alias("x"))
+    stored_89, stored_90 = spark.range(89), spark.range(90)
+    r89 = quality.reload_decision("t", [part_a, part_b], stored_89).collect()[0]
+    r90 = quality.reload_decision("t", [part_a, part_b], stored_90).collect()[0]
+    assert (r89["source_rows"], r89["reload"]) == (100, True)
+    assert r90["reload"] is False
+    empty = quality.reload_decision("t", [part_a.limit(0)], stored_89).collect()[0]
+    assert empty["source_rows"] == 0 and empty["reload"] is False
