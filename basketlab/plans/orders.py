@@ -71,31 +71,37 @@ def load_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "load_order_lines")
-    lines = B.distinct_lines(t.order_lines).select(
+    # Defaults first, then identical lines count once.
+    lines = t.order_lines.select(
         "order_id", "product_id",
         F.coalesce("add_to_cart_order", F.lit(1)).alias("add_to_cart_order"),
         F.coalesce("reordered", F.lit(0)).alias("reordered"),
         F.coalesce("quantity", F.lit(1)).alias("quantity"),
-        F.coalesce("price", F.lit(0.0)).alias("price"), "source_file")
-    orders = B.distinct_orders(t.shop_orders).select("order_id", F.lit(True).alias("_o"))
-    products = B.distinct_products(t.products).select("product_id", F.lit(True).alias("_p"))
+        F.coalesce("price", F.lit(0.0)).alias("price"), "source_file").distinct()
+    orders = B.distinct_orders(t.shop_orders, ["order_id"]).select("order_id", F.lit(True).alias("_o"))
+    products = B.distinct_products(t.products, ["product_id"]).select("product_id", F.lit(True).alias("_p"))
     checked = lines.join(orders, "order_id", "left").join(products, "product_id", "left")
     reason = F.when(F.col("_o").isNull(), F.lit("unknown order")).when(
         F.col("_p").isNull(), F.lit("unknown product"))
     for name, ok in line_rules():
         reason = reason.when(~ok, F.lit(name))
-    # Rank lines of one (order, product) among the kept ones; the first wins, the
-    # others are duplicates. Written once, then every output reads the table.
-    w = Window.partitionBy("order_id", "product_id").orderBy(
-        F.col("reason").isNotNull(), "add_to_cart_order", F.desc("quantity"), F.desc("price"),
-        "reordered", "source_file")
+    # The winning line of each (order, product) among the kept ones: an
+    # aggregate with a map-side step, joined back so that the other kept lines
+    # become duplicates. Written once, then every output reads the table.
+    checked = checked.withColumn("reason", reason).drop("_o", "_p")
+    order = [F.col("add_to_cart_order"), -F.col("quantity"), -F.col("price"),
+             F.col("reordered"), F.col("source_file")]
+    winners = B.first_by(checked.filter(F.col("reason").isNull()), ["order_id", "product_id"], order,
+                         ["add_to_cart_order", "quantity", "price", "reordered", "source_file"]) \
+        .withColumn("_win", F.lit(True))
+    line_cols = ["order_id", "product_id", "add_to_cart_order", "quantity", "price", "reordered",
+                 "source_file"]
     tagged = sinks.write_table(
-        checked.withColumn("reason", reason).drop("_o", "_p")
-        .withColumn("_rank", F.row_number().over(w))
-        .withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_rank") > 1),
-                                     F.lit("duplicate key")).otherwise(F.col("reason"))),
+        checked.join(winners, line_cols, "left").withColumn(
+            "reason", F.when(F.col("reason").isNull() & F.col("_win").isNull(), F.lit("duplicate key"))
+            .otherwise(F.col("reason"))).drop("_win"),
         f"{out}/_tagged")
-    tagged.filter(F.col("reason").isNotNull()).drop("_rank") \
+    tagged.filter(F.col("reason").isNotNull()) \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     written = sinks.write_table(
         tagged.filter(F.col("reason").isNull()).select(
