@@ -85,21 +85,19 @@ def load_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = N
         F.col("_p").isNull(), F.lit("unknown product"))
     for name, ok in line_rules():
         reason = reason.when(~ok, F.lit(name))
-    # The winning line of each (order, product) among the kept ones: an
-    # aggregate with a map-side step, joined back so that the other kept lines
-    # become duplicates. Written once, then every output reads the table.
-    checked = checked.withColumn("reason", reason).drop("_o", "_p")
-    order = [F.col("add_to_cart_order"), -F.col("quantity"), -F.col("price"),
-             F.col("reordered"), F.col("source_file")]
-    winners = B.first_by(checked.filter(F.col("reason").isNull()), ["order_id", "product_id"], order,
-                         ["add_to_cart_order", "quantity", "price", "reordered", "source_file"]) \
-        .withColumn("_win", F.lit(True))
-    line_cols = ["order_id", "product_id", "add_to_cart_order", "quantity", "price", "reordered",
-                 "source_file"]
+    # Rank the kept lines of one (order, product); the first wins, the others
+    # are duplicates. Exact copies are already collapsed by the distinct above,
+    # so a group only holds distinct variants of one line. Written once, then
+    # every output reads the table.
+    w = Window.partitionBy("order_id", "product_id").orderBy(
+        F.col("reason").isNotNull(), "add_to_cart_order", F.desc("quantity"), F.desc("price"),
+        "reordered", "source_file")
     tagged = sinks.write_table(
-        checked.join(winners, line_cols, "left").withColumn(
-            "reason", F.when(F.col("reason").isNull() & F.col("_win").isNull(), F.lit("duplicate key"))
-            .otherwise(F.col("reason"))).drop("_win"),
+        checked.withColumn("reason", reason).drop("_o", "_p")
+        .withColumn("_rank", F.row_number().over(w))
+        .withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_rank") > 1),
+                                     F.lit("duplicate key")).otherwise(F.col("reason")))
+        .drop("_rank"),
         f"{out}/_tagged")
     tagged.filter(F.col("reason").isNotNull()) \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
