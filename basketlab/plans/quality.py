@@ -223,8 +223,8 @@ def orphan_rows(t: Tables) -> DataFrame:
     return _union(parts)
 
 
-def reference_violations_of(t: Tables, sample: int = 10) -> DataFrame:
-    orphans = orphan_rows(t)
+def reference_violations_of(t: Tables, sample: int = 10, orphans: DataFrame | None = None) -> DataFrame:
+    orphans = orphans if orphans is not None else orphan_rows(t)
     counts = orphans.groupBy("reference").agg(F.count(F.lit(1)).alias("violations"))
     w = Window.partitionBy("reference").orderBy("value")
     smallest = (orphans.select("reference", "value").distinct()
@@ -276,17 +276,19 @@ def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """All check results as (check, table_name, rule, violations).
 
     Writes the violating rows of every value rule and every reference to a
-    quality table, and the report itself.
+    quality table, and the report itself; the orphan rows of the references
+    are computed once and read back for both.
     """
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "quality_report")
+    orphans = sinks.write_table(orphan_rows(t), f"{out}/orphans")
     report = _union([
         row_checks(t),
         check_primary_keys_of(t).select(F.lit("check_primary_keys").alias("check"), "table_name",
                                         "rule", "violations"),
         check_unique_of(t).select(F.lit("check_unique").alias("check"), "table_name", "rule",
                                   "violations"),
-        reference_violations_of(t).join(
+        reference_violations_of(t, orphans=orphans).join(
             spark.createDataFrame([(r[0], r[1]) for r in REFERENCES], "reference string, table_name string"),
             "reference").select(F.lit("reference_violations").alias("check"), "table_name",
                                 F.col("reference").alias("rule"), "violations"),
@@ -295,9 +297,9 @@ def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
                          .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                                  F.to_json(F.struct("*")).alias("row"))
                          for table, rule, ok in value_rules()])
-    orphans = orphan_rows(t).select("table_name", F.col("reference").alias("rule"),
-                                    F.to_json(F.struct("value")).alias("row"))
-    bad_values.unionByName(orphans).write.mode("overwrite").parquet(f"{out}/violations")
+    orphan_rows_out = orphans.select("table_name", F.col("reference").alias("rule"),
+                                     F.to_json(F.struct("value")).alias("row"))
+    bad_values.unionByName(orphan_rows_out).write.mode("overwrite").parquet(f"{out}/violations")
     return sinks.write_table(report, f"{out}/report")
 
 
