@@ -14,7 +14,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
-from basketlab.operators import base as B
 from basketlab.session import run_dir
 from basketlab.sources import sinks
 from basketlab.sources.tables import Tables
