@@ -118,8 +118,8 @@ def cart_snapshots(events: DataFrame, products: DataFrame, buckets: int = 1024)
     """Streaming snapshots of touched carts per micro-batch.
 
     State is keyed by a hash bucket of the cart id (one Python call per
-    touched bucket and micro-batch); ``buckets`` should grow with the number
-    of live carts.
+    touched bucket and micro-batch). ``buckets`` is part of the state key: it
+    must stay the same for the life of a checkpoint.
     """
     return _commands(events, products, buckets).groupBy("bucket").applyInPandasWithState(
         _apply, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

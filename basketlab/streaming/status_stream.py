@@ -112,8 +112,10 @@ def status_changes(events: DataFrame, idle_days: int = 90, buckets: int = 1024)
 
     State is keyed by a hash bucket of the order id, each bucket holding the
     state of its orders, so a micro-batch makes one Python call per touched
-    bucket instead of one per order; ``buckets`` should grow with the number
-    of live orders. Only integer and string columns cross into Python.
+    bucket instead of one per order. ``buckets`` is part of the state key: it
+    must stay the same for the life of a checkpoint (choose it for the number of
+    live orders when the stream starts). Only integer and string columns cross
+    into Python.
     """
     ev = valid_events(events).withWatermark("arrived_at", f"{idle_days} days").select(
         F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
