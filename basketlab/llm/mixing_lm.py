@@ -25,17 +25,13 @@ from basketlab.llm.words import WHITESPACE, joined, mix, slices, split_words, te
 from basketlab.session import run_dir
 
 #: Lengths of the contexts, in bytes.
-ORDERS = (1, 2, 3, 4)
+ORDERS = (1, 2, 3, 5)
 LEVELS = 6          # steps of evidence: 0, 1, 2-3, 4-7, 8-15, 16 or more counts
 GATES = LEVELS ** 2
 BINS = 33           # of the adaptive probability map, over log odds from -8 to 8
 END = np.uint64(1)  # the key of the token that ends a text
 
-_BIT = np.arange(8, dtype=np.uint64)
-
-
-def _logit(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+_LAST = np.arange(7, -1, -1).astype(np.uint64)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -49,24 +45,36 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     plain = joined(words, np.ones(len(words.start), bool))
     data, bounds = text_bytes(pc.binary_join_element_wise(plain, pa.scalar("\n", pa.large_string()),
                                                           pa.scalar("", pa.large_string())))
-    return data, bounds, words.hashes() | np.uint64(1), words.first
+    return data, bounds, words.hashes() & ~np.uint64(2) | np.uint64(1), words.first
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each byte, lowest, below the bytes before it; nothing reaches into another text."""
-    at = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    """Each byte, lowest, below the five bytes before it; nothing reaches into another text."""
     grams = data.astype(np.uint64)
-    for back in range(1, max(ORDERS) + 1):
-        before = data[:-back].astype(np.uint64) << np.uint64(8 * back)
-        grams[back:] |= np.where(at[back:] >= back, before, np.uint64(0))
+    grams[1:] |= grams[:-1] << np.uint64(8)
+    pairs = grams.copy()
+    grams[2:] |= pairs[:-2] << np.uint64(16)
+    grams[4:] |= pairs[:-4] << np.uint64(32)
+    for at in range(max(ORDERS)):
+        begins = bounds[:-1][np.diff(bounds) > at] + at
+        grams[begins] &= np.uint64((1 << 8 * (at + 1)) - 1)
     return grams
 
 
-def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _tallied(marked: np.ndarray, flag: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys with repetitions, and how many of them carry the flag bit each."""
+    marked = np.sort(marked)
+    starts = group_starts(marked)
+    used = (marked[starts] & np.uint64(flag)) > 0
+    return marked[starts] & ~np.uint64(flag), np.diff(np.append(starts, len(marked))) * used
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
     order = np.argsort(keys)
-    starts = group_starts(keys[order])
-    return keys[order][starts], *(np.add.reduceat(c[order], starts) if len(starts) else c for c in counts)
+    keys = keys[order]
+    starts = group_starts(keys)
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
 @dataclass
@@ -81,25 +89,24 @@ class Contexts:
 
 
 def _contexts(grams: np.ndarray, counts: np.ndarray) -> Contexts:
-    keys, ones, seen, places = [], [], [], []
-    for order in ORDERS:
+    keys, seen, index, n = [], [], np.empty((len(grams), 8, len(ORDERS)), np.int32), 0
+    for i, order in enumerate(ORDERS):
         short, place = np.unique(grams & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
-        symbol = (short & np.uint64(0xFF))[:, None]
-        node = (np.uint64(1) << _BIT) | (symbol >> (np.uint64(8) - _BIT))
-        context = (short & ~np.uint64(0xFF))[:, None] | node | np.uint64(order << 56)
-        keys.append(mix(context.ravel()) & ~np.uint64(1))
-        seen.append(np.repeat(np.bincount(place, counts, len(short)), 8))
-        ones.append(((symbol >> (np.uint64(7) - _BIT)) & np.uint64(1)).ravel())
-        places.append(place)
-    sizes = np.cumsum([0, *map(len, keys)])
-    keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    seen, ones = np.concatenate(seen), np.concatenate(ones).astype(float)
-    both = np.stack([np.bincount(inverse, seen * (1 - ones), len(keys)),
-                     np.bincount(inverse, seen * ones, len(keys))], 1)
-    index = np.stack([inverse[a:b].reshape(-1, 8)[place].astype(np.int32)
-                      for a, b, place in zip(sizes[:-1], sizes[1:], places)], 2)
-    bits = ((grams[:, None] >> (np.uint64(7) - _BIT)) & np.uint64(1)).astype(np.float32)
-    return Contexts(grams, keys, both, index, bits)
+        times = np.bincount(place, counts, len(short))
+        for bit in range(8):  # grams with the same context and first bits stand side by side
+            path = short >> np.uint64(8 - bit)
+            starts = group_starts(path)
+            new = np.zeros(len(path), np.int32)
+            new[starts[1:]] = 1
+            ones = times * ((short >> np.uint64(7 - bit)) & np.uint64(1))
+            total = np.add.reduceat(times, starts) if len(starts) else times
+            ones = np.add.reduceat(ones, starts) if len(starts) else ones
+            keys.append(mix(path[starts] | np.uint64((order * 8 + bit) << 56)) & ~np.uint64(1))
+            seen.append(np.stack([total - ones, ones], 1))
+            index[:, bit, i] = (np.cumsum(new) + n)[place] if len(place) else 0
+            n += len(starts)
+    bits = ((grams[:, None] >> _LAST) & np.uint64(1)).astype(np.float32)
+    return Contexts(grams, np.concatenate(keys), np.concatenate(seen), index, bits)
 
 
 @dataclass
@@ -110,20 +117,24 @@ class Mixer:
     refined: np.ndarray  # gate, bin -> probability
 
     def inputs(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds from the counts (..., order, value) and the gate they open."""
+        """Log odds from the counts of zeros and ones, and the level of evidence."""
         total = counts.sum(-1)
-        level = np.minimum(np.log2(total[..., -2:] + 0.5) + 1, LEVELS - 1).astype(np.int64)
-        return (_logit((counts[..., 1] + 0.2) / (total + 0.4)),
-                level[..., 1] * LEVELS + level[..., 0])
+        level = np.minimum(np.log2(total + 0.5) + 1, LEVELS - 1).astype(np.int8)
+        odds = np.log(counts + 0.2)
+        return odds[..., 1] - odds[..., 0], level
 
     def bin(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = (np.clip(x, -7.999, 7.999) + 8) * (BINS - 1) / 16
         return place.astype(np.int64), place % 1
 
-    def probability(self, counts: np.ndarray) -> np.ndarray:
+    def mixed(self, x: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted log odds of all orders, and the gate that chose the weights."""
+        gate = level[..., -1].astype(np.int64) * LEVELS + level[..., -2]
+        return np.einsum("...k,...k", x, self.weights[gate]), gate
+
+    def probability(self, x: np.ndarray, level: np.ndarray) -> np.ndarray:
         """The probability of a one."""
-        x, gate = self.inputs(counts)
-        mixed = (x * self.weights[gate]).sum(-1)
+        mixed, gate = self.mixed(x, level)
         low, part = self.bin(mixed)
         refined = self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part
         return np.clip((_squash(mixed) + refined) / 2, 1e-6, 1 - 1e-6)
@@ -149,8 +160,8 @@ def fit_mixer(texts: pa.Array, batch: int = 1024, rate: float = 0.02) -> Mixer:
         counts = known.counts[known.index[rows]]
         counts[..., 1] -= bits[..., None]
         counts[..., 0] -= 1 - bits[..., None]
-        x, gate = mixer.inputs(counts)
-        mixed = (x * mixer.weights[gate]).sum(-1)
+        x, level = mixer.inputs(counts)
+        mixed, gate = mixer.mixed(x, level)
         step = np.zeros_like(mixer.weights)
         np.add.at(step, gate.ravel(), ((bits - _squash(mixed))[..., None] * x).reshape(-1, len(ORDERS)))
         uses = np.bincount(gate.ravel(), minlength=GATES)[:, None]
@@ -164,7 +175,7 @@ def fit_mixer(texts: pa.Array, batch: int = 1024, rate: float = 0.02) -> Mixer:
     return mixer
 
 
-def score_texts(docs: DataFrame, held_out, fit_documents: int = 1000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFrame:
     """log10 probability of every document under a model of the training documents.
 
     ``held_out`` is a column that says which documents are not learned from.
@@ -187,24 +198,24 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 1000) -> DataFra
     sample = sampled(docs.where("not held_out"), "doc_id", fit_documents).select("doc_id", "text")
     row = sample.coalesce(1).mapInArrow(fit, "weights binary, refined binary").first()
     mixer = Mixer(np.frombuffer(row[0]).reshape(GATES, -1), np.frombuffer(row[1]).reshape(GATES, -1))
-    chunked, shards = in_chunks(docs)
+    chunked, shards = in_chunks(docs, 32 << 20)
 
     def statistics(texts: pa.Table) -> tuple[Contexts, np.ndarray, np.ndarray]:
         """Contexts and word counts of a chunk; only training documents count."""
-        grams, seen, words, times = [], [], [np.array([END])], [np.zeros(1, np.int64)]
+        grams, seen, words, times, ends = [], [], [], [], 0
         for part in slices(texts.to_batches()):
             train = ~part.column("held_out").to_numpy(zero_copy_only=False)
             data, bounds, keys, first = _coded(part.column("text"))
-            marked = np.sort(_grams(data, bounds) << np.uint64(1) | np.repeat(train, np.diff(bounds)).astype(np.uint64))
-            starts = group_starts(marked)
-            grams.append(marked[starts] >> np.uint64(1))
-            seen.append(np.diff(np.append(starts, len(marked))) * (marked[starts] & np.uint64(1)).astype(np.int64))
-            found, n = _summed(keys, np.repeat(train, np.diff(first)).astype(np.int64))
-            words.append(found)
-            times.append(n)
-            times[0] = times[0] + train.sum()
-        return (_contexts(*_summed(np.concatenate(grams), np.concatenate(seen))),
-                *_summed(np.concatenate(words), np.concatenate(times)))
+            marks = np.repeat(train, np.diff(bounds)).astype(np.uint64)
+            found = _tallied(_grams(data, bounds) << np.uint64(1) | marks, 1)
+            grams.append(found[0] >> np.uint64(1))
+            seen.append(found[1])
+            found = _tallied(keys | np.repeat(train, np.diff(first)).astype(np.uint64) << np.uint64(1), 2)
+            words.append(found[0])
+            times.append(found[1])
+            ends += int(train.sum())
+        words, times = _summed(np.concatenate([*words, [END]]), np.concatenate([*times, [ends]]))
+        return _contexts(*_summed(np.concatenate(grams), np.concatenate(seen))), words, times
 
     def ask(texts: pa.Table) -> pa.Table:
         known, words, times = statistics(texts)
@@ -239,15 +250,22 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 1000) -> DataFra
         counts = np.empty((len(keys), 2), np.float32)
         counts[np.argsort(keys)] = gathered(answers["counts"], np.float32)[0].reshape(-1, 2)
         times = counts[len(known.keys):, 1].astype(float)
+        x, level = mixer.inputs(counts[:len(known.keys)])
         cost = np.empty(len(known.grams))
-        for at in range(0, len(cost), 1 << 15):
-            rows = slice(at, at + (1 << 15))
-            one = mixer.probability(counts[known.index[rows]].astype(float))
+        for at in range(0, len(cost), 1 << 13):
+            rows = slice(at, at + (1 << 13))
+            one = mixer.probability(x[known.index[rows]], level[known.index[rows]])
             cost[rows] = np.log10(np.where(known.bits[rows] > 0, one, 1 - one)).sum(1)
         out = []
         for part in slices(texts.to_batches()):
             data, bounds, found, first = _coded(part.column("text"))
-            bits = np.add.reduceat(cost[np.searchsorted(known.grams, _grams(data, bounds))], bounds[:-1])
+            # Sorted with the text's number in the low bits, equal grams need one search.
+            number = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(bounds))
+            grams = np.sort(_grams(data, bounds) << np.uint64(16) | number)
+            starts = group_starts(grams >> np.uint64(16))
+            each = cost[np.searchsorted(known.grams, grams[starts] >> np.uint64(16))]
+            bits = np.bincount((grams & np.uint64(0xFFFF)).astype(np.int64),
+                               np.repeat(each, np.diff(np.append(starts, len(grams)))), part.num_rows)
             seen = times[np.searchsorted(words, found)]
             sums = np.concatenate([[0], np.cumsum(np.log10(seen + 0.1))])[first]
             n_known = np.concatenate([[0], np.cumsum(seen > 0)])[first]

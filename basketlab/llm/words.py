@@ -129,14 +129,18 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHIT
 
 
 def slices(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], column: str = "text",
-           size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
+           size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most 60,000 rows with about ``size`` bytes of text.
+
+    A longer text stands alone.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths)
         i = 0
         while i < batch.num_rows:
             j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + size, "right")))
+            j = min(j, i + 60_000)
             yield batch.slice(i, j - i)
             i = j
 
@@ -160,12 +164,14 @@ def joined(words: Words, keep: np.ndarray) -> pa.LargeStringArray:
     """Each text as its kept words with one space between them."""
     text, start, end = words.text[keep], words.start[keep], words.end[keep]
     inner = np.append(text[1:] == text[:-1], False)[:len(text)]  # another word of the same text follows
-    length = end - start + inner
-    out = np.cumsum(length) - length
-    total = int(length.sum())
-    source = np.arange(total) + np.repeat(start - out, length)
-    data = words.data[np.minimum(source, len(words.data) - 1)] if total else np.empty(0, np.uint8)
-    data[(out + end - start)[inner]] = 0x20
-    bounds = np.concatenate([out, [total]])[np.searchsorted(text, np.arange(len(words.counts) + 1))]
+    stop = end + inner
+    change = np.zeros(len(words.data) + 1, np.int8)
+    change[start] = 1
+    change[stop] -= 1
+    data = words.data.copy()
+    data[end[inner]] = 0x20
+    data = data[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
+    before = np.concatenate([[0], np.cumsum(stop - start)])
+    bounds = before[np.searchsorted(text, np.arange(len(words.counts) + 1))]
     return pa.LargeStringArray.from_buffers(len(words.counts), pa.py_buffer(bounds.astype(np.int64)),
                                             pa.py_buffer(data))
