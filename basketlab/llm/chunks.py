@@ -38,6 +38,13 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
+def whole(batches, **columns: pa.DataType) -> pa.Table:
+    """All batches of a bounded sample as one table, in the order of their first column."""
+    batches, schema = list(batches), pa.schema(columns.items())
+    table = pa.Table.from_batches(batches).cast(schema) if batches else schema.empty_table()
+    return table.sort_by(schema.names[0])
+
+
 def sampled(rows: DataFrame, key: str, n: int) -> DataFrame:
     """About ``n`` rows, or all if there are fewer, chosen by a hash of their key."""
     share = n / max(1, rows.count())

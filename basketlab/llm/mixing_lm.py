@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm.chunks import (gathered, group_starts, in_chunks, parts, remainder, sampled,
-                                  shard_bounds)
+                                  shard_bounds, whole)
 from basketlab.llm.words import WHITESPACE, joined, mix, slices, split_words, text_bytes
 from basketlab.session import run_dir
 
@@ -191,8 +191,7 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
     def fit(batches):
-        texts = pa.Table.from_batches(list(batches), schema=pa.schema([("doc_id", pa.int64()), ("text", pa.string())]))
-        mixer = fit_mixer(texts.sort_by("doc_id")["text"])
+        mixer = fit_mixer(whole(batches, doc_id=pa.int64(), text=pa.string())["text"])
         yield pa.RecordBatch.from_pydict({"weights": [mixer.weights.tobytes()], "refined": [mixer.refined.tobytes()]})
 
     sample = sampled(docs.where("not held_out"), "doc_id", fit_documents).select("doc_id", "text")
