@@ -27,8 +27,7 @@ CART_LEVEL = ("clear", "replace", "checkout")
 NO_SEGMENT = -1
 
 
-def normalized_commands(cart_events: DataFrame, products: DataFrame,
-                        hot_fraction="auto") -> DataFrame:
+def normalized_commands(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct events with a known command, the product's known flag and the segment.
 
     Columns: event_id, cart_id, user_id, cmd, product_id, quantity, lines,
@@ -44,8 +43,7 @@ def normalized_commands(cart_events: DataFrame, products: DataFrame,
           .withColumn("known", F.coalesce("known", F.lit(False))))
     ev = ev.withColumn("_opener", F.when(F.col("cmd").isin(*CART_LEVEL), F.col("event_id")))
     s = scan_within(ev, "cart_id", [("arrived_at", False), ("event_id", False)],
-                    carry={"_seg": "_opener"}, carry_before={"_prev": "_opener"},
-                    hot_fraction=hot_fraction, hot_source=cart_events.select("cart_id"))
+                    carry={"_seg": "_opener"}, carry_before={"_prev": "_opener"})
     return s.select("event_id", "cart_id", "user_id", "cmd", "product_id", "quantity", "lines",
                     "arrived_at", "known",
                     F.coalesce("_seg", F.lit(NO_SEGMENT)).alias("segment"),

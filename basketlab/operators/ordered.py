@@ -1,39 +1,23 @@
 """Ordered scans within a key that stay parallel when one key is hot.
 
 A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one
-task. That is fine for ordinary keys, but a key holding a large share of the
-rows (one user, one cart, one order) would make that task a straggler.
-
-``scan_within`` splits the work:
-
-* Keys with more than ``hot_fraction`` of all rows are *hot* (by default the
-  average share of one shuffle partition). There can be at most
-  ``1 / hot_fraction`` of them, so that list is small by construction and is
-  broadcast.
-* Ordinary keys use the plain window.
-* Hot keys are range partitioned on (key, order), so one key spreads over
-  many consecutive partitions in order. Each partition computes its local
-  row numbers, previous values and running sums; a small summary per
-  (partition, key) gives every partition the counts and sums of the earlier
-  partitions of the same key and the last row before it, which are added back.
-
-Results are identical to the plain window.
+task, so a key with a large share of the rows (one cart, one department) makes
+that task a straggler. ``scan_within`` range partitions the rows on (key, order)
+instead, so a key spreads over as many consecutive partitions as it needs. Each
+partition computes its own row numbers, previous values and running sums, and a
+small summary of every partition and key carries them over the borders.
+
+The partitioned rows are written once with their partition number. Both the
+local scan and the summary read that table, so they always agree on the borders.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def hot_keys(df: DataFrame, key: str, hot_fraction: float) -> DataFrame:
-    """Keys holding more than ``hot_fraction`` of the rows (at most 1/hot_fraction keys)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return counts.crossJoin(total).filter(F.col("_n") > F.lit(hot_fraction) * F.col("_total")) \
-        .select(key)
+from basketlab.session import run_dir
+from basketlab.sources.sinks import write_table
 
 
 def _sort(order):
@@ -49,9 +33,8 @@ def _sort_key(order):
 
 def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str | None = None,
                 lag: dict[str, str] | None = None, sum_before: dict[str, str] | None = None,
-                carry: dict[str, str] | None = None, carry_before: dict[str, str] | None = None,
-                hot_fraction: float | str | None = "auto", hot_source: DataFrame | None = None,
-                partitions: int | None = None) -> DataFrame:
+                carry: dict[str, str] | None = None,
+                carry_before: dict[str, str] | None = None) -> DataFrame:
     """Add ordered-scan columns within ``key`` under ``order`` (a total order).
 
     ``order``: ascending (column, nulls_last) pairs.
@@ -62,59 +45,25 @@ def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str
     rows (null on the first row, like a window frame ending one row before).
     ``carry`` / ``carry_before``: {new column: source column} with the last
     non-null value of the source at or before / strictly before the row.
-
-    Hot keys are counted on ``hot_source`` (default ``df``): any table with the
-    key works, since both paths give the same rows, so a cheap raw table saves
-    evaluating ``df`` an extra time. When no key is hot (checked on that
-    bounded result), only the plain window is built. ``hot_fraction="auto"``
-    calls a key hot when it holds more than one shuffle partition's average
-    share of the rows (1 / spark.sql.shuffle.partitions), so at most that many
-    keys are hot; ``None`` always uses the plain window.
     """
-    lag = lag or {}
-    sum_before = sum_before or {}
-    carry = carry or {}
-    carry_before = carry_before or {}
+    lag, sum_before = lag or {}, sum_before or {}
+    carry, carry_before = carry or {}, carry_before or {}
     carried = {**carry, **carry_before}
     cols = df.columns
-    cold = df
-    if hot_fraction == "auto":
-        hot_fraction = 1.0 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if hot_fraction is not None:
-        hot = hot_keys(hot_source if hot_source is not None else df, key, hot_fraction)
-        if hot.take(1):
-            hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-            tagged = df.join(hot, key, "left")
-            cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-            heavy = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
-        else:
-            hot_fraction = None
-    w = Window.partitionBy(key).orderBy(*_sort(order))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    plain = cold.select(
-        *cols,
-        *([F.row_number().over(w).alias(seq)] if seq else []),
-        *[F.lag(src).over(w).alias(name) for name, src in lag.items()],
-        *[F.sum(src).over(before).alias(name) for name, src in sum_before.items()],
-        *[F.last(src, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(name)
-          for name, src in carry.items()],
-        *[F.last(src, ignorenulls=True).over(before).alias(name) for name, src in carry_before.items()])
-    if hot_fraction is None:
-        return plain
-
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism * 4
-    spread = heavy.repartitionByRange(n, F.col(key), *_sort(order)).withColumn(
-        "_pid", F.spark_partition_id())
+    spread = write_table(
+        df.repartitionByRange(F.col(key), *_sort(order)).withColumn("_pid", F.spark_partition_id()),
+        run_dir(df.sparkSession, "ordered"))
+
     lw = Window.partitionBy("_pid", key).orderBy(*_sort(order))
+    before = lw.rowsBetween(Window.unboundedPreceding, -1)
     local = spread.select(
         "*", F.row_number().over(lw).alias("_lseq"),
         *[F.lag(src).over(lw).alias(f"_lag_{name}") for name, src in lag.items()],
-        *[F.sum(src).over(lw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_sb_{name}")
-          for name, src in sum_before.items()],
+        *[F.sum(src).over(before).alias(f"_sb_{name}") for name, src in sum_before.items()],
         *[F.last(src, ignorenulls=True).over(lw.rowsBetween(Window.unboundedPreceding, 0))
           .alias(f"_c_{name}") for name, src in carry.items()],
-        *[F.last(src, ignorenulls=True).over(lw.rowsBetween(Window.unboundedPreceding, -1))
-          .alias(f"_c_{name}") for name, src in carry_before.items()])
+        *[F.last(src, ignorenulls=True).over(before).alias(f"_c_{name}")
+          for name, src in carry_before.items()])
     last_key = _sort_key(order)
     summary = spread.groupBy("_pid", key).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -123,24 +72,24 @@ def scan_within(df: DataFrame, key: str, order: list[tuple[str, bool]], seq: str
         *[F.max_by(src, F.when(F.col(src).isNotNull(), last_key)).alias(f"_lnn_{name}")
           for name, src in carried.items()])
     sw = Window.partitionBy(key).orderBy("_pid")
-    sprev = sw.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sw.rowsBetween(Window.unboundedPreceding, -1)
+    # Only keys that reach over a border have anything to carry.
     offsets = summary.select(
-        "_pid", key, F.coalesce(F.sum("_n").over(sprev), F.lit(0)).alias("_off"),
-        *[F.sum(f"_s_{name}").over(sprev).alias(f"_os_{name}") for name in sum_before],
+        "_pid", F.col(key).alias("_key"), F.sum("_n").over(earlier).alias("_off"),
+        *[F.sum(f"_s_{name}").over(earlier).alias(f"_os_{name}") for name in sum_before],
         *[F.lag(f"_last_{name}").over(sw).alias(f"_pl_{name}") for name in lag],
-        *[F.last(f"_lnn_{name}", ignorenulls=True).over(sprev).alias(f"_pc_{name}")
-          for name in carried])
-    j = local.join(offsets, ["_pid", key])
-    first_local = F.col("_lseq") == 1
-    split = j.select(
+        *[F.last(f"_lnn_{name}", ignorenulls=True).over(earlier).alias(f"_pc_{name}")
+          for name in carried]).filter("_off is not null").withColumnRenamed("_pid", "_opid")
+    joined = local.join(
+        offsets, (F.col("_pid") == F.col("_opid")) & F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(
         *cols,
-        *([(F.col("_lseq") + F.col("_off")).alias(seq)] if seq else []),
-        *[F.when(first_local, F.col(f"_pl_{name}")).otherwise(F.col(f"_lag_{name}")).alias(name)
+        *([(F.col("_lseq") + F.coalesce("_off", F.lit(0))).cast("int").alias(seq)] if seq else []),
+        *[F.when(F.col("_lseq") == 1, F.col(f"_pl_{name}")).otherwise(F.col(f"_lag_{name}")).alias(name)
           for name in lag],
         *[_add_nullable(F.col(f"_os_{name}"), F.col(f"_sb_{name}")).alias(name)
           for name in sum_before],
         *[F.coalesce(F.col(f"_c_{name}"), F.col(f"_pc_{name}")).alias(name) for name in carried])
-    return reduce(DataFrame.unionByName, [plain, split])
 
 
 def _add_nullable(a: Column, b: Column) -> Column:

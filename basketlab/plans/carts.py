@@ -111,8 +111,7 @@ def checkout_orders(spark: SparkSession, base_dir: str, out_dir: str | None = No
     tagged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(f"{out}/quarantine")
     ok = tagged.filter(F.col("reason").isNull())
     last = t.shop_orders.groupBy("user_id").agg(F.max("order_number").alias("_max"))
-    numbered = scan_within(ok, "user_id", [("arrived_at", False), ("event_id", False)], seq="_n",
-                           hot_source=t.cart_events.select("user_id"))
+    numbered = scan_within(ok, "user_id", [("arrived_at", False), ("event_id", False)], seq="_n")
     orders = numbered.join(last, "user_id", "left").select(
         "event_id", "user_id",
         (F.coalesce("_max", F.lit(0)) + F.col("_n")).cast("int").alias("order_number"),

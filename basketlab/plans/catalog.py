@@ -400,7 +400,7 @@ def department_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     e = B.chosen_enriched(t.enriched_products).select("product_id", "price")
     p = B.distinct_products(t.products, ["product_id", "department_id"]).select("product_id", "department_id")
     rows = e.join(p, "product_id").join(
-        t.departments.select("department_id", "department"), "department_id", "left")
+        t.departments.select("department_id", "department"), "department_id")
     priced = F.col("price").isNotNull() & (F.col("price") > 0)
     g = rows.rollup("department_id", "department").agg(
         F.count(F.lit(1)).alias("products"), F.count_if(priced).alias("priced"),
@@ -419,7 +419,7 @@ WITH e AS (SELECT product_id, price FROM (
   FROM enriched_products) WHERE rn = 1),
 p AS (SELECT DISTINCT ON (product_id) product_id, department_id FROM products ORDER BY product_id),
 r AS (SELECT p.department_id, d.department, e.price FROM e JOIN p USING (product_id)
-      LEFT JOIN departments d ON d.department_id = p.department_id)
+      JOIN departments d ON d.department_id = p.department_id)
 SELECT department_id, department, count(*) AS products,
        count(*) FILTER (WHERE price > 0) AS priced,
        avg(CAST(price AS DOUBLE)) FILTER (WHERE price > 0) AS mean_price

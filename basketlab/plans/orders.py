@@ -259,16 +259,11 @@ FROM r WHERE position > 5 AND position <= 10
 
 # ------------------------------------------------------------ sequences
 
-def order_sequence(spark: SparkSession, base_dir: str, hot_fraction="auto") -> DataFrame:
-    """Number each user's orders by creation time (nulls last), then order id.
-
-    Users holding more than ``hot_fraction`` of all orders are numbered over
-    several tasks (see ``operators.ordered``).
-    """
+def order_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number each user's orders by creation time (nulls last), then order id."""
     raw = Tables(spark, base_dir).shop_orders
     o = B.parsed_orders(raw, ["user_id"])
-    s = scan_within(o, "user_id", [("created_ts", True), ("order_id", False)], seq="seq",
-                    hot_fraction=hot_fraction, hot_source=raw.select("user_id"))
+    s = scan_within(o, "user_id", [("created_ts", True), ("order_id", False)], seq="seq")
     return s.select("order_id", "user_id", F.col("created_ts").alias("created_at"),
                     F.col("seq").cast("int").alias("seq"))
 
@@ -280,13 +275,12 @@ FROM o
 """
 
 
-def days_since_prior(spark: SparkSession, base_dir: str, hot_fraction="auto") -> DataFrame:
+def days_since_prior(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole days since the same user's previous timed order; null for the first."""
     raw = Tables(spark, base_dir).shop_orders
     o = B.parsed_orders(raw, ["user_id"]).filter(F.col("created_ts").isNotNull())
     s = scan_within(o, "user_id", [("created_ts", False), ("order_id", False)],
-                    lag={"_prev": "created_ts"}, hot_fraction=hot_fraction,
-                    hot_source=raw.select("user_id"))
+                    lag={"_prev": "created_ts"})
     gap = F.floor((F.unix_micros("created_ts") - F.unix_micros("_prev")) / F.lit(C.MICROS_PER_DAY))
     return s.select("order_id", "user_id", gap.cast("int").alias("gap_days"))
 
@@ -328,8 +322,7 @@ SELECT user_id, order_id, order_number, ts AS created_at FROM (
 """
 
 
-def order_timeline(spark: SparkSession, base_dir: str, start_date: str = "2024-01-01",
-                   hot_fraction="auto") -> DataFrame:
+def order_timeline(spark: SparkSession, base_dir: str, start_date: str = "2024-01-01") -> DataFrame:
     """Order dates rebuilt from a start date and the gaps.
 
     An order's own gap only moves the next order: offset(n) is the sum of the
@@ -339,8 +332,7 @@ def order_timeline(spark: SparkSession, base_dir: str, start_date: str = "2024-0
     o = B.distinct_orders(raw, ["user_id", "order_number", "days_since_prior_order"]) \
         .withColumn("_gap", F.coalesce(F.col("days_since_prior_order").cast("int"), F.lit(0)))
     s = scan_within(o, "user_id", [("order_number", False), ("order_id", False)],
-                    sum_before={"_offset": "_gap"}, hot_fraction=hot_fraction,
-                    hot_source=raw.select("user_id"))
+                    sum_before={"_offset": "_gap"})
     offset = F.coalesce(F.col("_offset"), F.lit(0))
     return s.select("order_id", "user_id",
                     F.date_add(F.lit(start_date).cast("date"), offset.cast("int")).alias("order_date"))

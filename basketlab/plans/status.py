@@ -30,11 +30,10 @@ cur AS (SELECT order_id, status, changed_at, event_id FROM (
   WHERE rn = 1)"""
 
 
-def transitions(events: DataFrame, hot_fraction="auto",
-                hot_source: DataFrame | None = None) -> DataFrame:
+def transitions(events: DataFrame) -> DataFrame:
     """old_status = the order's previous event status in (changed_at, event_id) order."""
     s = scan_within(events, "order_id", [("changed_at", False), ("event_id", False)],
-                    lag={"old_status": "status"}, hot_fraction=hot_fraction, hot_source=hot_source)
+                    lag={"old_status": "status"})
     return s.select("event_id", "order_id", "old_status", F.col("status").alias("new_status"),
                     "changed_at")
 
@@ -51,8 +50,7 @@ def load_status_history(spark: SparkSession, base_dir: str, out_dir: str | None
     distinct = t.status_log.dropDuplicates(["event_id"])
     orders = B.distinct_orders(t.shop_orders, ["order_id"]).select("order_id")
     valid = B.valid_status_events(t.status_log).join(orders, "order_id", "left_semi")
-    history = sinks.write_table(transitions(valid, hot_source=t.status_log.select("order_id")),
-                                f"{out}/history")
+    history = sinks.write_table(transitions(valid), f"{out}/history")
     distinct.agg(
         F.count_if(C.norm_status("status").isNull()).alias("invalid_status"),
         F.count_if(C.norm_status("status").isNotNull()).alias("valid_status")) \
@@ -191,8 +189,7 @@ def non_monotonic_status_orders(spark: SparkSession, base_dir: str) -> DataFrame
     ev = Tables(spark, base_dir).status_log.dropDuplicates(["event_id"]) \
         .filter(F.col("order_id").isNotNull())
     scanned = scan_within(ev.select("order_id", "event_id", "changed_at"), "order_id",
-                          [("event_id", False)], lag={"_prev": "changed_at"},
-                          hot_source=Tables(spark, base_dir).status_log.select("order_id"))
+                          [("event_id", False)], lag={"_prev": "changed_at"})
     bad = F.coalesce(F.col("changed_at") <= F.col("_prev"), F.lit(False))
     flagged = scanned.select("order_id", "event_id", bad.alias("_bad"))
     g = flagged.groupBy("order_id").agg(

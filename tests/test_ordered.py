@@ -1,37 +1,48 @@
-"""Ordered scans within a key: the split path for hot keys equals the plain window."""
+"""Ordered scans within a key equal the plain window, whatever the number of partitions."""
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketlab.operators.ordered import hot_keys, scan_within
-from compare import diff, spark_rows
+from basketlab.operators.ordered import scan_within
 
 
-def _rows(spark):
-    # One key holds a third of the rows; values include nulls and ties broken by id.
-    data = []
-    for i in range(3000):
-        key = 1 if i % 3 == 0 else 2 + i % 97
-        ts = None if i % 17 == 0 else (i * 7919) % 500
-        val = None if i % 11 == 0 else i % 13
-        data.append((i, key, ts, val))
-    return spark.createDataFrame(data, "id long, k long, ts long, v long")
+@pytest.fixture
+def partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    yield lambda n: spark.conf.set("spark.sql.shuffle.partitions", n)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def _scan(df, hot_fraction):
-    return scan_within(df, "k", [("ts", True), ("id", False)], seq="seq",
-                       lag={"prev_v": "v"}, sum_before={"sum_v": "v"},
-                       carry={"carry_v": "v"}, carry_before={"carry_prev_v": "v"},
-                       hot_fraction=hot_fraction, partitions=7) \
-        .withColumn("seq", F.col("seq").cast("long"))
+def _rows(spark, n):
+    """One key holds a third of the rows; columns beside those of the scan differ in every row."""
+    i = F.col("id")
+    return spark.range(n).select(
+        "id", F.when(i % 3 == 0, 1).when(i % 1009 == 1, None).otherwise(2 + i % 97).alias("k"),
+        F.when(i % 17 != 0, i * 7919 % 5003).alias("ts"), F.when(i % 11 != 0, i % 13).alias("v"),
+        F.sha2(i.cast("string"), 256).alias("extra"))
 
 
-def test_hot_key_detected(spark):
-    df = _rows(spark)
-    assert [r[0] for r in hot_keys(df, "k", 0.1).collect()] == [1]
+@pytest.mark.parametrize("shuffle_partitions", [8, 200])
+def test_scan_equals_window_on_many_rows_with_a_hot_key(spark, partitions, shuffle_partitions):
+    partitions(shuffle_partitions)
+    df = _rows(spark, 500_000)
+    got = scan_within(df, "k", [("ts", True), ("id", False)], seq="seq", lag={"prev": "v"},
+                      sum_before={"total": "v"}, carry={"last": "v"}, carry_before={"last_before": "v"})
+    w = Window.partitionBy("k").orderBy(F.asc_nulls_last("ts"), "id")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select(
+        "*", F.row_number().over(w).alias("seq"), F.lag("v").over(w).alias("prev"),
+        F.sum("v").over(before).alias("total"),
+        F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("last"),
+        F.last("v", True).over(before).alias("last_before"))
 
+    def digest(t):
+        return t.agg(F.count("*"), F.sum(F.xxhash64(*[F.col(c).cast("string") for c in want.columns])
+                                         .cast("decimal(20,0)"))).first()
 
-def test_split_scan_equals_plain_window(spark):
-    df = _rows(spark)
-    plain = spark_rows(_scan(df, 1.0))
-    assert diff(spark_rows(_scan(df, 0.1)), plain) is None
-    assert diff(spark_rows(_scan(df, 0.0)), plain) is None
+    assert digest(got) == digest(want)
+
+
+def test_scan_of_no_rows(spark):
+    assert scan_within(_rows(spark, 0), "k", [("id", False)], seq="seq").count() == 0
