@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,13 +91,13 @@ def _collisions(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sketches may reach the similarity.
 
-    The estimate may fall short of it by six standard deviations.
+    The estimate may fall short of it by five standard deviations.
     """
     chance = _collisions(size_a, size_b)
     estimate = ((a == b).mean(-1) - chance) / (1 - chance)
     wanted = percent / 100
     spread = np.sqrt(wanted * (1 - wanted) / np.minimum(REGISTERS, np.minimum(size_a, size_b)))
-    return ((estimate >= wanted - 6 * spread)
+    return ((estimate >= wanted - 5 * spread)
             & (100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)))
 
 
@@ -118,15 +119,17 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id and the document's shingle hashes."""
+    """doc_id, the document's shingle hashes, and the same cut to 32 bits."""
     def sets(batches):
         for part in slices(batches):
             hashes, bounds = shingles(part.column("text"), width)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
-                                                                 pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
+                                                                 pa.array(hashes.view(np.int64))),
+                 pa.array([np.unique(hashes[a:b].astype(np.uint32)).tobytes() for a, b in zip(bounds[:-1], bounds[1:])],
+                          pa.binary())], ["doc_id", "shingles", "short"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>, short binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,33 +140,89 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _common(sets: pa.BinaryArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of all left with all right sets, as a product of incidence matrices."""
+    lengths = pc.binary_length(sets).to_numpy() // 4
+    _, column, times = np.unique(np.frombuffer(b"".join(sets.to_pylist()), np.uint32), return_inverse=True,
+                                 return_counts=True)
+    row = np.repeat(np.arange(len(sets)), lengths)
+    shared = times[column] > 1  # others are in one set only
+    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        block = slice(*np.searchsorted(column, [start, start + 4096]))
+        incidence = np.zeros((len(sets), 4096), np.float32)
+        incidence[row[block], column[block] - start] = 1
+        total += incidence[left] @ incidence[right].T
+    return total
+
+
+def _joining(a: np.ndarray, b: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the links a - b that join components not yet joined by others."""
+    _, first = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+    root: dict[int, int] = {}
+
+    def find(x):
+        while root.get(x, x) != x:
+            x = root[x]
+        return x
+
+    kept = []
+    for i, j in zip(a[first].tolist(), b[first].tolist()):
+        x, y = find(int(component[i])), find(int(component[j]))
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            kept.append((i, j))
+    return kept
+
+
 def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Possible pairs between different components of one bucket.
+    """Links between different components of one bucket, as many as join them.
 
-    ``members`` has key, doc_id, component, n_shingles and sketch. A bucket is
-    dealt into parts of about MEMBERS rows, and each pair of parts is a group.
+    ``members`` has key, doc_id, component, n_shingles, sketch and short (the set
+    with its hashes cut to 32 bits). Those outside a bucket's largest component
+    are compared with all its members, in groups of about MEMBERS rows of each.
     """
-    parts = members.groupBy("key").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
-    dealt = members.join(parts, "key").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = dealt.withColumn("other", other).select(
-        "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "part", "doc_id", "component", "n_shingles", "sketch")
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all")).select(
+        "key", F.col("most.component").alias("main"), F.ceil(F.col("all") / MEMBERS).cast("int").alias("parts"),
+        F.ceil((F.col("all") - F.col("most.n")) / MEMBERS).cast("int").alias("outside_parts"))
+    members = members.join(largest, "key")
+    content = ["doc_id", "component", "n_shingles", "sketch", "short"]
+
+    def dealt(rows: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
+        places = {own: F.pmod(F.xxhash64("doc_id"), F.col(own + "s")).cast("int"),
+                  other: F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1))}
+        return rows.select("key", *(places[c].alias(c) for c in ("part", "outside_part")),
+                           F.lit(outside).alias("outside"), *content)
+
+    groups = dealt(members, "part", "outside_part", False).unionAll(
+        dealt(members.where("component <> main"), "outside_part", "part", True))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, component, size, part = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "part"))
+        ids, component, size = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        same = group["low"][0] == group["high"][0]
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for i in range(len(ids)):
-            other = np.flatnonzero((component > component[i]) & (same | (part != part[i])))
-            other = other[possible(sketch[other], sketch[i], size[other], size[i:i + 1], percent)]
-            a.append(np.full(len(other), ids[i]))
-            b.append(ids[other])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+        outside = group["outside"].to_numpy(zero_copy_only=False)
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        likely = np.zeros((len(left), len(right)), bool)
+        for n, i in enumerate(left):
+            other = np.flatnonzero(component[right] != component[i])
+            likely[n, other] = possible(sketch[right[other]], sketch[i], size[right[other]], size[i:i + 1], percent)
+        left, right, likely = left[likely.any(1)], right[likely.any(0)], likely[likely.any(1)][:, likely.any(0)]
+        links = []
+        if len(left):
+            used = np.concatenate([left, right])
+            common = _common(group["short"].combine_chunks().take(pa.array(used)), np.arange(len(left)),
+                             np.arange(len(left), len(used)))
+            union = size[left][:, None] + size[right] - common
+            a, b = np.nonzero(likely & (100 * common >= percent * union))
+            links = _joining(left[a], right[b], component)
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
+                         "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    return groups.groupBy("key", "part", "outside_part").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -204,7 +263,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     placed = shared.select("key", "doc_id").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = placed.join(mixed.select("key"), "key", "left_semi").join(first, "doc_id")
+    rest = placed.join(mixed.select("key"), "key", "left_semi").join(first, "doc_id").join(sets.select("doc_id", "short"), "doc_id")
     more = write_table(_confirmed(_across(rest, percent), sets, percent), run_dir(spark, "near_copies"))
     label = components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     label = label.select(F.col("node").alias("class"), "component")
