@@ -62,6 +62,27 @@ def parts(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+def fitted(sample: DataFrame, fit, schema: str) -> tuple:
+    """The one row that ``fit``, a function for mapInArrow, makes of a bounded sample."""
+    row = sample.coalesce(1).mapInArrow(fit, schema).first()
+    if row is None:  # Spark runs no task for an empty table
+        row = next(fit(iter(()))).to_pylist()[0].values()
+    return tuple(row)
+
+
+def planes(rows: np.ndarray) -> bytes:
+    """The bytes of an array, all first bytes first; what repeats then compresses well."""
+    return np.ascontiguousarray(rows.view(np.uint8).reshape(-1, rows.itemsize).T).tobytes()
+
+
+def from_planes(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays of all rows of a column made by ``planes`` end to end, and the length of each."""
+    size = np.dtype(dtype).itemsize
+    blobs = [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1) for chunk in column.chunks for x in chunk]
+    rows = np.concatenate([x.T for x in blobs]) if blobs else np.empty((0, size), np.uint8)
+    return np.ascontiguousarray(rows).view(dtype).ravel(), np.array([x.shape[1] for x in blobs], np.int64)
+
+
 def gathered(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The arrays of all rows of a binary column end to end, and the length of each."""
     blobs = [np.frombuffer(x.as_buffer(), dtype) for chunk in column.chunks for x in chunk]

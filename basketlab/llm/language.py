@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import remainder, sampled, whole
+from basketlab.llm.chunks import fitted, remainder, sampled, whole
 from basketlab.llm.words import Words, mix, rolling, slices, split_words
 
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -165,8 +165,8 @@ def identify_language(docs: DataFrame, held_out, fit_documents: int = 1500) -> D
         yield pa.RecordBatch.from_pydict({"languages": [field.languages], "weights": [field.weights.tobytes()],
                                           "steps": [field.steps.tobytes()]})
 
-    languages, weights, steps = sampled(known, "doc_id", fit_documents).coalesce(1).mapInArrow(
-        fit, "languages array<string>, weights binary, steps binary").first()
+    languages, weights, steps = fitted(sampled(known, "doc_id", fit_documents), fit,
+                                       "languages array<string>, weights binary, steps binary")
     n = len(languages)
     field = LanguageField(languages, np.frombuffer(weights, np.float32).reshape(SLOTS, n),
                           np.frombuffer(steps).reshape(n, n))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import sampled, whole
+from basketlab.llm.chunks import fitted, sampled, whole
 from basketlab.llm.words import NOT_ALPHANUMERIC, slices, split_words
 from basketlab.session import run_dir
 from basketlab.sources.sinks import write_table
@@ -54,8 +54,8 @@ def with_topics(docs: DataFrame, topics: int = 8, fit_documents: int = 2000) ->
         rows = whole(batches, doc_id=pa.int64(), text=pa.string())
         yield pa.RecordBatch.from_pydict({"centres": [fit_topics(rows["text"], topics).tobytes()]})
 
-    sample = sampled(docs, "doc_id", fit_documents).select("doc_id", "text").coalesce(1)
-    centres = np.frombuffer(sample.mapInArrow(fit, "centres binary").first()[0]).reshape(topics, PROFILE)
+    sample = sampled(docs, "doc_id", fit_documents).select("doc_id", "text")
+    centres = np.frombuffer(fitted(sample, fit, "centres binary")[0]).reshape(topics, PROFILE)
 
     def assign(batches):
         for part in slices(batches):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import group_starts, remainder, sampled, whole
+from basketlab.llm.chunks import fitted, group_starts, remainder, sampled, whole
 from basketlab.llm.words import NOT_ALPHANUMERIC, Words, mix, rolling, slices, split_words
 
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
@@ -141,8 +141,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, fit_documents:
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    features, weights, bias = sample.repartition(1).mapInArrow(
-        fit, "features binary, weights binary, bias double").first()
+    features, weights, bias = fitted(sample, fit, "features binary, weights binary, bias double")
     model = SentenceModel(np.frombuffer(features, np.uint64), np.frombuffer(weights), bias)
 
     def score(batches):
