@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import (gathered, group_starts, in_chunks, parts, remainder, sampled,
-                                  shard_bounds, whole)
+from basketlab.llm.chunks import (fitted, from_planes, group_starts, in_chunks, planes, remainder, sampled,
+                                  whole)
 from basketlab.llm.words import WHITESPACE, joined, mix, slices, split_words, text_bytes
 from basketlab.session import run_dir
 
@@ -29,7 +29,8 @@ ORDERS = (1, 2, 3, 5)
 LEVELS = 6          # steps of evidence: 0, 1, 2-3, 4-7, 8-15, 16 or more counts
 GATES = LEVELS ** 2
 BINS = 33           # of the adaptive probability map, over log odds from -8 to 8
-END = np.uint64(1)  # the key of the token that ends a text
+WORD = np.uint64(1 << 63)  # marks the keys of words; those of contexts lack it
+END = WORD                 # the key of the token that ends a text
 
 _LAST = np.arange(7, -1, -1).astype(np.uint64)
 
@@ -45,7 +46,7 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     plain = joined(words, np.ones(len(words.start), bool))
     data, bounds = text_bytes(pc.binary_join_element_wise(plain, pa.scalar("\n", pa.large_string()),
                                                           pa.scalar("", pa.large_string())))
-    return data, bounds, words.hashes() & ~np.uint64(2) | np.uint64(1), words.first
+    return data, bounds, words.hashes() & ~np.uint64(1) | WORD, words.first
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -85,7 +86,10 @@ class Contexts:
     keys: np.ndarray    # of the contexts
     counts: np.ndarray  # zeros and ones seen in each context
     index: np.ndarray   # gram, bit, order -> context
-    bits: np.ndarray    # gram, bit -> its value
+
+    def bits(self, rows) -> np.ndarray:
+        """The values of the bits of some grams."""
+        return ((self.grams[rows][:, None] >> _LAST) & np.uint64(1)).astype(np.float32)
 
 
 def _contexts(grams: np.ndarray, counts: np.ndarray) -> Contexts:
@@ -101,12 +105,11 @@ def _contexts(grams: np.ndarray, counts: np.ndarray) -> Contexts:
             ones = times * ((short >> np.uint64(7 - bit)) & np.uint64(1))
             total = np.add.reduceat(times, starts) if len(starts) else times
             ones = np.add.reduceat(ones, starts) if len(starts) else ones
-            keys.append(mix(path[starts] | np.uint64((order * 8 + bit) << 56)) & ~np.uint64(1))
+            keys.append(path[starts] | np.uint64((order * 8 + bit) << 56))
             seen.append(np.stack([total - ones, ones], 1))
             index[:, bit, i] = (np.cumsum(new) + n)[place] if len(place) else 0
             n += len(starts)
-    bits = ((grams[:, None] >> _LAST) & np.uint64(1)).astype(np.float32)
-    return Contexts(grams, np.concatenate(keys), np.concatenate(seen), index, bits)
+    return Contexts(grams, np.concatenate(keys), np.concatenate(seen), index)
 
 
 @dataclass
@@ -156,7 +159,7 @@ def fit_mixer(texts: pa.Array, batch: int = 1024, rate: float = 0.02) -> Mixer:
     known = _contexts(distinct, times)
     for at in range(0, len(place), batch):
         rows = place[at:at + batch]
-        bits = known.bits[rows]
+        bits = known.bits(rows)
         counts = known.counts[known.index[rows]]
         counts[..., 1] -= bits[..., None]
         counts[..., 0] -= 1 - bits[..., None]
@@ -195,9 +198,9 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
         yield pa.RecordBatch.from_pydict({"weights": [mixer.weights.tobytes()], "refined": [mixer.refined.tobytes()]})
 
     sample = sampled(docs.where("not held_out"), "doc_id", fit_documents).select("doc_id", "text")
-    row = sample.coalesce(1).mapInArrow(fit, "weights binary, refined binary").first()
+    row = fitted(sample, fit, "weights binary, refined binary")
     mixer = Mixer(np.frombuffer(row[0]).reshape(GATES, -1), np.frombuffer(row[1]).reshape(GATES, -1))
-    chunked, shards = in_chunks(docs, 32 << 20)
+    chunked, shards = in_chunks(docs, 12 << 20)
 
     def statistics(texts: pa.Table) -> tuple[Contexts, np.ndarray, np.ndarray]:
         """Contexts and word counts of a chunk; only training documents count."""
@@ -209,37 +212,44 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
             found = _tallied(_grams(data, bounds) << np.uint64(1) | marks, 1)
             grams.append(found[0] >> np.uint64(1))
             seen.append(found[1])
-            found = _tallied(keys | np.repeat(train, np.diff(first)).astype(np.uint64) << np.uint64(1), 2)
+            found = _tallied(keys | np.repeat(train, np.diff(first)).astype(np.uint64), 1)
             words.append(found[0])
             times.append(found[1])
             ends += int(train.sum())
         words, times = _summed(np.concatenate([*words, [END]]), np.concatenate([*times, [ends]]))
         return _contexts(*_summed(np.concatenate(grams), np.concatenate(seen))), words, times
 
+    def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys shard by shard, in order within each, and the bounds between shards."""
+        shard = ((mix(keys) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(
+            np.uint16 if shards < 1 << 16 else np.uint32)
+        return (np.argsort(shard, kind="stable"),
+                np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))]))
+
     def ask(texts: pa.Table) -> pa.Table:
         known, words, times = statistics(texts)
         keys = np.concatenate([known.keys, words])
-        counts = np.concatenate([known.counts, np.stack([np.zeros(len(words)), times], 1)]).astype(np.uint32)
-        order = np.argsort(keys)
-        bounds = shard_bounds(keys[order], shards)
+        zeros, ones = (np.concatenate([known.counts[:, i], x]).astype(np.int64) for i, x in enumerate((0 * times, times)))
+        order, bounds = dealt(keys)
+        columns = {name: pa.array([planes(x[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                   for name, x in (("keys", keys), ("zeros", zeros), ("ones", ones))}
         return pa.table({"chunk": pa.array([texts["chunk"][0].as_py()] * shards, pa.int32()),
-                         "shard": pa.array(range(shards), pa.int32()),
-                         "keys": pa.array(parts(keys[order], bounds), pa.binary()),
-                         "counts": pa.array(parts(counts[order], bounds), pa.binary())})
+                         "shard": pa.array(range(shards), pa.int32()), **columns})
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys, sizes = gathered(asked["keys"], np.uint64)
-        counts = gathered(asked["counts"], np.uint32)[0].reshape(-1, 2)
+        keys, sizes = from_planes(asked["keys"], np.uint64)
         order = np.argsort(keys)
         starts = group_starts(keys[order])
-        words = 0
-        if len(starts):
-            total = np.add.reduceat(counts[order].astype(np.float32), starts)
-            words = int(((keys[order][starts] & np.uint64(1) > 0) & (total[:, 1] > 0)).sum())
-            counts = np.empty((len(keys), 2), np.float32)
-            counts[order] = np.repeat(total, np.diff(np.append(starts, len(keys))), 0)
-        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"],
-                         "counts": pa.array([x.tobytes() for x in np.split(counts, np.cumsum(sizes)[:-1])], pa.binary()),
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        columns = {}
+        for name in ("zeros", "ones"):
+            counts, _ = from_planes(asked[name], np.int64)
+            if len(starts):
+                total = np.add.reduceat(counts[order], starts)
+                counts[order] = np.repeat(total, np.diff(np.append(starts, len(keys))))
+            columns[name] = pa.array([planes(counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+        words = int(((keys[order][starts] >= WORD) & (total > 0)).sum()) if len(starts) else 0
+        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], **columns,
                          "words": pa.array([words] + [0] * (len(sizes) - 1), pa.int64())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -247,14 +257,16 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
         answers = answers.sort_by("shard")
         keys = np.concatenate([known.keys, words])
         counts = np.empty((len(keys), 2), np.float32)
-        counts[np.argsort(keys)] = gathered(answers["counts"], np.float32)[0].reshape(-1, 2)
+        order, _ = dealt(keys)
+        for i, name in enumerate(("zeros", "ones")):
+            counts[order, i] = from_planes(answers[name], np.int64)[0]
         times = counts[len(known.keys):, 1].astype(float)
         x, level = mixer.inputs(counts[:len(known.keys)])
         cost = np.empty(len(known.grams))
         for at in range(0, len(cost), 1 << 13):
             rows = slice(at, at + (1 << 13))
             one = mixer.probability(x[known.index[rows]], level[known.index[rows]])
-            cost[rows] = np.log10(np.where(known.bits[rows] > 0, one, 1 - one)).sum(1)
+            cost[rows] = np.log10(np.where(known.bits(rows) > 0, one, 1 - one)).sum(1)
         out = []
         for part in slices(texts.to_batches()):
             data, bounds, found, first = _coded(part.column("text"))
@@ -279,8 +291,8 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
         new[0] = pc.sum(answers["words"]).as_py()
         return out.set_column(7, "new_words", pa.array(new))
 
-    answers = (chunked.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, keys binary, counts binary")
-               .groupBy("shard").applyInArrow(answer, "chunk int, shard int, counts binary, words long"))
+    answers = (chunked.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, keys binary, zeros binary, ones binary")
+               .groupBy("shard").applyInArrow(answer, "chunk int, shard int, zeros binary, ones binary, words long"))
     path = run_dir(docs.sparkSession, "mixing_lm")
     (chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
      .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, "
