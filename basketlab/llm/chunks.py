@@ -83,6 +83,21 @@ def from_planes(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]
     return np.ascontiguousarray(rows).view(dtype).ravel(), np.array([x.shape[1] for x in blobs], np.int64)
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest unsigned type that holds them all."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def widened(column: pa.ChunkedArray, starts: np.ndarray, lengths: np.ndarray, dtype) -> np.ndarray:
+    """One array of all narrow counts in a column made by ``planes``, each row's from its start on."""
+    out = np.empty(int(lengths.sum()), dtype)
+    for blob, at, n in zip((x for chunk in column.chunks for x in chunk), starts.tolist(), lengths.tolist()):
+        if n:
+            rows = np.frombuffer(blob.as_buffer(), np.uint8).reshape(-1, n)
+            out[at:at + n] = np.ascontiguousarray(rows.T).view(f"u{len(rows)}").ravel()
+    return out
+
+
 def gathered(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The arrays of all rows of a binary column end to end, and the length of each."""
     blobs = [np.frombuffer(x.as_buffer(), dtype) for chunk in column.chunks for x in chunk]

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import (fitted, from_planes, group_starts, in_chunks, planes, remainder, sampled,
-                                  whole)
+from basketlab.llm.chunks import (fitted, from_planes, group_starts, in_chunks, narrow, planes, remainder,
+                                  sampled, whole, widened)
 from basketlab.llm.words import WHITESPACE, joined, mix, slices, split_words, text_bytes
 from basketlab.session import run_dir
 
@@ -80,12 +80,26 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class Contexts:
-    """The distinct grams of some texts and the bit contexts they meet."""
+    """The distinct grams of some texts and the bit contexts they meet.
+
+    Contexts are numbered order by order and bit by bit, so the number of a
+    gram's context follows from the gram; a table of all would be far larger.
+    """
 
     grams: np.ndarray
     keys: np.ndarray    # of the contexts
     counts: np.ndarray  # zeros and ones seen in each context
-    index: np.ndarray   # gram, bit, order -> context
+    short: list[tuple[np.ndarray, np.ndarray]]  # for each order, its distinct grams and the place of every gram there
+    first: np.ndarray   # order, bit -> its first context
+
+    def index(self, bit: int) -> np.ndarray:
+        """The context of every gram at this bit, a column for each order."""
+        index = np.empty((len(self.grams), len(ORDERS)), np.int32)
+        for i, (short, place) in enumerate(self.short):
+            new = np.zeros(len(short), np.int32)
+            new[group_starts(short >> np.uint64(8 - bit))[1:]] = 1
+            index[:, i] = (np.cumsum(new, dtype=np.int32) + self.first[i, bit])[place]
+        return index
 
     def bits(self, rows) -> np.ndarray:
         """The values of the bits of some grams."""
@@ -93,23 +107,23 @@ class Contexts:
 
 
 def _contexts(grams: np.ndarray, counts: np.ndarray) -> Contexts:
-    keys, seen, index, n = [], [], np.empty((len(grams), 8, len(ORDERS)), np.int32), 0
+    keys, seen, shorts, n = [], [], [], 0
+    first = np.zeros((len(ORDERS), 8), np.int32)
     for i, order in enumerate(ORDERS):
         short, place = np.unique(grams & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
-        times = np.bincount(place, counts, len(short))
+        times = np.bincount(place, counts, len(short)).astype(np.int32)
+        shorts.append((short, place.astype(np.int32)))
         for bit in range(8):  # grams with the same context and first bits stand side by side
             path = short >> np.uint64(8 - bit)
             starts = group_starts(path)
-            new = np.zeros(len(path), np.int32)
-            new[starts[1:]] = 1
-            ones = times * ((short >> np.uint64(7 - bit)) & np.uint64(1))
+            ones = times * ((short >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int32)
             total = np.add.reduceat(times, starts) if len(starts) else times
             ones = np.add.reduceat(ones, starts) if len(starts) else ones
             keys.append(path[starts] | np.uint64((order * 8 + bit) << 56))
             seen.append(np.stack([total - ones, ones], 1))
-            index[:, bit, i] = (np.cumsum(new) + n)[place] if len(place) else 0
+            first[i, bit] = n
             n += len(starts)
-    return Contexts(grams, np.concatenate(keys), np.concatenate(seen), index)
+    return Contexts(grams, np.concatenate(keys), np.concatenate(seen), shorts, first)
 
 
 @dataclass
@@ -157,10 +171,11 @@ def fit_mixer(texts: pa.Array, batch: int = 1024, rate: float = 0.02) -> Mixer:
     grams = _grams(data, bounds)
     distinct, place, times = np.unique(grams, return_inverse=True, return_counts=True)
     known = _contexts(distinct, times)
+    index = np.stack([known.index(bit) for bit in range(8)], 1)
     for at in range(0, len(place), batch):
         rows = place[at:at + batch]
         bits = known.bits(rows)
-        counts = known.counts[known.index[rows]]
+        counts = known.counts[index[rows]].astype(float)
         counts[..., 1] -= bits[..., None]
         counts[..., 0] -= 1 - bits[..., None]
         x, level = mixer.inputs(counts)
@@ -229,10 +244,12 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
     def ask(texts: pa.Table) -> pa.Table:
         known, words, times = statistics(texts)
         keys = np.concatenate([known.keys, words])
-        zeros, ones = (np.concatenate([known.counts[:, i], x]).astype(np.int64) for i, x in enumerate((0 * times, times)))
         order, bounds = dealt(keys)
-        columns = {name: pa.array([planes(x[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-                   for name, x in (("keys", keys), ("zeros", zeros), ("ones", ones))}
+        groups = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        columns = {"keys": pa.array([planes(keys[x]) for x in groups], pa.binary())}
+        for i, (name, of_words) in enumerate((("zeros", 0 * times), ("ones", times))):
+            counts = np.concatenate([known.counts[:, i], of_words])
+            columns[name] = pa.array([planes(narrow(counts[x])) for x in groups], pa.binary())
         return pa.table({"chunk": pa.array([texts["chunk"][0].as_py()] * shards, pa.int32()),
                          "shard": pa.array(range(shards), pa.int32()), **columns})
 
@@ -243,30 +260,34 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         columns = {}
         for name in ("zeros", "ones"):
-            counts, _ = from_planes(asked[name], np.int64)
+            counts = widened(asked[name], bounds, sizes, np.int64)
             if len(starts):
                 total = np.add.reduceat(counts[order], starts)
                 counts[order] = np.repeat(total, np.diff(np.append(starts, len(keys))))
-            columns[name] = pa.array([planes(counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            columns[name] = pa.array([planes(narrow(counts[a:b])) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
         words = int(((keys[order][starts] >= WORD) & (total > 0)).sum()) if len(starts) else 0
         return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], **columns,
                          "words": pa.array([words] + [0] * (len(sizes) - 1), pa.int64())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         known, words, _ = statistics(texts)
-        answers = answers.sort_by("shard")
-        keys = np.concatenate([known.keys, words])
-        counts = np.empty((len(keys), 2), np.float32)
-        order, _ = dealt(keys)
+        order, bounds = dealt(np.concatenate([known.keys, words]))
+        contexts = len(known.keys)
+        known.keys = known.counts = None  # the answers take their place
+        shard = answers["shard"].to_numpy()
+        counts = np.empty((len(order), 2), np.float32)
         for i, name in enumerate(("zeros", "ones")):
-            counts[order, i] = from_planes(answers[name], np.int64)[0]
-        times = counts[len(known.keys):, 1].astype(float)
-        x, level = mixer.inputs(counts[:len(known.keys)])
-        cost = np.empty(len(known.grams))
-        for at in range(0, len(cost), 1 << 13):
-            rows = slice(at, at + (1 << 13))
-            one = mixer.probability(x[known.index[rows]], level[known.index[rows]])
-            cost[rows] = np.log10(np.where(known.bits(rows) > 0, one, 1 - one)).sum(1)
+            counts[order, i] = widened(answers[name], bounds[shard], np.diff(bounds)[shard], np.float32)
+        times = counts[contexts:, 1].astype(float)
+        x, level = mixer.inputs(counts[:contexts])
+        del order, counts
+        cost = np.zeros(len(known.grams))
+        for bit in range(8):
+            index = known.index(bit)
+            for at in range(0, len(cost), 1 << 16):
+                rows = slice(at, at + (1 << 16))
+                one = mixer.probability(x[index[rows]], level[index[rows]])
+                cost[rows] += np.log10(np.where(known.grams[rows] >> _LAST[bit] & np.uint64(1), one, 1 - one))
         out = []
         for part in slices(texts.to_batches()):
             data, bounds, found, first = _coded(part.column("text"))
