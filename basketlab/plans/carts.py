@@ -100,15 +100,16 @@ WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM produ
 def checkout_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each checkout becomes a pending order with the cart's lines, numbered after
     the user's existing orders. Empty carts and unknown users are quarantined;
-    accepted orders and their lines are appended to the order tables."""
+    accepted orders and their lines are appended to the order tables, each
+    checkout once, also when the job runs again."""
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "checkout_orders")
     co = K.checkout_contents(t.cart_events, t.products)
     users = t.shoppers.select("user_id").distinct().withColumn("_u", F.lit(True))
-    tagged = co.join(users, "user_id", "left").withColumn(
+    tagged = sinks.write_table(co.join(users, "user_id", "left").withColumn(
         "reason", F.when(F.size("items") == 0, F.lit("empty cart"))
-        .when(F.col("_u").isNull(), F.lit("unknown user"))).drop("_u")
-    tagged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(f"{out}/quarantine")
+        .when(F.col("_u").isNull(), F.lit("unknown user"))).drop("_u"), f"{out}/checkouts")
+    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     ok = tagged.filter(F.col("reason").isNull())
     last = t.shop_orders.groupBy("user_id").agg(F.max("order_number").alias("_max"))
     numbered = scan_within(ok, "user_id", [("arrived_at", False), ("event_id", False)], seq="_n")
@@ -117,6 +118,8 @@ def checkout_orders(spark: SparkSession, base_dir: str, out_dir: str | None = No
         (F.coalesce("_max", F.lit(0)) + F.col("_n")).cast("int").alias("order_number"),
         F.size("items").cast("int").alias("total_items"), "items",
         F.lit("pending").alias("status"))
-    written = sinks.write_table(orders, f"{out}/new_orders")
-    written.select("event_id", F.inline("items")).write.mode("append").parquet(f"{out}/new_lines")
-    return written
+    accepted = sinks.write_table(orders, f"{out}/accepted")
+    for rows, path in ((accepted, f"{out}/new_orders"),
+                       (accepted.select("event_id", F.inline("items")), f"{out}/new_lines")):
+        sinks.append_missing(sinks.stored_table(rows, path), rows, ["event_id"], path)
+    return accepted

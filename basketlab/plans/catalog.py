@@ -557,7 +557,8 @@ def catalog_enrichment(spark: SparkSession, base_dir: str, out_dir: str | None =
                                  f"{out}/enriched")
     sinks.write_by_group_csv(enriched, f"{out}/by_department", "department_id", ["product_id"])
     sinks.write_sorted_csv(enriched, f"{out}/all", ["product_id"])
-    new_rows = enriched.join(t.enriched_products.select("product_id").distinct(),
-                             "product_id", "left_anti")
-    new_rows.write.mode("append").parquet(f"{out}/appended")
+    appended = f"{out}/appended"
+    known = t.enriched_products.select("product_id").unionAll(
+        sinks.stored_table(enriched, appended).select("product_id"))
+    sinks.append_missing(known, enriched, ["product_id"], appended)
     return enriched

@@ -31,8 +31,8 @@ ORDERS_CTE = f"""o AS (SELECT *, CAST({PARSE_TS_SQL} AS TIMESTAMPTZ) AS ts
 def load_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load orders: parsed creation time, normalised status, delivery contact.
 
-    Orders of users missing from shoppers are quarantined with a reason; the
-    loaded orders are written and returned.
+    Orders of users missing from shoppers are quarantined with a reason, and
+    counted by it; the loaded orders are written and returned.
     """
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "load_orders")
@@ -40,8 +40,9 @@ def load_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         "user_id", F.trim(F.concat_ws(" ", "first_name", "last_name")).alias("delivery_name"),
         "city")
     orders = B.parsed_orders(t.shop_orders)
-    orders.join(users, "user_id", "left_anti").withColumn(
-        "reason", F.lit("unknown user")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected = sinks.write_table(orders.join(users, "user_id", "left_anti").withColumn(
+        "reason", F.lit("unknown user")), f"{out}/quarantine")
+    sinks.write_table(rejected.groupBy("reason").count(), f"{out}/quarantine_counts")
     loaded = orders.join(users, "user_id").select(
         "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
         F.col("days_since_prior_order").cast("int").alias("days_since_prior_order"),

@@ -36,8 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). Only when neither is set, as in a local test session, a
-    fresh folder is made and registered as the checkpoint folder.
+    the context). When neither is set, a local session gets a fresh folder;
+    on a cluster that is an error, since executors would not share it.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     local = tempfile.mkdtemp(prefix="basketlab-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

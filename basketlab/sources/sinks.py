@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,16 @@ def append_missing(stored: DataFrame, new: DataFrame, keys: list[str], path: str
     return fresh
 
 
+def stored_table(like: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, or an empty one with the columns of ``like`` if nothing is stored yet."""
+    try:
+        return like.sparkSession.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return like.limit(0)
+
+
 def write_report(parts: dict[str, DataFrame], path: str, as_of: str) -> None:
     """One dated JSON report: every part written as records under its name.
 

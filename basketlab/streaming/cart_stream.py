@@ -36,15 +36,14 @@ STATE_SCHEMA = ("cart_ids array<long>, versions array<long>, user_ids array<long
 def _commands(events: DataFrame, products: DataFrame, buckets: int) -> DataFrame:
     """Commands as rows ordered by (arrived_at, event_id, sub), keyed by cart bucket.
 
-    Re-sent events are identical rows (same arrival time), so they are
-    dropped by event id within the watermark before any state is touched. A
+    Re-sent events are dropped by event id, however late they come again. A
     replace becomes a clear (sub 0) followed by one add per line (sub 1..),
     which is the same change; every row learns whether its product is in the
     catalog from a stream-static join, so the state function needs no
     catalog of its own.
     """
     known = products.select("product_id").distinct().withColumn("known", F.lit(True))
-    ev = (events.withWatermark("arrived_at", "1 day").dropDuplicatesWithinWatermark(["event_id"])
+    ev = (events.dropDuplicates(["event_id"])
           .withColumn("cmd", C.norm_text("command")).filter(F.col("cmd").isin(*COMMANDS)))
     base = ["event_id", "cart_id", "user_id", "arrived_at"]
     single = ev.filter(F.col("cmd") != "replace").select(

@@ -2,7 +2,7 @@
 
 Each micro-batch of valid status events is joined with the static orders
 (for the user) and the shoppers' last view mark; per order the latest change
-after the mark is kept (ties keep all). Batches are written under their
+after the mark is kept (ties keep all). A re-sent event notifies once. Batches are written under their
 batch id, so a replayed batch overwrites its own output (exactly once).
 """
 
@@ -38,7 +38,7 @@ def run_notifications(spark: SparkSession, folder: str, shop_orders: DataFrame,
         rows = batch_notifications(batch, orders, shoppers).withColumn("batch_id", F.lit(batch_id))
         rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    q = (valid_events(read_stream(spark, folder, "status_log", files_per_batch))
+    q = (valid_events(read_stream(spark, folder, "status_log", files_per_batch).dropDuplicates(["event_id"]))
          .writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

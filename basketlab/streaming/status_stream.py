@@ -1,13 +1,13 @@
 """Order status changes from the status event stream.
 
-Per order the state holds the last accepted status, the largest accepted
-event time, the latest arrival and the event ids already seen (a re-sent
-event counts once). An
+Per order the state holds the last accepted status and the largest accepted
+event time. A re-sent event counts once, however late it comes again. An
 event whose time is earlier than the order's largest earlier time is *late*:
 it is emitted with ``late = true`` and changes nothing. Other events are
 emitted only when the status really changes. Nothing is dropped for being
-late, so no watermark limits what is accepted; idle orders leave the state
-after ``idle_days`` of arrival time.
+late and no order is forgotten, so the result does not depend on how the
+events are dealt into batches. Both states grow with the log; for a long-lived
+stream choose Spark's RocksDB state store, which keeps them on disk.
 """
 
 from __future__ import annotations
@@ -31,8 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = ("event_id long, order_id long, old_status string, new_status string, "
                  "changed_at timestamp, late boolean")
-STATE_SCHEMA = ("order_ids array<long>, last_status array<string>, max_changed array<long>, "
-                "last_arrival array<long>, seen_ids array<long>, seen_orders array<long>")
+STATE_SCHEMA = "order_ids array<long>, last_status array<string>, max_changed array<long>"
 _STATE_OUTPUT = ("event_id long, order_id long, old_status string, new_status string, "
                  "changed_us long, late boolean")
 
@@ -64,11 +63,8 @@ def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     parts = list(batches)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
     orders: dict[int, list] = {}
-    seen: dict[int, int] = {}
     if state.exists:
-        o_ids, o_status, o_max, o_arrival, s_ids, s_orders = state.get
-        orders = {int(o): [st, mx, ar] for o, st, mx, ar in zip(o_ids, o_status, o_max, o_arrival)}
-        seen = dict(zip(s_ids, s_orders))
+        orders = {int(o): [st, mx] for o, st, mx in zip(*state.get)}
     ids = pdf["event_id"].to_numpy()
     oids = pdf["order_id"].to_numpy()
     arrived = pdf["arrived_us"].to_numpy()
@@ -76,16 +72,9 @@ def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     statuses = pdf["status"].to_numpy()
     out_id, out_order, out_old, out_new, out_ts, out_late = [], [], [], [], [], []
     for i in np.lexsort((ids, arrived, oids)):
-        eid = int(ids[i])
-        if eid in seen:
-            continue
-        oid = int(oids[i])
-        seen[eid] = oid
-        ts, st, ar = int(changed[i]), statuses[i], int(arrived[i])
-        cur = orders.get(oid)
-        if cur is None:
-            cur = orders[oid] = [None, None, ar]
-        cur[2] = max(cur[2], ar)
+        eid, oid = int(ids[i]), int(oids[i])
+        ts, st = int(changed[i]), statuses[i]
+        cur = orders.setdefault(oid, [None, None])
         if cur[1] is not None and ts < cur[1]:
             out_id.append(eid), out_order.append(oid), out_old.append(None)
             out_new.append(st), out_ts.append(ts), out_late.append(True)
@@ -95,19 +84,13 @@ def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
             out_id.append(eid), out_order.append(oid), out_old.append(cur[0])
             out_new.append(st), out_ts.append(ts), out_late.append(False)
         cur[0] = st
-    # Orders idle past the watermark (latest arrival minus the idle delay) leave the state.
-    horizon = state.getCurrentWatermarkMs() * 1000
-    keep = {o: v for o, v in orders.items() if v[2] >= horizon}
-    seen = {e: o for e, o in seen.items() if o in keep}
-    items = sorted(keep.items())
-    state.update(([o for o, _ in items], [v[0] for _, v in items], [v[1] for _, v in items],
-                  [v[2] for _, v in items], list(seen), list(seen.values())))
+    state.update((list(orders), [v[0] for v in orders.values()], [v[1] for v in orders.values()]))
     yield pd.DataFrame({"event_id": out_id, "order_id": out_order, "old_status": out_old,
                         "new_status": out_new, "changed_us": out_ts, "late": out_late},
                        columns=_OUT_COLUMNS)
 
 
-def status_changes(events: DataFrame, idle_days: int = 90, buckets: int = 1024) -> DataFrame:
+def status_changes(events: DataFrame, buckets: int = 1024) -> DataFrame:
     """Streaming status changes per order (see module doc).
 
     State is keyed by a hash bucket of the order id, each bucket holding the
@@ -117,9 +100,9 @@ def status_changes(events: DataFrame, idle_days: int = 90, buckets: int = 1024)
     live orders when the stream starts). Only integer and string columns cross
     into Python.
     """
-    ev = valid_events(events).withWatermark("arrived_at", f"{idle_days} days").select(
+    ev = valid_events(events.dropDuplicates(["event_id"])).select(
         F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
-        "event_id", "order_id", "status", "changed_us", "arrived_at",
+        "event_id", "order_id", "status", "changed_us",
         F.unix_micros("arrived_at").alias("arrived_us"))
     changes = ev.groupBy("bucket").applyInPandasWithState(
         _apply, _STATE_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
