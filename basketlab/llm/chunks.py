@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +72,22 @@ def fitted(sample: DataFrame, fit, schema: str) -> tuple:
 
 
 def planes(rows: np.ndarray) -> bytes:
-    """The bytes of an array, all first bytes first; what repeats then compresses well."""
-    return np.ascontiguousarray(rows.view(np.uint8).reshape(-1, rows.itemsize).T).tobytes()
+    """The compressed bytes of an array, all first bytes first.
+
+    The counts are mostly small and the high bytes of keys mostly equal. Entropy
+    coding makes use of that, which the codec of Spark's shuffles lacks.
+    """
+    return zstandard.compress(np.ascontiguousarray(rows.view(np.uint8).reshape(-1, rows.itemsize).T), 1)
+
+
+def _unpacked(blob: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(blob.as_buffer()), np.uint8)
 
 
 def from_planes(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The arrays of all rows of a column made by ``planes`` end to end, and the length of each."""
     size = np.dtype(dtype).itemsize
-    blobs = [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1) for chunk in column.chunks for x in chunk]
+    blobs = [_unpacked(x).reshape(size, -1) for chunk in column.chunks for x in chunk]
     rows = np.concatenate([x.T for x in blobs]) if blobs else np.empty((0, size), np.uint8)
     return np.ascontiguousarray(rows).view(dtype).ravel(), np.array([x.shape[1] for x in blobs], np.int64)
 
@@ -93,7 +102,7 @@ def widened(column: pa.ChunkedArray, starts: np.ndarray, lengths: np.ndarray, dt
     out = np.empty(int(lengths.sum()), dtype)
     for blob, at, n in zip((x for chunk in column.chunks for x in chunk), starts.tolist(), lengths.tolist()):
         if n:
-            rows = np.frombuffer(blob.as_buffer(), np.uint8).reshape(-1, n)
+            rows = _unpacked(blob).reshape(-1, n)
             out[at:at + n] = np.ascontiguousarray(rows.T).view(f"u{len(rows)}").ravel()
     return out
 
