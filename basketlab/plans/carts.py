@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
@@ -123,3 +123,48 @@ def checkout_orders(spark: SparkSession, base_dir: str, out_dir: str | None = No
                        (accepted.select("event_id", F.inline("items")), f"{out}/new_lines")):
         sinks.append_missing(sinks.stored_table(rows, path), rows, ["event_id"], path)
     return accepted
+
+
+def suggest_for_carts(cart_lines: DataFrame, purchases: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products most similar to any product in each cart, but not in it.
+
+    Similarity is the share of orders with either product that hold both.
+    ``cart_lines`` has distinct (cart_id, product_id), ``purchases`` distinct
+    (order_id, product_id). A suggestion for a cart of n products is among the
+    first k + n neighbours of the product it is similar to, since at most n of
+    those before it are in the cart; only these are joined with the carts.
+    """
+    inside = cart_lines.select("product_id").distinct()
+    orders = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    both = (purchases.join(inside, "product_id", "left_semi").select("order_id", F.col("product_id").alias("because_of"))
+            .join(purchases, "order_id").filter("because_of <> product_id")
+            .groupBy("because_of", "product_id").agg(F.count(F.lit(1)).alias("both")))
+    similar = (both.join(orders, "product_id")
+               .join(orders.select(F.col("product_id").alias("because_of"), F.col("orders").alias("own")), "because_of")
+               .withColumn("similarity", F.col("both") / (F.col("orders") + F.col("own") - F.col("both"))))
+    sizes = cart_lines.groupBy("cart_id").agg(F.count(F.lit(1)).alias("size"))
+    most = sizes.agg(F.max("size")).first()[0] or 0
+    closest = Window.partitionBy("because_of").orderBy(F.desc("similarity"), "product_id")
+    near = similar.withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= k + most).select(
+        "because_of", "product_id", "similarity", "place")
+    candidates = (cart_lines.select("cart_id", F.col("product_id").alias("because_of")).join(sizes, "cart_id")
+                  .join(near, "because_of").filter(F.col("place") <= k + F.col("size"))
+                  .join(cart_lines, ["cart_id", "product_id"], "left_anti")
+                  .groupBy("cart_id", "product_id")
+                  .agg(F.max(F.struct("similarity", (-F.col("because_of")).alias("minus"))).alias("best")))
+    best = Window.partitionBy("cart_id").orderBy(F.desc("best.similarity"), "product_id")
+    return candidates.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
+        "cart_id", "rank", "product_id", F.col("best.similarity").alias("similarity"),
+        (-F.col("best.minus")).alias("because_of"))
+
+
+def cart_suggestions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Additions for every cart with lines: what is most often bought with its products."""
+    t = Tables(spark, base_dir)
+    out = out_dir or run_dir(spark, "cart_suggestions")
+    lines = sinks.write_table(K.fold_carts(t.cart_events, t.products).select("cart_id", "product_id").distinct(),
+                              f"{out}/cart_lines")
+    purchases = sinks.write_table(
+        t.order_lines.select("order_id", "product_id").join(t.products.select("product_id").distinct(), "product_id", "left_semi")
+        .distinct(), f"{out}/purchases")
+    return suggest_for_carts(lines, purchases)

@@ -609,7 +609,7 @@ e AS (SELECT product_id, price AS ep FROM (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY source_file ASC NULLS LAST,
          price ASC NULLS LAST, description ASC NULLS LAST, image_url ASC NULLS LAST) AS rn
   FROM enriched_products) WHERE rn = 1),
-l AS (SELECT l.order_id, l.quantity,
+l AS (SELECT l.order_id, l.product_id, l.quantity,
              CASE WHEN e.ep > 0 THEN CAST(e.ep AS DOUBLE) ELSE l.price END AS price
       FROM (SELECT DISTINCT * FROM order_lines) l LEFT JOIN e USING (product_id)),
 tot AS (SELECT o.order_id, CAST(count(l.order_id) AS INTEGER) AS total_items,

@@ -206,3 +206,50 @@ SELECT order_id, count(*) AS events, count(*) FILTER (WHERE bad) AS bad_events,
        min(event_id) FILTER (WHERE bad) AS first_bad_event_id
 FROM f GROUP BY 1 HAVING count(*) FILTER (WHERE bad) > 0
 """
+
+
+def dwell_times(status_log: DataFrame) -> DataFrame:
+    """How long orders stay in a status, by the status that follows.
+
+    A stay runs from the first event of a status to the event that changes it.
+    Equal lengths are counted before the lengths are put in order, and the
+    median is read off their running counts, so no task holds all stays.
+    """
+    order = [("changed_at", False), ("event_id", False)]
+    events = B.valid_status_events(status_log).select("order_id", "event_id", "status", "changed_at")
+    changes = scan_within(events, "order_id", order, lag={"_old": "status"}) \
+        .filter(~F.col("_old").eqNullSafe(F.col("status")))
+    stays = scan_within(changes, "order_id", order, lag={"_since": "changed_at"}).filter("_old is not null")
+    lengths = stays.groupBy(
+        F.concat_ws(">", "_old", "status").alias("move"), F.col("_old").alias("from_status"),
+        F.col("status").alias("next_status"),
+        (F.unix_micros("changed_at") - F.unix_micros("_since")).alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    running = scan_within(lengths, "move", [("length", False)], sum_before={"_before": "n"}) \
+        .withColumn("_before", F.coalesce("_before", F.lit(0)))
+    totals = running.groupBy("move").agg(F.sum("n").alias("stays"))
+
+    def at(place: str):
+        """The length at a 1-based place among all stays of a move."""
+        return F.max(F.expr(f"if({place} > _before and {place} <= _before + n, length, null)"))
+
+    hour = 3600e6
+    return running.join(totals, "move").groupBy(F.col("from_status").alias("status"), "next_status").agg(
+        F.max("stays").alias("stays"),
+        (F.sum(F.col("length") / hour * F.col("n")) / F.sum("n")).alias("mean_hours"),
+        ((at("(stays + 1) div 2") + at("stays div 2 + 1")) / (2 * hour)).alias("median_hours"),
+        (F.max("length") / hour).alias("max_hours"))
+
+
+def status_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, median and longest stay in each status before the next one."""
+    return dwell_times(Tables(spark, base_dir).status_log)
+
+
+STATUS_DWELL_TIMES_SQL = "WITH " + VALID_EVENTS_CTE + """,
+c AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY changed_at, event_id) AS old FROM ev),
+s AS (SELECT status, lead(status) OVER w AS next_status,
+             (epoch_us(lead(changed_at) OVER w) - epoch_us(changed_at)) / 3600e6 AS hours
+      FROM c WHERE status IS DISTINCT FROM old WINDOW w AS (PARTITION BY order_id ORDER BY changed_at, event_id))
+SELECT status, next_status, count(*) AS stays, avg(hours), median(hours), max(hours)
+FROM s WHERE next_status IS NOT NULL GROUP BY 1, 2
+"""
