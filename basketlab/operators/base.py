@@ -83,12 +83,12 @@ def chosen_shoppers(shoppers: DataFrame) -> DataFrame:
 
     Identical rows count once. Among several distinct rows of an id, a row
     whose first_name is exactly 'Demo' wins, then the latest last_login (a
-    null login is the earliest); remaining ties go to the largest row.
+    null login is the earliest), then the smallest email address.
     """
-    cols = shoppers.columns
-    rest = [c for c in cols if c != "user_id"]
-    order = [F.coalesce(F.col("first_name") == "Demo", F.lit(False)), F.col("last_login")]
-    return first_by(shoppers, ["user_id"], order, rest, pick=F.max)
+    rest = [c for c in shoppers.columns if c != "user_id"]
+    order = [~F.coalesce(F.col("first_name") == "Demo", F.lit(False)),
+             *asc_nulls_last(-F.unix_micros("last_login")), *asc_nulls_last("email_address")]
+    return first_by(shoppers, ["user_id"], order, rest)
 
 
 # ---------------------------------------------------------------- catalog

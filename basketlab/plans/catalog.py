@@ -43,6 +43,16 @@ catalog_rows AS (
 
 # ------------------------------------------------------------------ loading
 
+def misplaced_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+    """Products that name an unknown aisle or department, with the reason."""
+    known_a = aisles.select("aisle_id", F.lit(True).alias("_a"))
+    known_d = departments.select("department_id", F.lit(True).alias("_d"))
+    checked = B.distinct_products(products).join(known_a, "aisle_id", "left").join(known_d, "department_id", "left")
+    reason = F.concat_ws("; ", F.when(F.col("_a").isNull(), F.lit("unknown aisle")),
+                         F.when(F.col("_d").isNull(), F.lit("unknown department")))
+    return checked.filter(F.col("_a").isNull() | F.col("_d").isNull()).select(*products.columns, reason.alias("reason"))
+
+
 def load_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the product catalog.
 
@@ -53,16 +63,7 @@ def load_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "load_catalog")
-    products = B.distinct_products(t.products)
-    aisles, departments = t.aisles.select("aisle_id"), t.departments.select("department_id")
-    known_a = aisles.withColumn("_a", F.lit(True))
-    known_d = departments.withColumn("_d", F.lit(True))
-    checked = products.join(known_a, "aisle_id", "left").join(known_d, "department_id", "left")
-    reason = F.concat_ws("; ", F.when(F.col("_a").isNull(), F.lit("unknown aisle")),
-                         F.when(F.col("_d").isNull(), F.lit("unknown department")))
-    bad = checked.filter(F.col("_a").isNull() | F.col("_d").isNull()) \
-        .select(*t.products.columns, reason.alias("reason"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    misplaced_products(t.products, t.aisles, t.departments).write.mode("overwrite").parquet(f"{out}/quarantine")
     return sinks.write_table(_catalog(t), f"{out}/catalog")
 
 

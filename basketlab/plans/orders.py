@@ -62,7 +62,13 @@ def line_rules():
 
 
 def load_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load order lines: defaults, check rules, one line per (order, product).
+    """Load the lines of known orders and products; see ``write_checked_lines``."""
+    t = Tables(spark, base_dir)
+    return write_checked_lines(t.order_lines, t.shop_orders, t.products, out_dir or run_dir(spark, "load_order_lines"))
+
+
+def write_checked_lines(order_lines: DataFrame, shop_orders: DataFrame, products: DataFrame, out: str) -> DataFrame:
+    """Write order lines: defaults, check rules, one line per (order, product).
 
     Defaults: position 1, reordered 0, quantity 1, price 0. Rejected lines go
     to a quarantine table with the first failed rule; among kept lines of one
@@ -70,17 +76,15 @@ def load_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = N
     price wins, the others are quarantined as 'duplicate key'. Writes the lines,
     the quarantine and total_items per order.
     """
-    t = Tables(spark, base_dir)
-    out = out_dir or run_dir(spark, "load_order_lines")
     # Defaults first, then identical lines count once.
-    lines = t.order_lines.select(
+    lines = order_lines.select(
         "order_id", "product_id",
         F.coalesce("add_to_cart_order", F.lit(1)).alias("add_to_cart_order"),
         F.coalesce("reordered", F.lit(0)).alias("reordered"),
         F.coalesce("quantity", F.lit(1)).alias("quantity"),
         F.coalesce("price", F.lit(0.0)).alias("price"), "source_file").distinct()
-    orders = B.distinct_orders(t.shop_orders, ["order_id"]).select("order_id", F.lit(True).alias("_o"))
-    products = B.distinct_products(t.products, ["product_id"]).select("product_id", F.lit(True).alias("_p"))
+    orders = B.distinct_orders(shop_orders, ["order_id"]).select("order_id", F.lit(True).alias("_o"))
+    products = B.distinct_products(products, ["product_id"]).select("product_id", F.lit(True).alias("_p"))
     checked = lines.join(orders, "order_id", "left").join(products, "product_id", "left")
     reason = F.when(F.col("_o").isNull(), F.lit("unknown order")).when(
         F.col("_p").isNull(), F.lit("unknown product"))
@@ -641,33 +645,35 @@ def merge_order_items(items: DataFrame, new_items: DataFrame) -> DataFrame:
 
     An (order, product) already present adds the new quantity and is flagged
     ``updated``; a new product gets the next cart positions of its order, in
-    the order the new lines are given (``seq``). ``items``: order_id,
+    the order the new lines are given (``seq``). A missing quantity is 1, as in
+    the line load; no line is dropped. ``items``: order_id,
     product_id, add_to_cart_order, quantity. ``new_items``: order_id,
     product_id, quantity, seq.
     """
     add = new_items.groupBy("order_id", "product_id").agg(
-        F.sum("quantity").alias("_add"), F.min("seq").alias("_seq"))
-    j = items.join(add, ["order_id", "product_id"], "full_outer")
+        F.sum(F.coalesce("quantity", F.lit(1))).alias("_add"), F.min("seq").alias("_seq"))
+    j = items.withColumn("_stored", F.lit(True)).join(add, ["order_id", "product_id"], "full_outer")
     base_pos = items.groupBy("order_id").agg(F.max("add_to_cart_order").alias("_maxpos"))
-    fresh = j.filter(F.col("add_to_cart_order").isNull() & F.col("quantity").isNull())
+    fresh = j.filter(F.col("_stored").isNull())
     w = Window.partitionBy("order_id").orderBy("_seq", "product_id")
     fresh = fresh.join(base_pos, "order_id", "left").select(
         "order_id", "product_id",
         (F.coalesce("_maxpos", F.lit(0)) + F.row_number().over(w)).cast("int").alias("add_to_cart_order"),
         F.col("_add").cast("int").alias("quantity"), F.lit(False).alias("updated"),
         F.lit(True).alias("added"))
-    kept = j.filter(F.col("add_to_cart_order").isNotNull() | F.col("quantity").isNotNull()).select(
+    kept = j.filter("_stored").select(
         "order_id", "product_id", "add_to_cart_order",
-        (F.col("quantity") + F.coalesce("_add", F.lit(0))).cast("int").alias("quantity"),
+        (F.coalesce("quantity", F.lit(1)) + F.coalesce("_add", F.lit(0))).cast("int").alias("quantity"),
         F.col("_add").isNotNull().alias("updated"), F.lit(False).alias("added"))
     return kept.unionByName(fresh)
 
 
-def backfill_created_at(orders: DataFrame, source: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+def backfill_created_at(orders: DataFrame, source: DataFrame,
+                        as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """Set created_at of orders from ``source`` (order_id, created_at).
 
-    Skipped as a whole (orders unchanged, counts zero) when the orders already
-    carry creation times on a day other than ``as_of``. Returns the orders and
+    Skipped as a whole (orders unchanged, none updated) when the orders already
+    carry creation times on a day other than ``as_of``, if that is given. Returns the orders and
     a one-row count of updated orders and of source rows with unknown orders.
     """
     src = source.groupBy("order_id").agg(F.max("created_at").alias("_src"))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV read with a declared schema (no inference)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """Headered CSV read with a declared schema (no inference).
+
+    Quoted values may hold commas, doubled quotes and line breaks; an empty value
+    without quotes and ``\\N`` are null. A file with line breaks in values can't be
+    split, so large tables should come as a folder of part files.
+    """
+    return spark.read.schema(schema).options(
+        header=True, mode="PERMISSIVE", multiLine=True, lineSep="\n", escape='"', nullValue="\\N").csv(path)
 
 
 def read_with_quarantine(spark: SparkSession, path: str,
@@ -22,12 +28,8 @@ def read_with_quarantine(spark: SparkSession, path: str,
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
     raw = read_csv(spark, path, text_schema)
-    casted = [F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name)
-              for f in schema]
-    failed = [F.when(F.col(f.name).isNotNull() & (F.trim(F.col(f.name)) != "")
-                     & F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").isNull(),
-                     F.lit(f.name)) for f in schema]
-    tagged = raw.withColumn("_failed", F.concat_ws(",", *failed))
+    casted, failed = _casts(schema)
+    tagged = raw.withColumn("_failed", failed)
     good = tagged.filter(F.col("_failed") == "").select(*casted)
     bad = (tagged.filter(F.col("_failed") != "")
            .withColumn("reason", F.concat(F.lit("bad value: "), F.col("_failed")))
@@ -35,6 +37,31 @@ def read_with_quarantine(spark: SparkSession, path: str,
     return good, bad
 
 
+def _casts(schema: T.StructType) -> tuple[list[Column], Column]:
+    """Text columns cast to their types, and the names of those whose value doesn't fit."""
+    casts = [F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})") for f in schema]
+    failed = [F.when((F.trim(F.col(f.name)) != "") & c.isNull(), F.lit(f.name)) for f, c in zip(schema, casts)]
+    return [c.alias(f.name) for f, c in zip(schema, casts)], F.concat_ws(",", *failed)
+
+
+def stage_csv(spark: SparkSession, path: str, schema: T.StructType, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse a CSV once into a Parquet table; return its good rows and the rejected ones.
+
+    Rejected rows have a reason and their text as JSON (``row``). For wide tables
+    read several times this is much faster than ``read_with_quarantine``, where
+    the optimizer carries every cast into every filter.
+    """
+    casted, failed = _casts(schema)
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    read_csv(spark, path, text).select(
+        *casted, failed.alias("_failed"), F.when(failed != "", F.to_json(F.struct(*schema.names))).alias("_row")) \
+        .write.mode("overwrite").parquet(out)
+    staged = spark.read.parquet(out)
+    return (staged.where("_failed = ''").select(*schema.names),
+            staged.where("_failed <> ''").select(F.concat(F.lit("bad value: "), "_failed").alias("reason"),
+                                                 F.col("_row").alias("row")))
+
+
 def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     """Fill missing columns and null or empty values with defaults.
 
