@@ -5,12 +5,13 @@ the current byte and the preceding bytes form a hashed context, whose counts of
 ones and zeros over the training corpus predict the next bit. A set of weights,
 chosen by how much evidence the two longest contexts have, mixes these
 predictions in the logistic domain, and an adaptive probability map refines the
-result. Counts cover the whole training corpus; only the few hundred weights
-are fitted, online, on a bounded sample.
+result. Counts, weights and map all come from the whole training corpus: the
+weights by Newton's method, whose sums over all texts are a few hundred numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import (fitted, from_planes, group_starts, in_chunks, narrow, planes, remainder,
-                                  sampled, whole, widened)
+from basketlab.llm.chunks import from_planes, group_starts, in_chunks, narrow, planes, remainder, widened
 from basketlab.llm.words import WHITESPACE, joined, mix, slices, split_words, text_bytes
 from basketlab.session import run_dir
 
@@ -28,6 +28,7 @@ from basketlab.session import run_dir
 ORDERS = (1, 2, 3, 5)
 LEVELS = 6          # steps of evidence: 0, 1, 2-3, 4-7, 8-15, 16 or more counts
 GATES = LEVELS ** 2
+EVEN = 1 / len(ORDERS)  # the weight of every predictor before anything is learned
 BINS = 33           # of the adaptive probability map, over log odds from -8 to 8
 WORD = np.uint64(1 << 63)  # marks the keys of words; those of contexts lack it
 END = WORD                 # the key of the token that ends a text
@@ -101,9 +102,14 @@ class Contexts:
             index[:, i] = (np.cumsum(new, dtype=np.int32) + self.first[i, bit])[place]
         return index
 
-    def bits(self, rows) -> np.ndarray:
-        """The values of the bits of some grams."""
-        return ((self.grams[rows][:, None] >> _LAST) & np.uint64(1)).astype(np.float32)
+    def steps(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where grams begin that differ before or at this bit, and the bit there.
+
+        Grams between two of them meet the same contexts and the same bit.
+        """
+        path = self.grams >> _LAST[bit]
+        starts = group_starts(path)
+        return starts, (path[starts] & np.uint64(1)).astype(np.int32)
 
 
 def _contexts(grams: np.ndarray, counts: np.ndarray) -> Contexts:
@@ -144,9 +150,13 @@ class Mixer:
         place = (np.clip(x, -7.999, 7.999) + 8) * (BINS - 1) / 16
         return place.astype(np.int64), place % 1
 
+    def gate(self, level: np.ndarray) -> np.ndarray:
+        """The set of weights for the evidence of the two longest contexts."""
+        return level[..., -1].astype(np.int64) * LEVELS + level[..., -2]
+
     def mixed(self, x: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weighted log odds of all orders, and the gate that chose the weights."""
-        gate = level[..., -1].astype(np.int64) * LEVELS + level[..., -2]
+        gate = self.gate(level)
         return np.einsum("...k,...k", x, self.weights[gate]), gate
 
     def probability(self, x: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -157,49 +167,143 @@ class Mixer:
         return np.clip((_squash(mixed) + refined) / 2, 1e-6, 1 - 1e-6)
 
 
-def fit_mixer(texts: pa.Array, batch: int = 1024, rate: float = 0.02) -> Mixer:
-    """Learn the weights in one pass over the texts, in order.
+def _evidence(mixer: Mixer, known: Contexts, times: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What some texts say about the mixer, as sums that can be added up over texts.
 
-    Every position is predicted from the counts of all the others: its own
-    occurrence is taken out first, as for a text that was never seen.
+    ``times`` is how often each gram occurs in them, ``counts`` what the whole
+    corpus has in each context. Every position is predicted from the counts of
+    all the others: its own occurrence is taken out first, as for a text that was
+    never seen. For each gate, the sums are the slope and the curvature of the
+    log-likelihood in the weights, and the hits and ones in each bin of the map;
+    then come the cost and the number of bytes.
+    """
+    n, k = len(counts), len(ORDERS)
+    slope, curve = np.zeros((GATES, k)), np.zeros((GATES, k, k))
+    hits, ones, cost = np.zeros(GATES * BINS), np.zeros(GATES * BINS), 0.0
+    x, level = np.empty(2 * n), np.empty(2 * n, np.int8)
+    for own in (0, 1):
+        rest = counts.astype(np.float32)
+        rest[:, own] = np.maximum(rest[:, own] - 1, 0)
+        x[own * n:][:n], level[own * n:][:n] = mixer.inputs(rest)
+    for bit in range(8 if n else 0):
+        starts, value = known.steps(bit)
+        uses = np.add.reduceat(times, starts)
+        index = known.index(bit)[starts] + value[:, None] * n
+        index, value, uses = index[uses > 0], value[uses > 0], uses[uses > 0]
+        for at in range(0, len(uses), 1 << 16):
+            rows = slice(at, at + (1 << 16))
+            gate = mixer.gate(level[index[rows, -2:]])
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(gate, minlength=GATES))])
+            gate, odds, use, one = gate[order], x[index[rows][order]], uses[rows][order], value[rows][order]
+            used = [(g, slice(bounds[g], bounds[g + 1])) for g in np.flatnonzero(np.diff(bounds))]
+            mixed = np.concatenate([odds[own] @ mixer.weights[g] for g, own in used])
+            likely = _squash(mixed)
+            cost -= float(use @ np.log(np.maximum(np.where(one, likely, 1 - likely), 1e-300)))
+            low, part = mixer.bin(mixed)
+            cell = gate * BINS + low + (part > 0.5)
+            hits += np.bincount(cell, use, GATES * BINS)
+            ones += np.bincount(cell, use * one, GATES * BINS)
+            error, spread = use * (one - likely), use * likely * (1 - likely)
+            for g, own in used:
+                slope[g] += error[own] @ odds[own]
+                curve[g] += (odds[own] * spread[own, None]).T @ odds[own]
+    return np.concatenate([slope.ravel(), curve.ravel(), hits, ones, [cost, times.sum()]])
+
+
+def learn_mixer(evidence: Callable[[Mixer], np.ndarray], weights: np.ndarray | None = None) -> Mixer:
+    """The weights that predict the training texts best, and the map that goes with them.
+
+    ``evidence`` gives the sums of all texts for a mixer. Newton's method stops after a
+    step that gains less than 0.00001 nats a byte; a step that went too far is halved.
     """
-    mixer = Mixer(np.full((GATES, len(ORDERS)), 0.4),
-                  np.tile(_squash(np.linspace(-8, 8, BINS)), (GATES, 1)))
+    k = len(ORDERS)
+    plain = np.tile(_squash(np.linspace(-8, 8, BINS)), (GATES, 1))
+    mixer = Mixer(np.full((GATES, k), EVEN) if weights is None else weights, plain)
+    best, before = np.inf, mixer.weights
+    for _ in range(50):
+        slope, curve, hits, ones, (cost, n_bytes) = np.split(
+            evidence(mixer), np.cumsum([GATES * k, GATES * k * k, GATES * BINS, GATES * BINS]))
+        off = mixer.weights - EVEN  # holds the weights of gates that are hardly used
+        cost += (off ** 2).sum() / 2
+        if cost > best * (1 + 1e-9):
+            mixer = Mixer((mixer.weights + before) / 2, plain)
+            continue
+        slope = slope.reshape(GATES, k) - off
+        step = np.linalg.solve(curve.reshape(GATES, k, k) + np.eye(k), slope[..., None])[..., 0]
+        best, before = cost, mixer.weights
+        mixer = Mixer(before + step, plain)
+        if (step * slope).sum() / 2 <= 1e-5 * n_bytes:
+            break
+    mean = ones / np.maximum(hits, 1)
+    return Mixer(mixer.weights, plain + (hits / (hits + 200) * (mean - plain.ravel())).reshape(GATES, BINS))
+
+
+def fit_mixer(texts: pa.Array) -> Mixer:
+    """The mixer learned from a few texts at hand."""
     data, bounds, _, _ = _coded(texts)
-    if not len(data):
-        return mixer
-    grams = _grams(data, bounds)
-    distinct, place, times = np.unique(grams, return_inverse=True, return_counts=True)
-    known = _contexts(distinct, times)
-    index = np.stack([known.index(bit) for bit in range(8)], 1)
-    for at in range(0, len(place), batch):
-        rows = place[at:at + batch]
-        bits = known.bits(rows)
-        counts = known.counts[index[rows]].astype(float)
-        counts[..., 1] -= bits[..., None]
-        counts[..., 0] -= 1 - bits[..., None]
-        x, level = mixer.inputs(counts)
-        mixed, gate = mixer.mixed(x, level)
-        step = np.zeros_like(mixer.weights)
-        np.add.at(step, gate.ravel(), ((bits - _squash(mixed))[..., None] * x).reshape(-1, len(ORDERS)))
-        uses = np.bincount(gate.ravel(), minlength=GATES)[:, None]
-        mixer.weights += rate * step / np.sqrt(uses + 1)
-        low, part = mixer.bin(mixed)
-        cell = (gate * BINS + low + (part > 0.5)).ravel()
-        hits = np.bincount(cell, minlength=GATES * BINS)
-        mean = np.bincount(cell, bits.ravel(), GATES * BINS) / np.maximum(hits, 1)
-        pull = (hits / (hits + 200)).reshape(GATES, BINS)
-        mixer.refined += pull * (mean.reshape(GATES, BINS) - mixer.refined)
-    return mixer
-
-
-def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFrame:
+    grams, times = np.unique(_grams(data, bounds), return_counts=True)
+    known = _contexts(grams, times)
+    return learn_mixer(lambda mixer: _evidence(mixer, known, times, known.counts))
+
+
+def _costs(mixer: Mixer, known: Contexts, counts: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of every gram after the bytes before it."""
+    x, level = mixer.inputs(counts.astype(np.float32))
+    cost = np.zeros(len(known.grams))
+    for bit in range(8):
+        starts, value = known.steps(bit)
+        index, each = known.index(bit)[starts], np.empty(len(starts))
+        for at in range(0, len(starts), 1 << 16):
+            rows = slice(at, at + (1 << 16))
+            one = mixer.probability(x[index[rows]], level[index[rows]])
+            each[rows] = np.log10(np.where(value[rows], one, 1 - one))
+        cost += np.repeat(each, np.diff(np.append(starts, len(cost))))
+    return cost
+
+
+def _array(batch: pa.RecordBatch, name: str, row: int, dtype) -> np.ndarray:
+    return from_planes(pa.chunked_array([batch.column(name).slice(row, 1)]), dtype)[0]
+
+
+def _tables(batches):
+    """Chunk by chunk: its row, its contexts, how often its grams are learned from, and the corpus-wide counts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            grams, times = _array(batch, "grams", i, np.uint64), _array(batch, "times", i, np.int64)
+            counts = np.stack([_array(batch, name, i, np.int64) for name in ("zeros", "ones")], 1)
+            yield batch.slice(i, 1), _contexts(grams, times), times, counts
+
+
+def _corpus_mixer(tables: DataFrame) -> Mixer:
+    """The mixer learned from all chunks of a corpus."""
+    def evidence(tables: DataFrame) -> Callable[[Mixer], np.ndarray]:
+        def total(mixer: Mixer) -> np.ndarray:
+            def add(batches):
+                for _, known, times, counts in _tables(batches):
+                    sums = _evidence(mixer, known, times, counts)
+                    place = np.flatnonzero(sums)
+                    yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(sums[place])], ["place", "value"])
+
+            out = np.zeros(GATES * (len(ORDERS) * (len(ORDERS) + 1) + 2 * BINS) + 2)
+            for place, value in (tables.select("grams", "times", "zeros", "ones").mapInArrow(add, "place int, value double")
+                                 .groupBy("place").agg(F.sum("value")).collect()):
+                out[place] = value
+            return out
+        return total
+
+    # A part of the chunks gives a good start, which saves steps over all of them.
+    start = learn_mixer(evidence(tables.where("chunk % 16 = 0")))
+    return learn_mixer(evidence(tables), start.weights)
+
+
+def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """log10 probability of every document under a model of the training documents.
 
     ``held_out`` is a column that says which documents are not learned from.
-    The mixer is fitted on about ``fit_documents`` training documents; the
-    counts behind the predictions cover all of them. A text is its words,
-    A-Z lower-cased, with one space between them and an end mark.
+    The mixer and the counts behind its predictions are learned from all training
+    documents. A text is its words, A-Z lower-cased, with one space between them
+    and an end mark.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens
     seen in training), train_tokens, base_score (a smoothed unigram model),
@@ -208,17 +312,10 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
-    def fit(batches):
-        mixer = fit_mixer(whole(batches, doc_id=pa.int64(), text=pa.string())["text"])
-        yield pa.RecordBatch.from_pydict({"weights": [mixer.weights.tobytes()], "refined": [mixer.refined.tobytes()]})
-
-    sample = sampled(docs.where("not held_out"), "doc_id", fit_documents).select("doc_id", "text")
-    row = fitted(sample, fit, "weights binary, refined binary")
-    mixer = Mixer(np.frombuffer(row[0]).reshape(GATES, -1), np.frombuffer(row[1]).reshape(GATES, -1))
     chunked, shards = in_chunks(docs, 12 << 20)
 
-    def statistics(texts: pa.Table) -> tuple[Contexts, np.ndarray, np.ndarray]:
-        """Contexts and word counts of a chunk; only training documents count."""
+    def statistics(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Grams and words of a chunk with their counts; only training documents count."""
         grams, seen, words, times, ends = [], [], [], [], 0
         for part in slices(texts.to_batches()):
             train = ~part.column("held_out").to_numpy(zero_copy_only=False)
@@ -232,7 +329,7 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
             times.append(found[1])
             ends += int(train.sum())
         words, times = _summed(np.concatenate([*words, [END]]), np.concatenate([*times, [ends]]))
-        return _contexts(*_summed(np.concatenate(grams), np.concatenate(seen))), words, times
+        return *_summed(np.concatenate(grams), np.concatenate(seen)), words, times
 
     def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys shard by shard, in order within each, and the bounds between shards."""
@@ -242,7 +339,8 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
                 np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))]))
 
     def ask(texts: pa.Table) -> pa.Table:
-        known, words, times = statistics(texts)
+        grams, seen, words, times = statistics(texts)
+        known = _contexts(grams, seen)
         keys = np.concatenate([known.keys, words])
         order, bounds = dealt(keys)
         groups = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -250,6 +348,10 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
         for i, (name, of_words) in enumerate((("zeros", 0 * times), ("ones", times))):
             counts = np.concatenate([known.counts[:, i], of_words])
             columns[name] = pa.array([planes(narrow(counts[x])) for x in groups], pa.binary())
+        # What the chunk itself needs again travels along, a piece with each shard.
+        own = planes(np.concatenate([np.array(x, np.uint64) for x in ([len(grams)], grams, seen, words)]))
+        cut = [len(own) * i // shards for i in range(shards + 1)]
+        columns["own"] = pa.array([own[a:b] for a, b in zip(cut[:-1], cut[1:])], pa.binary())
         return pa.table({"chunk": pa.array([texts["chunk"][0].as_py()] * shards, pa.int32()),
                          "shard": pa.array(range(shards), pa.int32()), **columns})
 
@@ -266,28 +368,36 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
                 counts[order] = np.repeat(total, np.diff(np.append(starts, len(keys))))
             columns[name] = pa.array([planes(narrow(counts[a:b])) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
         words = int(((keys[order][starts] >= WORD) & (total > 0)).sum()) if len(starts) else 0
-        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], **columns,
+        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], **columns, "own": asked["own"],
                          "words": pa.array([words] + [0] * (len(sizes) - 1), pa.int64())})
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, words, _ = statistics(texts)
+    def gather(answers: pa.Table) -> pa.Table:
+        """The answers to a chunk in the order of its contexts and words."""
+        answers = answers.sort_by("shard")
+        own, _ = from_planes(pa.chunked_array([[b"".join(answers["own"].to_pylist())]]), np.uint64)
+        n = int(own[0])
+        grams, seen, words = np.split(own[1:], [n, 2 * n])
+        known = _contexts(grams, seen.astype(np.int64))
         order, bounds = dealt(np.concatenate([known.keys, words]))
-        contexts = len(known.keys)
-        known.keys = known.counts = None  # the answers take their place
-        shard = answers["shard"].to_numpy()
-        counts = np.empty((len(order), 2), np.float32)
-        for i, name in enumerate(("zeros", "ones")):
-            counts[order, i] = widened(answers[name], bounds[shard], np.diff(bounds)[shard], np.float32)
-        times = counts[contexts:, 1].astype(float)
-        x, level = mixer.inputs(counts[:contexts])
-        del order, counts
-        cost = np.zeros(len(known.grams))
-        for bit in range(8):
-            index = known.index(bit)
-            for at in range(0, len(cost), 1 << 16):
-                rows = slice(at, at + (1 << 16))
-                one = mixer.probability(x[index[rows]], level[index[rows]])
-                cost[rows] += np.log10(np.where(known.grams[rows] >> _LAST[bit] & np.uint64(1), one, 1 - one))
+        columns = {"chunk": answers["chunk"][:1], "grams": [planes(grams)], "times": [planes(seen)], "words": [planes(words)]}
+        counts = np.empty(len(order), np.int64)
+        for name in ("zeros", "ones"):
+            counts[order] = widened(answers[name], bounds[:-1], np.diff(bounds), np.int64)
+            columns[name] = [planes(counts[:len(known.keys)])]
+        return pa.table({**columns, "word_times": [planes(counts[len(known.keys):])],
+                         "new_words": [pc.sum(answers["words"]).as_py()]})
+
+    def price(batches):
+        for row, known, _, counts in _tables(batches):
+            yield pa.RecordBatch.from_arrays(
+                [row.column("chunk"), row.column("grams"), pa.array([planes(_costs(mixer, known, counts).astype(np.float32))]),
+                 *(row.column(x) for x in ("words", "word_times", "new_words"))],
+                ["chunk", "grams", "costs", "words", "word_times", "new_words"])
+
+    def score(texts: pa.Table, priced: pa.Table) -> pa.Table:
+        grams_known, words = (from_planes(priced[x], np.uint64)[0] for x in ("grams", "words"))
+        cost = from_planes(priced["costs"], np.float32)[0].astype(float)
+        times = from_planes(priced["word_times"], np.int64)[0].astype(float)
         out = []
         for part in slices(texts.to_batches()):
             data, bounds, found, first = _coded(part.column("text"))
@@ -295,7 +405,7 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
             number = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(bounds))
             grams = np.sort(_grams(data, bounds) << np.uint64(16) | number)
             starts = group_starts(grams >> np.uint64(16))
-            each = cost[np.searchsorted(known.grams, grams[starts] >> np.uint64(16))]
+            each = cost[np.searchsorted(grams_known, grams[starts] >> np.uint64(16))]
             bits = np.bincount((grams & np.uint64(0xFFFF)).astype(np.int64),
                                np.repeat(each, np.diff(np.append(starts, len(grams)))), part.num_rows)
             seen = times[np.searchsorted(words, found)]
@@ -309,13 +419,19 @@ def score_texts(docs: DataFrame, held_out, fit_documents: int = 200) -> DataFram
                 "new_words": np.zeros(part.num_rows, np.int64)}))
         out = pa.concat_tables(out)
         new = np.zeros(len(out), np.int64)
-        new[0] = pc.sum(answers["words"]).as_py()
+        new[0] = priced["new_words"][0].as_py()
         return out.set_column(7, "new_words", pa.array(new))
 
-    answers = (chunked.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, keys binary, zeros binary, ones binary")
-               .groupBy("shard").applyInArrow(answer, "chunk int, shard int, zeros binary, ones binary, words long"))
     path = run_dir(docs.sparkSession, "mixing_lm")
-    (chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    (chunked.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, keys binary, zeros binary, ones binary, own binary")
+     .groupBy("shard").applyInArrow(answer, "chunk int, shard int, zeros binary, ones binary, own binary, words long")
+     .groupBy("chunk").applyInArrow(gather, "chunk int, grams binary, times binary, words binary, zeros binary, "
+                                            "ones binary, word_times binary, new_words long").write.parquet(path))
+    tables = docs.sparkSession.read.parquet(path)
+    mixer = _corpus_mixer(tables)
+    priced = tables.mapInArrow(price, "chunk int, grams binary, costs binary, words binary, word_times binary, new_words long")
+    path = run_dir(docs.sparkSession, "mixing_lm")
+    (chunked.groupBy("chunk").cogroup(priced.groupBy("chunk"))
      .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, "
                           "score double, n_bytes long, new_words long").write.parquet(path))
     scored = docs.sparkSession.read.parquet(path)

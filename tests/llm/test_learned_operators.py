@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketlab.llm.chunks import remainder
 from basketlab.llm.language import identify_language
-from basketlab.llm.mixing_lm import fit_mixer, score_texts
+from basketlab.llm.mixing_lm import _coded, _contexts, _costs, _grams, fit_mixer, score_texts
 from basketlab.llm.mixture import rake, sample_mixture
 from basketlab.llm.toxicity import score_toxicity
 from llm.made_up import LOWER, SPACED, documents
@@ -81,6 +81,20 @@ def test_mixer_probabilities_lie_between_zero_and_one_and_follow_counts():
     assert 0 < zero < 0.2 and 0.8 < one < 1 and abs(even - 0.5) < 0.05
 
 
+def test_every_training_document_has_a_say_in_the_mixer(spark):
+    rng = random.Random(4)
+    rows = [(i, _prose(rng, "xx" if i % 40 else "yy", rng.randint(5, 40)), i % 7 == 0) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("held_out")).collect()}
+    mixer = fit_mixer(pa.array([text for _, text, held_out in rows if not held_out]))
+    data, bounds, _, _ = _coded(pa.array([text for _, text, _ in rows]))
+    learned = np.repeat([not held_out for _, _, held_out in rows], np.diff(bounds))
+    grams, place = np.unique(_grams(data, bounds), return_inverse=True)
+    known = _contexts(grams, np.bincount(place, learned, len(grams)).astype(int))
+    want = np.add.reduceat(_costs(mixer, known, known.counts)[place], bounds[:-1])
+    assert np.allclose([got[i] for i, _, _ in rows], want, rtol=0.01)
+
+
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([(s, g, 0, 1 + 10 * s + g) for s in range(3) for g in range(2)],
                                   "source int, lang int, topic int, tokens long")
