@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import fitted, remainder, sampled, whole
+from basketlab.llm.chunks import fitted, remainder, whole
 from basketlab.llm.words import Words, mix, rolling, slices, split_words
 
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -148,11 +148,33 @@ def fit_field(texts: pa.Array, languages: np.ndarray, passes: int = 4, batch: in
     return field
 
 
+def _of_each_language(known: DataFrame, n: int, least: int = 50) -> DataFrame:
+    """About ``n`` rows, or all if there are fewer, with rare languages in full.
+
+    Languages above a common number of rows are cut to it by a hash of doc_id. It
+    is never below ``least``, so that many languages make the sample larger
+    instead of leaving some out.
+    """
+    counts = sorted(known.groupBy("lang").count().collect(), key=lambda r: r["count"])
+    left, most = n, 0.0
+    for i, row in enumerate(counts):
+        most = max(left / (len(counts) - i), least)
+        if row["count"] > most:
+            break
+        left -= row["count"]
+    cut = [x for row in counts if row["count"] > most
+           for x in (F.lit(row["lang"]), F.lit(int(most / row["count"] * (1 << 30))))]
+    if not cut:
+        return known
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    return known.where(lot < F.coalesce(F.create_map(*cut)[F.col("lang")], F.lit(1 << 30)))
+
+
 def identify_language(docs: DataFrame, held_out, fit_documents: int = 1500) -> DataFrame:
     """The columns of ``docs`` and ``language``: its name and score.
 
     Learns from about ``fit_documents`` documents that have a lang and are not
-    ``held_out``. The name is a lang seen in learning, or "und" where the text is
+    ``held_out``, as evenly from all languages as their numbers allow. The name is a lang seen in learning, or "und" where the text is
     null or has no letter, or where there was nothing to learn from; the score
     is the language's share of the words (0 for "und"). Where ``docs`` has a
     column ``language``, it is replaced.
@@ -165,7 +187,7 @@ def identify_language(docs: DataFrame, held_out, fit_documents: int = 1500) -> D
         yield pa.RecordBatch.from_pydict({"languages": [field.languages], "weights": [field.weights.tobytes()],
                                           "steps": [field.steps.tobytes()]})
 
-    languages, weights, steps = fitted(sampled(known, "doc_id", fit_documents), fit,
+    languages, weights, steps = fitted(_of_each_language(known, fit_documents), fit,
                                        "languages array<string>, weights binary, steps binary")
     n = len(languages)
     field = LanguageField(languages, np.frombuffer(weights, np.float32).reshape(SLOTS, n),

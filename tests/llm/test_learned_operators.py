@@ -39,6 +39,14 @@ def test_language_of_held_out_texts(spark):
     assert [r[0] for r in nothing.select("language.name").distinct().collect()] == ["und"]
 
 
+def test_rare_language_is_learned_from_a_large_table(spark):
+    rng = random.Random(5)
+    rows = [(i, _prose(rng, "yy" if i % 500 == 7 else "xx", 12), "yy" if i % 500 == 7 else "xx") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_language(docs, F.lit(False), fit_documents=100).where("lang = 'yy'").select("language.name").collect()
+    assert [r[0] for r in found] == ["yy"] * 12
+
+
 def test_toxicity_finds_documents_and_sentences(spark):
     rng = random.Random(2)
     rows, labels = [], []
