@@ -120,6 +120,14 @@ def test_mixture_of_odd_rows(spark):
     assert sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_mixture_stage_keeps_documents_without_an_id(spark, scratch):
+    rng = random.Random(6)
+    rows = [(None, _prose(rng, "xx", 20), "xx", "s") for _ in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = corpus_pipeline.mixed(spark, docs, scratch).collect()
+    assert 10 < len(got) < 50 and {tuple(r) for r in got} <= set(rows)
+
+
 def test_pipeline_keeps_columns_and_survives_odd_rows(spark, scratch):
     docs = documents(spark)
     spark.createDataFrame([(1, "nothing like it")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
