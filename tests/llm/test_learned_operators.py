@@ -120,6 +120,12 @@ def test_mixture_of_odd_rows(spark):
     assert sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_language_stage_keeps_texts_when_no_language_is_known(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "où", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {1, 2}
+
+
 def test_mixture_stage_keeps_documents_without_an_id(spark, scratch):
     rng = random.Random(6)
     rows = [(None, _prose(rng, "xx", 20), "xx", "s") for _ in range(60)]
