@@ -34,13 +34,11 @@ HINTS = {
     "random": r"[A-Za-z0-9+/_=-]{20}",
 }
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Digests (MD5, SHA-1, SHA-256, SHA-512), UUIDs, plain numbers, and words joined into names or paths.
+#: Digests (MD5, SHA-1, SHA-256, SHA-512), UUIDs and plain numbers.
 KNOWN = re.compile(r"(?:(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{128})"
                    r"|(?:[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}|[0-9A-F]{128})"
                    r"|[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}"
-                   r"|[0-9=_/+-]+"
-                   r"|/?(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[_/-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[_/-]?"
-                   r"|[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*[0-9]{0,4})")
+                   r"|[0-9=_/+-]+)")
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
