@@ -175,3 +175,10 @@ def joined(words: Words, keep: np.ndarray) -> pa.LargeStringArray:
     bounds = before[np.searchsorted(text, np.arange(len(words.counts) + 1))]
     return pa.LargeStringArray.from_buffers(len(words.counts), pa.py_buffer(bounds.astype(np.int64)),
                                             pa.py_buffer(data))
+
+
+def group_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Which rows of sorted columns differ from the row before them."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
