@@ -7,21 +7,37 @@ figures are whole numbers, so they do not depend on the order of additions.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlab.llm.words import slices
 from basketlab.session import run_dir
 from basketlab.sources.sinks import write_table
 
-#: Runs of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Terms are runs of ASCII letters and characters beyond ASCII; this is what stands between them.
+NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Stands between a language and a term in the common vocabulary; no term holds it.
 _BETWEEN = "\x00"
 _WHOLE = "decimal(38,0)"  # counts times a billion leave the range of a long on large input
 
 
+def _terms(batches):
+    """lang, source and the terms of each text in lower case, prefixed with the language."""
+    for part in slices(batches):
+        split = pc.split_pattern_regex(pc.ascii_lower(part.column("text")), NO_TERM)
+        text, terms = pc.list_parent_indices(split), pc.list_flatten(split)
+        there = pc.not_equal(terms, "")
+        text, terms = text.filter(there), terms.filter(there)
+        terms = pc.binary_join_element_wise(part.column("lang").take(text), terms, _BETWEEN)
+        bounds = np.searchsorted(text.to_numpy(), np.arange(part.num_rows + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("source"), pa.ListArray.from_arrays(bounds, terms)],
+                                         ["lang", "source", "terms"])
+
+
 def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     """How often each source uses each kept term: lang, source, term and n.
 
@@ -30,9 +46,7 @@ def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     language. Its vocabulary, only terms of ``min_docs`` documents, passes through
     Spark's driver; nothing else does.
     """
-    terms = F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
-    prefix = F.concat("lang", F.lit(_BETWEEN))
-    docs = docs.select("lang", "source", F.transform(terms, lambda t: F.concat(prefix, t)).alias("terms"))
+    docs = docs.select("lang", "source", "text").mapInArrow(_terms, "lang string, source string, terms array<string>")
     spark = docs.sparkSession
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=(1 << 31) - 1).fit(docs)
     path = run_dir(spark, "vocabulary")
