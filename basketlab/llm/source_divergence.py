@@ -7,6 +7,8 @@ figures are whole numbers, so they do not depend on the order of additions.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,15 +27,23 @@ _BETWEEN = "\x00"
 _WHOLE = "decimal(38,0)"  # counts times a billion leave the range of a long on large input
 
 
-def _terms(batches):
-    """lang, source and the terms of each text in lower case, prefixed with the language."""
+def _terms(batches, repeated: bool):
+    """lang, source and the terms of each text in lower case, prefixed with the language.
+
+    Without ``repeated``, each term comes once for each text.
+    """
     for part in slices(batches):
         split = pc.split_pattern_regex(pc.ascii_lower(part.column("text")), NO_TERM)
         text, terms = pc.list_parent_indices(split), pc.list_flatten(split)
         there = pc.not_equal(terms, "")
-        text, terms = text.filter(there), terms.filter(there)
+        text, terms = text.filter(there).to_numpy(), terms.filter(there)
+        if not repeated:
+            coded = terms.dictionary_encode()
+            pairs = np.unique(text * len(terms) + coded.indices.to_numpy())
+            text, terms = np.divmod(pairs, max(1, len(terms)))
+            terms = coded.dictionary.take(terms)
         terms = pc.binary_join_element_wise(part.column("lang").take(text), terms, _BETWEEN)
-        bounds = np.searchsorted(text.to_numpy(), np.arange(part.num_rows + 1)).astype(np.int32)
+        bounds = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("source"), pa.ListArray.from_arrays(bounds, terms)],
                                          ["lang", "source", "terms"])
 
@@ -46,15 +56,16 @@ def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     language. Its vocabulary, only terms of ``min_docs`` documents, passes through
     Spark's driver; nothing else does.
     """
-    docs = docs.select("lang", "source", "text").mapInArrow(_terms, "lang string, source string, terms array<string>")
     spark = docs.sparkSession
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=(1 << 31) - 1).fit(docs)
+    once, all_terms = (docs.select("lang", "source", "text").mapInArrow(
+        partial(_terms, repeated=repeated), "lang string, source string, terms array<string>") for repeated in (False, True))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=(1 << 31) - 1).fit(once)
     path = run_dir(spark, "vocabulary")
     model.write().save(path)
     vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "term"))
     vector = F.unwrap_udt("vector")
     cells = F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))
-    counts = (model.transform(docs).select("lang", "source", F.inline(cells))
+    counts = (model.transform(all_terms).select("lang", "source", F.inline(cells))
               .groupBy("lang", "source", "index").agg(F.sum(F.col("n").cast("long")).alias("n")))
     return counts.join(vocabulary, "index").select(
         "lang", "source", F.substring_index("term", _BETWEEN, -1).alias("term"), "n")
