@@ -7,8 +7,6 @@ figures are whole numbers, so they do not depend on the order of additions.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,36 +14,51 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlab.llm.words import slices
+from basketlab.llm.words import mix, rolling, slices, split_words, text_bytes
 from basketlab.session import run_dir
 from basketlab.sources.sinks import write_table
 
-#: Terms are runs of ASCII letters and characters beyond ASCII; this is what stands between them.
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms, which are runs of ASCII letters and characters beyond ASCII.
+NO_TERM = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Stands between a language and a term in the common vocabulary; no term holds it.
 _BETWEEN = "\x00"
 _WHOLE = "decimal(38,0)"  # counts times a billion leave the range of a long on large input
 
 
-def _terms(batches, repeated: bool):
-    """lang, source and the terms of each text in lower case, prefixed with the language.
-
-    Without ``repeated``, each term comes once for each text.
-    """
+def _terms(batches):
+    """The distinct terms of each text in lower case, prefixed with the language."""
+    pattern = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # NO_TERM
     for part in slices(batches):
-        split = pc.split_pattern_regex(pc.ascii_lower(part.column("text")), NO_TERM)
+        split = pc.split_pattern_regex(pc.ascii_lower(part.column("text")), pattern)
         text, terms = pc.list_parent_indices(split), pc.list_flatten(split)
         there = pc.not_equal(terms, "")
-        text, terms = text.filter(there).to_numpy(), terms.filter(there)
-        if not repeated:
-            coded = terms.dictionary_encode()
-            pairs = np.unique(text * len(terms) + coded.indices.to_numpy())
-            text, terms = np.divmod(pairs, max(1, len(terms)))
-            terms = coded.dictionary.take(terms)
-        terms = pc.binary_join_element_wise(part.column("lang").take(text), terms, _BETWEEN)
+        text, coded = text.filter(there).to_numpy(), terms.filter(there).dictionary_encode()
+        text, terms = np.divmod(np.unique(text * (1 << 32) + coded.indices.to_numpy()), 1 << 32)
+        terms = pc.binary_join_element_wise(part.column("lang").take(text), coded.dictionary.take(terms), _BETWEEN)
         bounds = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("source"), pa.ListArray.from_arrays(bounds, terms)],
-                                         ["lang", "source", "terms"])
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(bounds, terms)], ["terms"])
+
+
+def _keys(terms: np.ndarray, langs, lang_of_term: np.ndarray) -> np.ndarray:
+    """64-bit keys of terms, given by their hashes, in their languages."""
+    data, bounds = text_bytes(langs)
+    return mix(terms ^ mix(rolling(data, bounds[:-1], bounds[1:]))[lang_of_term])
+
+
+def _vector_sums(batches, vocabulary):
+    """Sums of the sparse count vectors of documents, for each source in a batch."""
+    keys, index = vocabulary.value
+    for part in slices(batches, size=8 << 20):
+        words = split_words(part.column("text"), NO_TERM)
+        found = _keys(words.hashes(), part.column("lang"), words.text)
+        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        known = keys[at] == found
+        # The vectors: a cell for each document and term, and the term's count.
+        cells, counts = np.unique(words.text[known] * (1 << 32) + index[at[known]], return_counts=True)
+        doc, term = np.divmod(cells, 1 << 32)
+        sums = pa.table({"lang": part.column("lang").take(doc), "source": part.column("source").take(doc),
+                         "index": term.astype(np.int32), "n": counts}).group_by(["lang", "source", "index"]).aggregate([("n", "sum")])
+        yield from sums.rename_columns(["lang", "source", "index", "n"]).to_batches()
 
 
 def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
@@ -54,21 +67,26 @@ def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     A term is kept in a language if at least ``min_docs`` of its documents hold it.
     One vectorizer learns the terms of all languages, each prefixed with its
     language. Its vocabulary, only terms of ``min_docs`` documents, passes through
-    Spark's driver; nothing else does.
+    Spark's driver and to all tasks; nothing else does.
     """
     spark = docs.sparkSession
-    once, all_terms = (docs.select("lang", "source", "text").mapInArrow(
-        partial(_terms, repeated=repeated), "lang string, source string, terms array<string>") for repeated in (False, True))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=(1 << 31) - 1).fit(once)
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=(1 << 31) - 1).fit(
+        docs.select("lang", "text").mapInArrow(_terms, "terms array<string>"))
     path = run_dir(spark, "vocabulary")
     model.write().save(path)
-    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "term"))
-    vector = F.unwrap_udt("vector")
-    cells = F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))
-    counts = (model.transform(all_terms).select("lang", "source", F.inline(cells))
-              .groupBy("lang", "source", "index").agg(F.sum(F.col("n").cast("long")).alias("n")))
-    return counts.join(vocabulary, "index").select(
-        "lang", "source", F.substring_index("term", _BETWEEN, -1).alias("term"), "n")
+    name, term = F.col("name"), F.substring_index("name", _BETWEEN, -1)
+    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "name")).select(
+        "index", term.alias("term"), F.left(name, F.length(name) - F.length(term) - 1).alias("lang"))
+    rows = vocabulary.toArrow()
+    if not rows.num_rows:
+        return docs.select("lang", "source", F.lit("").alias("term"), F.lit(0).cast("long").alias("n")).limit(0)
+    keys = _keys(split_words(rows["term"], NO_TERM).hashes(), rows["lang"], np.arange(rows.num_rows))
+    order = np.argsort(keys)
+    known = spark.sparkContext.broadcast((keys[order], rows["index"].to_numpy()[order].astype(np.int64)))
+    counts = docs.select("lang", "source", "text").mapInArrow(
+        lambda batches: _vector_sums(batches, known), "lang string, source string, index int, n long")
+    counts = counts.groupBy("lang", "source", "index").agg(F.sum("n").alias("n"))
+    return counts.join(vocabulary.drop("lang"), "index").select("lang", "source", "term", "n")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
