@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.session import run_dir
 from basketlab.sources.tables import Tables
-from basketlab.streaming import cart_stream, notifications, status_stream
+from basketlab.streaming import cart_demand, cart_stream, notifications, status_stream
 
 
 def status_change_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -43,10 +43,28 @@ def cart_state_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Cart contents kept up to date from the cart command stream."""
     out = out_dir or run_dir(spark, "cart_state_stream")
     products = Tables(spark, base_dir).products
-    return cart_stream.run_cart_state(spark, base_dir, products, f"{out}/snapshots",
+    return cart_stream.run_cart_state(spark, base_dir, products, f"{out}/contents",
                                       f"{out}/_checkpoint", files_per_batch)
 
 
+def cart_demand_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """What shoppers add to their carts per hour and department, from the cart command stream."""
+    out = out_dir or run_dir(spark, "cart_demand_stream")
+    return cart_demand.run_cart_demand(spark, base_dir, Tables(spark, base_dir).products, out,
+                                       f"{out}/_checkpoint", files_per_batch)
+
+
+CART_DEMAND_STREAM_SQL = r"""
+SELECT date_trunc('hour', e.at) AS hour_start, p.department_id, count(*) AS adds, sum(e.quantity)::bigint AS quantity,
+       count(DISTINCT e.cart_id) AS carts
+FROM (SELECT DISTINCT ON (event_id) * FROM cart_events ORDER BY event_id) e
+JOIN (SELECT DISTINCT product_id, department_id FROM products) p USING (product_id)
+WHERE lower(trim(e.command)) = 'add' AND e.quantity > 0
+GROUP BY 1, 2
+"""
+
+
 def notification_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Unread notifications per micro-batch of the status stream."""

@@ -1,11 +1,10 @@
 """Cart contents kept up to date from the cart command stream.
 
-State per cart: the current lines and a version counter. Each micro-batch applies the cart's new commands in arrival
-order and emits a full snapshot of every touched cart (an empty cart as one
-row with a null product). The contents table is upserted merge-on-read: the
-snapshot rows are appended under the cart's new version, and the current
-contents are the rows of each cart's latest version. Writing is therefore
-proportional to the touched carts, never to the whole table.
+Each cart has its own state, its current lines. A micro-batch applies the new
+commands of the carts it touches in arrival order and hands on their whole new
+contents, which replace the old ones in the contents table. That table is
+partitioned by a hash of the cart id, and a batch rewrites only the partitions with
+carts it touches. An empty cart is one row without a product.
 """
 
 from __future__ import annotations
@@ -13,28 +12,25 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from basketlab.functions import columns as C
 from basketlab.operators.carts import COMMANDS
 from basketlab.streaming.status_stream import read_stream
+from basketlab.streaming.upserts import keep_state_on_disk, update_partitions
 
 # The state functions run in Python workers; ship this module with them by value so
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SNAPSHOT_SCHEMA = "cart_id long, version long, user_id long, product_id long, quantity int"
-STATE_SCHEMA = ("cart_ids array<long>, versions array<long>, user_ids array<long>, "
-                "line_carts array<long>, line_products array<long>, line_quantities array<int>")
+_LINES = "products array<long>, quantities array<int>"
 
 
-def _commands(events: DataFrame, products: DataFrame, buckets: int) -> DataFrame:
-    """Commands as rows ordered by (arrived_at, event_id, sub), keyed by cart bucket.
+def _commands(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Commands as rows ordered by (arrived_at, event_id, sub).
 
     Re-sent events are dropped by event id, however late they come again. A
     replace becomes a clear (sub 0) followed by one add per line (sub 1..),
@@ -56,89 +52,67 @@ def _commands(events: DataFrame, products: DataFrame, buckets: int) -> DataFrame
         F.col("line.quantity").alias("quantity"), (F.col("pos") + 1).alias("sub"))
     rows = single.unionByName(clear).unionByName(lines)
     return rows.join(known, "product_id", "left").select(
-        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"),
         "event_id", "cart_id", "user_id", "cmd", "product_id", "quantity", "sub",
         F.coalesce("known", F.lit(False)).alias("known"),
         F.unix_micros("arrived_at").alias("arrived_us"))
 
 
-def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All carts of one hash bucket: apply their new commands in arrival order."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
-    carts: dict[int, list] = {}
-    if state.exists:
-        c_ids, versions, users, l_carts, l_products, l_qty = state.get
-        carts = {int(c): [int(v), int(u), {}] for c, v, u in zip(c_ids, versions, users)}
-        for c, p, q in zip(l_carts, l_products, l_qty):
-            carts[int(c)][2][int(p)] = int(q)
-    pdf = pdf.drop_duplicates(["event_id", "sub"])
-    cols = {c: pdf[c].to_numpy() for c in ("cart_id", "user_id", "cmd", "product_id",
-                                           "quantity", "known", "arrived_us", "event_id", "sub")}
-    touched = set()
-    for i in np.lexsort((cols["sub"], cols["event_id"], cols["arrived_us"], cols["cart_id"])):
-        cid, uid = int(cols["cart_id"][i]), int(cols["user_id"][i])
-        cur = carts.get(cid)
-        if cur is None:
-            cur = carts[cid] = [0, uid, {}]
-        cur[1] = max(cur[1], uid)
-        touched.add(cid)
-        cmd, cart = cols["cmd"][i], cur[2]
-        p = None if pd.isna(cols["product_id"][i]) else int(cols["product_id"][i])
-        q = None if pd.isna(cols["quantity"][i]) else int(cols["quantity"][i])
-        known = bool(cols["known"][i])
-        if cmd == "add":
-            if known and q is not None and q > 0:
-                cart[p] = cart.get(p, 0) + q
-        elif cmd == "set":
-            if known and q is not None:
-                if q <= 0:
-                    cart.pop(p, None)
-                else:
-                    cart[p] = q
-        elif cmd == "remove":
-            cart.pop(p, None)
-        elif cmd in ("clear", "checkout"):
-            cart.clear()
-    snap = []
-    for cid in sorted(touched):
-        cur = carts[cid]
-        cur[0] += 1
-        items = sorted(cur[2].items())
-        snap += [(cid, cur[0], cur[1], p, q) for p, q in items] or [(cid, cur[0], cur[1], None, None)]
-    ids = sorted(carts)
-    lines = [(c, p, q) for c in ids for p, q in sorted(carts[c][2].items())]
-    state.update((ids, [carts[c][0] for c in ids], [carts[c][1] for c in ids],
-                  [x[0] for x in lines], [x[1] for x in lines], [x[2] for x in lines]))
-    yield pd.DataFrame(snap, columns=["cart_id", "version", "user_id", "product_id", "quantity"])
-
-
-def cart_snapshots(events: DataFrame, products: DataFrame, buckets: int = 1024) -> DataFrame:
-    """Streaming snapshots of touched carts per micro-batch.
-
-    State is keyed by a hash bucket of the cart id (one Python call per
-    touched bucket and micro-batch). ``buckets`` is part of the state key: it
-    must stay the same for the life of a checkpoint.
-    """
-    return _commands(events, products, buckets).groupBy("bucket").applyInPandasWithState(
-        _apply, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+class Cart(StatefulProcessor):
+    """Applies a cart's new commands, in arrival order, to its lines."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.contents = handle.getValueState("contents", f"user_id long, {_LINES}")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+        user, products, quantities = self.contents.get() or (None, [], [])
+        lines = dict(zip(products, quantities))
+        for r in sorted(rows, key=lambda r: (r.arrived_us, r.event_id, r.sub)):
+            user = r.user_id if user is None else max(user, r.user_id)
+            counts = r.known and r.quantity is not None
+            if r.cmd == "add" and counts and r.quantity > 0:
+                lines[r.product_id] = lines.get(r.product_id, 0) + r.quantity
+            elif r.cmd == "set" and counts and r.quantity > 0:
+                lines[r.product_id] = r.quantity
+            elif r.cmd == "remove" or r.cmd == "set" and counts:
+                lines.pop(r.product_id, None)
+            elif r.cmd in ("clear", "checkout"):
+                lines.clear()
+        self.contents.update((user, list(lines), list(lines.values())))
+        yield Row(cart_id=key[0], user_id=user, products=list(lines), quantities=list(lines.values()))
+
+    def close(self) -> None:
+        pass
 
 
-def current_contents(snapshots: DataFrame) -> DataFrame:
-    """Current cart lines: the rows of each cart's latest snapshot version."""
-    latest = snapshots.groupBy("cart_id").agg(F.max("version").alias("version"))
-    return snapshots.join(latest, ["cart_id", "version"]).filter(F.col("product_id").isNotNull()) \
-        .select("cart_id", "user_id", "product_id", "quantity")
+def cart_contents(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The whole new contents of every cart that a micro-batch touches, one row for a line."""
+    keep_state_on_disk(events.sparkSession)
+    carts = _commands(events, products).groupBy("cart_id").transformWithState(
+        Cart(), f"cart_id long, user_id long, {_LINES}", "Append", "None")
+    return carts.select("cart_id", "user_id", F.inline_outer(F.arrays_zip(
+        F.col("products").alias("product_id"), F.col("quantities").alias("quantity"))))
+
+
+def _replace_carts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.join(changes.select("cart_id").distinct(), "cart_id", "left_anti").unionByName(changes)
 
 
 def run_cart_state(spark: SparkSession, folder: str, products: DataFrame, out_dir: str,
                    checkpoint: str, files_per_batch: int | None = None,
-                   name: str = "cart_events") -> DataFrame:
-    """Run the cart stream over the available files, upsert the contents table
-    under ``out_dir`` and return the current contents."""
-    q = (cart_snapshots(read_stream(spark, folder, name, files_per_batch), products)
-         .writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
+                   name: str = "cart_events", partitions: int = 64) -> DataFrame:
+    """Run the cart stream over the available files, update the contents table at
+    ``out_dir`` in place and return the current contents.
+
+    ``partitions`` is part of the table's layout: it must stay the same for its life.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("part", F.pmod(F.xxhash64("cart_id"), F.lit(partitions)).cast("int")).persist()
+        update_partitions(out_dir, "part", batch_id, batch, _replace_carts)
+        batch.unpersist()
+
+    q = (cart_contents(read_stream(spark, folder, name, files_per_batch), products)
+         .writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+         .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
-    return current_contents(spark.read.schema(SNAPSHOT_SCHEMA).parquet(out_dir))
+    table = spark.read.schema("cart_id long, user_id long, product_id long, quantity int, part int").parquet(out_dir)
+    return table.drop("part").where("product_id is not null")

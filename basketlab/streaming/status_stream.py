@@ -1,13 +1,12 @@
 """Order status changes from the status event stream.
 
-Per order the state holds the last accepted status and the largest accepted
-event time. A re-sent event counts once, however late it comes again. An
-event whose time is earlier than the order's largest earlier time is *late*:
-it is emitted with ``late = true`` and changes nothing. Other events are
-emitted only when the status really changes. Nothing is dropped for being
-late and no order is forgotten, so the result does not depend on how the
-events are dealt into batches. Both states grow with the log; for a long-lived
-stream choose Spark's RocksDB state store, which keeps them on disk.
+Each order has its own state: the last accepted status and the largest accepted
+event time. A micro-batch reads and writes the state of the orders it touches and
+of no others. A re-sent event counts once, however late it comes again. An event
+whose time is earlier than the order's largest earlier time is *late*: it is
+emitted with ``late = true`` and changes nothing. Other events are emitted only
+when the status really changes. Nothing is dropped for being late and no order is
+forgotten, so the result does not depend on how the events are dealt into batches.
 """
 
 from __future__ import annotations
@@ -15,15 +14,14 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from basketlab.functions import columns as C
 from basketlab.sources.tables import SCHEMAS
+from basketlab.streaming.upserts import keep_state_on_disk
 
 # The state functions run in Python workers; ship this module with them by value so
 # workers need no installed copy of the package.
@@ -31,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = ("event_id long, order_id long, old_status string, new_status string, "
                  "changed_at timestamp, late boolean")
-STATE_SCHEMA = "order_ids array<long>, last_status array<string>, max_changed array<long>"
 _STATE_OUTPUT = ("event_id long, order_id long, old_status string, new_status string, "
                  "changed_us long, late boolean")
 
@@ -54,58 +51,36 @@ def valid_events(events: DataFrame) -> DataFrame:
         .filter(F.col("status").isNotNull())
 
 
-_OUT_COLUMNS = ["event_id", "order_id", "old_status", "new_status", "changed_us", "late"]
-
-
-def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All orders of one hash bucket: apply the bucket's new events per order in
-    arrival order against the orders' kept state."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts)
-    orders: dict[int, list] = {}
-    if state.exists:
-        orders = {int(o): [st, mx] for o, st, mx in zip(*state.get)}
-    ids = pdf["event_id"].to_numpy()
-    oids = pdf["order_id"].to_numpy()
-    arrived = pdf["arrived_us"].to_numpy()
-    changed = pdf["changed_us"].to_numpy()
-    statuses = pdf["status"].to_numpy()
-    out_id, out_order, out_old, out_new, out_ts, out_late = [], [], [], [], [], []
-    for i in np.lexsort((ids, arrived, oids)):
-        eid, oid = int(ids[i]), int(oids[i])
-        ts, st = int(changed[i]), statuses[i]
-        cur = orders.setdefault(oid, [None, None])
-        if cur[1] is not None and ts < cur[1]:
-            out_id.append(eid), out_order.append(oid), out_old.append(None)
-            out_new.append(st), out_ts.append(ts), out_late.append(True)
-            continue
-        cur[1] = ts
-        if st != cur[0]:
-            out_id.append(eid), out_order.append(oid), out_old.append(cur[0])
-            out_new.append(st), out_ts.append(ts), out_late.append(False)
-        cur[0] = st
-    state.update((list(orders), [v[0] for v in orders.values()], [v[1] for v in orders.values()]))
-    yield pd.DataFrame({"event_id": out_id, "order_id": out_order, "old_status": out_old,
-                        "new_status": out_new, "changed_us": out_ts, "late": out_late},
-                       columns=_OUT_COLUMNS)
-
-
-def status_changes(events: DataFrame, buckets: int = 1024) -> DataFrame:
+class OrderStatus(StatefulProcessor):
+    """Applies an order's new events, in arrival order, to its last status and time."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "status string, changed_us long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+        status, latest = self.last.get() or (None, None)
+        for event in sorted(rows, key=lambda r: (r.arrived_us, r.event_id)):
+            late = latest is not None and event.changed_us < latest
+            if late or event.status != status:
+                yield Row(event_id=event.event_id, order_id=key[0], old_status=None if late else status,
+                          new_status=event.status, changed_us=event.changed_us, late=late)
+            if not late:
+                status, latest = event.status, event.changed_us
+        self.last.update((status, latest))
+
+    def close(self) -> None:
+        pass
+
+
+def status_changes(events: DataFrame) -> DataFrame:
     """Streaming status changes per order (see module doc).
 
-    State is keyed by a hash bucket of the order id, each bucket holding the
-    state of its orders, so a micro-batch makes one Python call per touched
-    bucket instead of one per order. ``buckets`` is part of the state key: it
-    must stay the same for the life of a checkpoint (choose it for the number of
-    live orders when the stream starts). Only integer and string columns cross
-    into Python.
+    Only integer and string columns cross into Python.
     """
+    keep_state_on_disk(events.sparkSession)
     ev = valid_events(events.dropDuplicates(["event_id"])).select(
-        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
-        "event_id", "order_id", "status", "changed_us",
-        F.unix_micros("arrived_at").alias("arrived_us"))
-    changes = ev.groupBy("bucket").applyInPandasWithState(
-        _apply, _STATE_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        "event_id", "order_id", "status", "changed_us", F.unix_micros("arrived_at").alias("arrived_us"))
+    changes = ev.groupBy("order_id").transformWithState(OrderStatus(), _STATE_OUTPUT, "Append", "None")
     return changes.select("event_id", "order_id", "old_status", "new_status",
                           F.timestamp_micros("changed_us").alias("changed_at"), "late")
 

@@ -64,9 +64,9 @@ def test_cart_stream_restart_matches_fold(spark, scratch, folder):
     out = f"{scratch}/out"
     products = Tables(spark, base).products
     from basketlab.streaming import cart_stream
-    cart_stream.run_cart_state(spark, src, products, f"{out}/snapshots", f"{out}/_checkpoint", 1)
+    cart_stream.run_cart_state(spark, src, products, f"{out}/contents", f"{out}/_checkpoint", 1)
     _show(names[2:])
-    got = cart_stream.run_cart_state(spark, src, products, f"{out}/snapshots", f"{out}/_checkpoint", 1)
+    got = cart_stream.run_cart_state(spark, src, products, f"{out}/contents", f"{out}/_checkpoint", 1)
     want = carts.cart_fold(spark, base)
     assert diff(spark_rows(got), spark_rows(want)) is None
 
@@ -97,3 +97,45 @@ def test_late_resent_and_repeated_events(spark, scratch):
     rows = sorted((r["event_id"], r["old_status"], r["new_status"], r["late"]) for r in got.collect())
     assert rows == [(1, None, "pending", False), (2, "pending", "shipped", False),
                     (3, None, "processing", True), (5, "shipped", "delivered", False)]
+
+
+def test_cart_demand_in_batches_matches_one_batch(spark, scratch, sf001):
+    """Late events, and an event sent again in another batch, count in their own hour, once."""
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    names = _split("cart_events", sf001, src, 4)
+    _hide(names[2:])
+    streams.cart_demand_stream(spark, src, _with_products(sf001, src, scratch), 1)
+    _show(names[2:])
+    got = streams.cart_demand_stream(spark, src, scratch, 1)
+    assert diff(spark_rows(got), spark_rows(streams.cart_demand_stream(spark, sf001))) is None
+
+
+def _with_products(base, src, out):
+    pq.write_table(pq.read_table(f"{base}/products.parquet"), f"{src}/products.parquet")
+    return out
+
+
+def test_batch_run_again_counts_once(spark, scratch):
+    """A batch that failed before, during or after its swap leaves the table as if it had run once."""
+    from basketlab.streaming.upserts import update_partitions
+    table = f"{scratch}/t"
+
+    def add(stored, changes):
+        return stored.unionByName(changes).groupBy("id", "part").sum("n").withColumnRenamed("sum(n)", "n")
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "id long, n long, part int")
+
+    def rows():
+        return {(r.id, r.n) for r in spark.read.parquet(table).collect()}
+
+    update_partitions(table, "part", 0, batch((1, 5, 1), (2, 6, 2)), add)
+    untouched = {f: os.stat(f"{table}/part=2/{f}").st_mtime_ns for f in os.listdir(f"{table}/part=2")}
+    for _ in range(3):
+        update_partitions(table, "part", 1, batch((1, 10, 1), (3, 1, 1)), add)
+        assert rows() == {(1, 15), (2, 6), (3, 1)}
+    os.rename(f"{table}/part=1", f"{scratch}/lost")  # stopped between removing the old partition and the new one
+    update_partitions(table, "part", 1, batch((1, 10, 1), (3, 1, 1)), add)
+    assert rows() == {(1, 15), (2, 6), (3, 1)}
+    assert untouched == {f: os.stat(f"{table}/part=2/{f}").st_mtime_ns for f in os.listdir(f"{table}/part=2")}
