@@ -7,7 +7,8 @@ task instead of shipping and sorting the whole group in one task.
 
 De-duplication of tables whose copies are whole-row copies projects the
 needed columns first and then takes ``distinct()``: the scan reads only those
-columns and the distinct runs as a hash aggregate.
+columns and the distinct runs as a hash aggregate. Orders and lines are dealt out by
+order first, so the distinct and a following join of both share one shuffle.
 """
 
 from __future__ import annotations
@@ -46,9 +47,9 @@ def distinct_orders(shop_orders: DataFrame, cols=None) -> DataFrame:
     de-duplication, so the scan reads only them and the distinct is a hash
     aggregate on a few keys.
     """
-    if cols is None:
-        return shop_orders.distinct()
-    return shop_orders.select("order_id", *[c for c in cols if c != "order_id"]).distinct()
+    if cols is not None:
+        shop_orders = shop_orders.select("order_id", *[c for c in cols if c != "order_id"])
+    return shop_orders.repartition("order_id").distinct()
 
 
 def parsed_orders(shop_orders: DataFrame, cols=None) -> DataFrame:
@@ -59,7 +60,7 @@ def parsed_orders(shop_orders: DataFrame, cols=None) -> DataFrame:
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Order lines with exact repeated rows counted once."""
-    return order_lines.distinct()
+    return order_lines.repartition("order_id").distinct()
 
 
 def lines_with_orders(order_lines: DataFrame, shop_orders: DataFrame,

@@ -128,7 +128,8 @@ FEATURE_MATRIX_SQL = "WITH " + FEATURE_MATRIX_CTE + " SELECT * FROM fm"
 def up_features_serving(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair features as served from nested history, with the user columns."""
     t = Tables(spark, base_dir)
-    orders = B.distinct_orders(t.shop_orders)
+    orders = B.distinct_orders(t.shop_orders, ["user_id", "order_number", "days_since_prior_order", "order_dow",
+                                               "order_hour_of_day"])
     lines, _ = _prior(t)
     return FT.up_serving(lines, orders)
 
@@ -252,8 +253,7 @@ TRAINING_LABELS_SQL = "WITH " + LABELS_CTE + " SELECT * FROM labels"
 
 def keysets(shop_orders: DataFrame) -> DataFrame:
     """(split, user_id): 'train' and 'valid' for users with a train order, 'test' for test."""
-    o = B.distinct_orders(shop_orders).filter(F.col("eval_set").isin("train", "test")) \
-        .select("user_id", "eval_set").distinct()
+    o = shop_orders.filter(F.col("eval_set").isin("train", "test")).select("user_id", "eval_set").distinct()
     splits = F.when(F.col("eval_set") == "train", F.array(F.lit("train"), F.lit("valid"))) \
         .otherwise(F.array(F.lit("test")))
     return o.select(F.explode(splits).alias("split"), "user_id").distinct()

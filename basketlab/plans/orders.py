@@ -207,8 +207,7 @@ def order_details(spark: SparkSession, base_dir: str) -> DataFrame:
 def orders_by_status(spark: SparkSession, base_dir: str, status: str = "Shipped") -> DataFrame:
     """Orders whose trimmed, lower-cased status equals the parameter; 'all' keeps all."""
     t = Tables(spark, base_dir)
-    o = B.distinct_orders(t.shop_orders).select("order_id", "user_id",
-                                                C.norm_text("status").alias("status"))
+    o = B.distinct_orders(t.shop_orders, ["user_id", "status"]).withColumn("status", C.norm_text("status"))
     wanted = status.strip().lower()
     return o if wanted == "all" else o.filter(F.col("status") == wanted)
 
@@ -224,7 +223,7 @@ WHERE s = 'shipped'
 def status_counts_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per user and normalised status ('unknown' for null)."""
     t = Tables(spark, base_dir)
-    o = B.distinct_orders(t.shop_orders)
+    o = B.distinct_orders(t.shop_orders, ["user_id", "status"])
     return o.groupBy("user_id", F.coalesce(C.norm_text("status"), F.lit("unknown"))
                      .alias("status")).agg(F.countDistinct("order_id").alias("orders"))
 
@@ -313,7 +312,7 @@ LEFT JOIN (SELECT user_id, max(order_number) AS mx FROM shop_orders GROUP BY 1)
 
 def last_order_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's latest timed order (ties to the larger order id)."""
-    o = B.parsed_orders(Tables(spark, base_dir).shop_orders).filter(F.col("created_ts").isNotNull())
+    o = B.parsed_orders(Tables(spark, base_dir).shop_orders, ["user_id", "order_number"]).filter("created_ts is not null")
     best = B.first_by(o, ["user_id"], [F.col("created_ts"), F.col("order_id")],
                       ["order_id", "order_number", "created_ts"], pick=F.max)
     return best.select("user_id", "order_id", "order_number",
@@ -353,7 +352,7 @@ FROM o
 
 def order_dow_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored weekday and hour against the UTC creation time, both weekday conventions."""
-    o = B.parsed_orders(Tables(spark, base_dir).shop_orders).filter(F.col("created_ts").isNotNull())
+    o = B.parsed_orders(Tables(spark, base_dir).shop_orders, ["order_dow", "order_hour_of_day"]).filter("created_ts is not null")
     s0, m0, h = (C.utc_dow_sunday0("created_ts"), C.utc_dow_monday0("created_ts"),
                  C.utc_hour("created_ts"))
     return o.select("order_id", s0.alias("dow_sunday0"), m0.alias("dow_monday0"), h.alias("hour"),
@@ -431,7 +430,7 @@ def user_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: orders, lines, distinct products, items per order, mean gap,
     favourite weekday and hour (ties to the smallest)."""
     t = Tables(spark, base_dir)
-    o = B.distinct_orders(t.shop_orders)
+    o = B.distinct_orders(t.shop_orders, ["user_id", "days_since_prior_order", "order_dow", "order_hour_of_day"])
     per_user = o.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.avg("days_since_prior_order").alias("mean_gap_days"),
@@ -556,7 +555,7 @@ def last_activity(spark: SparkSession, base_dir: str,
     """Latest activity per shopper: latest order, else latest login, else a default."""
     t = Tables(spark, base_dir)
     logins = t.shoppers.groupBy("user_id").agg(F.max("last_login").alias("_login"))
-    orders = B.parsed_orders(t.shop_orders).groupBy("user_id").agg(
+    orders = B.parsed_orders(t.shop_orders, ["user_id"]).groupBy("user_id").agg(
         F.max("created_ts").alias("last_order_at"))
     j = logins.join(orders, "user_id", "left")
     return j.select(

@@ -82,8 +82,8 @@ CURRENT_STATUS_SQL = "WITH " + VALID_EVENTS_CTE + " SELECT * FROM cur"
 
 def apply_status(orders: DataFrame, current: DataFrame) -> DataFrame:
     """Orders whose current logged status differs from their normalised status."""
-    o = B.distinct_orders(orders).select("order_id", "user_id",
-                                         C.norm_text("status").alias("old_status"))
+    o = B.distinct_orders(orders, ["user_id", "status"]).select(
+        "order_id", "user_id", C.norm_text("status").alias("old_status"))
     return o.join(current.select("order_id", F.col("status").alias("new_status"),
                                  F.col("changed_at").alias("updated_at")), "order_id") \
         .filter(~F.col("old_status").eqNullSafe(F.col("new_status"))) \

@@ -4,7 +4,7 @@ what it wrote, so downstream steps read the table instead of recomputing it
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -64,16 +64,28 @@ def stored_table(like: DataFrame, path: str) -> DataFrame:
         return like.limit(0)
 
 
-def write_report(parts: dict[str, DataFrame], path: str, as_of: str) -> None:
-    """One dated JSON report: every part written as records under its name.
+def write_report(parts: dict[str, DataFrame], folder: str, as_of: str) -> str:
+    """Write one dated JSON file, ``report-<as_of>.json``, and return its path.
 
-    The parts are aggregates (a few rows per method and metric); each is
-    written as JSON lines by Spark under ``path/<part>`` and a small manifest
-    names the date and the parts.
+    It holds the date and, under its name, the rows of every part. Parts are aggregates
+    with a few rows per method and metric. Spark writes the file into a folder of its own,
+    and a rename puts it in its place, so a reader finds the whole report or none; a report
+    of the same date is replaced.
     """
-    for name, df in parts.items():
-        df.withColumn("as_of", F.lit(as_of).cast("date")).coalesce(1) \
-          .write.mode("overwrite").json(f"{path}/{name}")
     spark = next(iter(parts.values())).sparkSession
-    manifest = spark.createDataFrame([(as_of, json.dumps(sorted(parts)))], "as_of string, parts string")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{path}/_manifest")
+    report = spark.range(1).select(F.lit(as_of).alias("as_of"))
+    for name, df in parts.items():
+        order = [F.col(c) for c in df.columns]
+        report = report.crossJoin(df.agg(F.sort_array(F.collect_list(F.struct(*order))).alias(name)))
+    made = f"{folder}/_report-{uuid.uuid4().hex}"
+    report.coalesce(1).write.option("ignoreNullFields", "false").json(made)
+
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    fs = hadoop.Path(folder).getFileSystem(conf)
+    [written] = [f.getPath() for f in fs.listStatus(hadoop.Path(made)) if f.getPath().getName().startswith("part-")]
+    path = fs.makeQualified(hadoop.Path(f"{folder}/report-{as_of}.json"))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(written.toUri(), conf).rename(written, path, options)
+    fs.delete(hadoop.Path(made), True)
+    return path.toString()

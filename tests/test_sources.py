@@ -1,11 +1,13 @@
 """CSV sources and sinks on small files written by the tests (all rows are made up)."""
 
 import glob
+import json
 import os
 
 import pytest
 from pyspark.sql import types as T
 
+from basketlab.plans import evaluation
 from basketlab.sources import csv as S
 from basketlab.sources import sinks
 
@@ -65,9 +67,25 @@ def test_append_missing_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b")]
 
 
-def test_report_is_dated(spark, scratch):
-    m = spark.createDataFrame([("m", 10, 0.5)], "method string, k int, precision double")
-    sinks.write_report({"metrics": m}, f"{scratch}/report", "2025-12-31")
-    got = spark.read.json(f"{scratch}/report/metrics").collect()[0]
-    assert got["as_of"] == "2025-12-31" and got["precision"] == 0.5
-    assert os.path.isdir(f"{scratch}/report/_manifest")
+def test_report_is_one_dated_file(spark, scratch):
+    def report(as_of, precision):
+        m = spark.createDataFrame([("m", 10, precision), ("a", 5, None)], "method string, k int, precision double")
+        return sinks.write_report({"metrics": m, "overall": m.select("method"), "none": m.limit(0)}, f"{scratch}/report", as_of)
+
+    report("2025-12-30", 0.1)
+    report("2025-12-31", 0.5)
+    path = report("2025-12-31", 0.7)  # replaces the one before
+    assert sorted(f for f in os.listdir(f"{scratch}/report") if not f.startswith(".")) == [
+        "report-2025-12-30.json", "report-2025-12-31.json"]
+    with open(path.removeprefix("file:")) as f:
+        assert json.load(f) == {
+            "as_of": "2025-12-31", "overall": [{"method": "a"}, {"method": "m"}], "none": [],
+            "metrics": [{"method": "a", "k": 5, "precision": None}, {"method": "m", "k": 10, "precision": 0.7}]}
+
+
+def test_evaluation_report_holds_all_parts(spark, scratch, sf001):
+    rows = evaluation.evaluation_report(spark, sf001, out_dir=scratch).collect()
+    report = spark.read.json(f"{scratch}/report/report-2025-12-31.json").first()
+    assert sorted((r.method, r.k, r.recall) for r in rows) == [(r.method, r.k, r.recall) for r in report.metrics_at_k]
+    methods = {r.method for r in rows}
+    assert {r.method for r in report.overall} == methods and len(report.comparison) == 5 * len(methods)
