@@ -67,9 +67,6 @@ GROUP BY 1, 2
 
 def notification_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Unread notifications per micro-batch of the status stream."""
-    t = Tables(spark, base_dir)
+    """Every shopper's unread status notifications, from the status, order and shopper streams."""
     out = out_dir or run_dir(spark, "notification_stream")
-    return notifications.run_notifications(spark, base_dir, t.shop_orders, t.shoppers,
-                                           f"{out}/notifications", f"{out}/_checkpoint",
-                                           files_per_batch)
+    return notifications.run_notifications(spark, base_dir, f"{out}/notifications", f"{out}/_checkpoint", files_per_batch)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from basketlab.functions import columns as C
 from basketlab.operators.carts import COMMANDS
 from basketlab.streaming.status_stream import read_stream
-from basketlab.streaming.upserts import keep_state_on_disk, update_partitions
+from basketlab.streaming.upserts import keep_state_on_disk, replace_groups, update_partitions
 
 # The state functions run in Python workers; ship this module with them by value so
 # workers need no installed copy of the package.
@@ -93,10 +93,6 @@ def cart_contents(events: DataFrame, products: DataFrame) -> DataFrame:
         F.col("products").alias("product_id"), F.col("quantities").alias("quantity"))))
 
 
-def _replace_carts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes.select("cart_id").distinct(), "cart_id", "left_anti").unionByName(changes)
-
-
 def run_cart_state(spark: SparkSession, folder: str, products: DataFrame, out_dir: str,
                    checkpoint: str, files_per_batch: int | None = None,
                    name: str = "cart_events", partitions: int = 64) -> DataFrame:
@@ -107,7 +103,7 @@ def run_cart_state(spark: SparkSession, folder: str, products: DataFrame, out_di
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("part", F.pmod(F.xxhash64("cart_id"), F.lit(partitions)).cast("int")).persist()
-        update_partitions(out_dir, "part", batch_id, batch, _replace_carts)
+        update_partitions(out_dir, "part", batch_id, batch, replace_groups("cart_id"))
         batch.unpersist()
 
     q = (cart_contents(read_stream(spark, folder, name, files_per_batch), products)

@@ -1,46 +1,118 @@
-"""Unread status notifications per micro-batch of the status stream.
+"""Unread status notifications of every shopper, kept up to date from the status stream.
 
-Each micro-batch of valid status events is joined with the static orders
-(for the user) and the shoppers' last view mark; per order the latest change
-after the mark is kept (ties keep all). A re-sent event notifies once. Batches are written under their
-batch id, so a replayed batch overwrites its own output (exactly once).
+Orders, shoppers and status events are all read as streams, so a micro-batch reads
+only what is new. An order's state knows its shopper and holds events that came
+before the order did; a shopper's state knows when they last looked and the latest
+change of each of their orders. A batch hands on the whole new list of every shopper
+it touches, which replaces the old one in the notification table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from basketlab.operators import base as B
 from basketlab.streaming.status_stream import read_stream, valid_events
+from basketlab.streaming.upserts import keep_state_on_disk, replace_groups, update_partitions
+
+# The state functions run in Python workers; ship this module with them by value so
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_EVENT = "order_id long, event_id long, status string, changed_us long"
+
+
+class OrderOwner(StatefulProcessor):
+    """Hands an order's events on with its shopper, as soon as the order is known."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.user = handle.getValueState("user", "user_id long")
+        self.waiting = handle.getListState("waiting", _EVENT)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+        rows = list(rows)
+        known = self.user.get()
+        user = known[0] if known else next((r.user_id for r in rows if r.user_id is not None), None)
+        events = [(key[0], r.event_id, r.status, r.changed_us) for r in rows if r.event_id is not None]
+        if user is None:
+            self.waiting.appendList(events)
+            return
+        if not known:
+            self.user.update((user,))
+            if self.waiting.exists():
+                events += [tuple(e) for e in self.waiting.get()]
+                self.waiting.clear()
+        for order, event, status, changed in events:
+            yield Row(user_id=user, order_id=order, event_id=event, status=status, changed_us=changed)
+
+    def close(self) -> None:
+        pass
+
+
+class Unread(StatefulProcessor):
+    """A shopper's orders with their latest changes, and what of it is new to them."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "unread", "seen_us long, orders array<long>, events array<long>, statuses array<string>, changes array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+        seen, *columns = self.state.get() or (None, [], [], [], [])
+        latest: dict[int, dict[int, tuple]] = {}  # by order, then event
+        for order, event, status, changed in zip(*columns):
+            latest.setdefault(order, {})[event] = (status, changed)
+        for r in rows:
+            if r.event_id is None:
+                seen = r.seen_us if seen is None else max(seen, r.seen_us)
+                continue
+            have = latest.setdefault(r.order_id, {})
+            newest = max((changed for _, changed in have.values()), default=r.changed_us)
+            if r.changed_us > newest:
+                have.clear()
+            if r.changed_us >= newest:
+                have[r.event_id] = (r.status, r.changed_us)
+        flat = [(o, e, s, c) for o, events in latest.items() for e, (s, c) in events.items()]
+        self.state.update((seen, *([x[i] for x in flat] for i in range(4))))
+        new = [x for x in flat if seen is None or x[3] > seen]
+        for order, event, status, changed in new or [(None,) * 4]:
+            yield Row(user_id=key[0], order_id=order, event_id=event, status=status, changed_us=changed)
 
-OUTPUT_SCHEMA = ("batch_id long, user_id long, order_id long, event_id long, status string, "
-                 "changed_at timestamp")
+    def close(self) -> None:
+        pass
 
 
-def batch_notifications(batch: DataFrame, orders: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Unread notifications of one batch of valid events."""
-    seen = shoppers.groupBy("user_id").agg(F.max("last_notifications_viewed_at").alias("_seen"))
-    ev = batch.dropDuplicates(["event_id"]).join(orders, "order_id").join(seen, "user_id", "left") \
-        .filter(F.col("_seen").isNull() | (F.col("changed_at") > F.col("_seen")))
-    top = ev.groupBy("order_id").agg(F.max("changed_at").alias("changed_at"))
-    return ev.join(top, ["order_id", "changed_at"]) \
-        .select("user_id", "order_id", "event_id", "status", "changed_at")
+def unread_lists(events: DataFrame, shop_orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The unread notifications of each shopper whom a micro-batch touches; a row without an order if none."""
+    keep_state_on_disk(events.sparkSession)
+    output = f"user_id long, {_EVENT}"
+    changes = valid_events(events).select("order_id", "event_id", "status", "changed_us")
+    owned = changes.unionByName(shop_orders.select("order_id", "user_id"), allowMissingColumns=True).groupBy(
+        "order_id").transformWithState(OrderOwner(), output, "Append", "None")
+    marks = shoppers.where("last_notifications_viewed_at is not null").select(
+        "user_id", F.unix_micros("last_notifications_viewed_at").alias("seen_us"))
+    return owned.unionByName(marks, allowMissingColumns=True).groupBy("user_id").transformWithState(
+        Unread(), output, "Append", "None").withColumn("changed_at", F.timestamp_micros("changed_us")).drop("changed_us")
 
 
-def run_notifications(spark: SparkSession, folder: str, shop_orders: DataFrame,
-                      shoppers: DataFrame, out_dir: str, checkpoint: str,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Run the notification stream over the available files; return all batches' rows."""
-    orders = B.distinct_orders(shop_orders, ["order_id", "user_id"]).select("order_id", "user_id")
+def run_notifications(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
+                      files_per_batch: int | None = None, partitions: int = 64) -> DataFrame:
+    """Take in the files of ``folder`` that are new since the checkpoint; return all unread notifications.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_notifications(batch, orders, shoppers).withColumn("batch_id", F.lit(batch_id))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    ``partitions`` is part of the table's layout: it must stay the same for its life.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(partitions)).cast("int")).persist()
+        update_partitions(out_dir, "part", batch_id, batch, replace_groups("user_id"))
+        batch.unpersist()
 
-    q = (valid_events(read_stream(spark, folder, "status_log", files_per_batch).dropDuplicates(["event_id"]))
-         .writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    events, orders, shoppers = (read_stream(spark, folder, t, files_per_batch) for t in ("status_log", "shop_orders", "shoppers"))
+    q = (unread_lists(events, orders, shoppers).writeStream.foreachBatch(update)
+         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out_dir).select("batch_id", "user_id", "order_id", "event_id",
-                                              "status", "changed_at")
+    columns = "user_id long, order_id long, event_id long, status string, changed_at timestamp, part int"
+    return spark.read.schema(columns).parquet(out_dir).drop("part").where("order_id is not null")

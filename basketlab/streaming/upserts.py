@@ -49,3 +49,8 @@ def update_partitions(path: str, partition: str, batch_id: int, changes: DataFra
     (rows.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
     return rows
+
+
+def replace_groups(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge in which a batch brings all rows of each ``key`` that it touches."""
+    return lambda stored, changes: stored.join(changes.select(key).distinct(), key, "left_anti").unionByName(changes)

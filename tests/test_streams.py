@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from basketlab.plans import carts, streams
+from basketlab.plans import carts, status, streams
 from basketlab.sources.tables import Tables
 from basketlab.streaming import status_stream
 from compare import diff, spark_rows
@@ -71,10 +71,23 @@ def test_cart_stream_restart_matches_fold(spark, scratch, folder):
     assert diff(spark_rows(got), spark_rows(want)) is None
 
 
-def test_notification_stream_runs(spark, scratch, sf001):
-    got = streams.notification_stream(spark, sf001, out_dir=scratch)
-    assert got.count() > 0
-    assert set(got.columns) == {"batch_id", "user_id", "order_id", "event_id", "status", "changed_at"}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_notification_stream_matches_batch(spark, scratch, folder):
+    """Events that come before their order, view marks that come late, and a restart."""
+    base, src, out = f"{data_root()}/{folder}", f"{scratch}/in", f"{scratch}/out"
+    os.makedirs(src)
+    names = _split("status_log", base, src, 3)
+    for table in ("shop_orders", "shoppers"):
+        t = pq.read_table(f"{base}/{table}.parquet")
+        for i, at in enumerate((0, t.num_rows // 2)):
+            names.append(f"{src}/{table}-{i}.parquet")
+            pq.write_table(t.slice(at, t.num_rows // 2 + 1 if i else t.num_rows // 2), names[-1])
+    _hide(names[2::2])
+    streams.notification_stream(spark, src, out, 1)
+    _show(names[2::2])
+    got = streams.notification_stream(spark, src, out, 1)
+    want = status.status_notifications(spark, base)
+    assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None
 
 
 def test_late_resent_and_repeated_events(spark, scratch):
