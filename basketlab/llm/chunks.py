@@ -47,9 +47,10 @@ def whole(batches, **columns: pa.DataType) -> pa.Table:
 
 
 def sampled(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """About ``n`` rows, or all if there are fewer, chosen by a hash of their key."""
+    """About ``n`` rows, or all if there are fewer, chosen by a hash of their key, or of their text if it is null."""
     share = n / max(1, rows.count())
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+    lot = F.pmod(F.when(F.col(key).isNull(), F.xxhash64("text")).otherwise(F.xxhash64(key)), F.lit(1 << 30))
+    return rows if share >= 1 else rows.where(lot < int(share * (1 << 30)))
 
 
 def shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -65,7 +66,7 @@ def parts(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 def fitted(sample: DataFrame, fit, schema: str) -> tuple:
     """The one row that ``fit``, a function for mapInArrow, makes of a bounded sample."""
-    row = sample.coalesce(1).mapInArrow(fit, schema).first()
+    row = sample.repartition(1).mapInArrow(fit, schema).first()  # coalesce would read the whole table in one task
     if row is None:  # Spark runs no task for an empty table
         row = next(fit(iter(()))).to_pylist()[0].values()
     return tuple(row)

@@ -47,7 +47,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges = write_table(edges.where("a <> b").distinct(), run_dir(spark, "components"))
     before, now = None, state(edges)
     while now != before:  # the steps leave the edges as they are exactly when all components are stars
-        edges = write_table(_linked_to_least(_linked_to_least(edges, False), True), run_dir(spark, "components"))
+        for below in (False, True):
+            edges = write_table(_linked_to_least(edges, below), run_dir(spark, "components"))
         before, now = now, state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

@@ -90,13 +90,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
         total = target.agg(F.sum("share")).first()[0] or 1.0
         shares[name] = write_table(target.select(name, (F.col("share") / total).alias("share")), run_dir(spark, "mixture"))
     for _ in range(sweeps):
-        scaled = table.withColumn("before", F.col("mass"))
-        for name, share in shares.items():
-            now = scaled.groupBy(name).agg(F.sum("mass").alias("now"))
+        table = table.withColumn("before", F.col("mass"))
+        for name, share in shares.items():  # written each time, as the plan would double with every dimension
+            now = table.groupBy(name).agg(F.sum("mass").alias("now"))
             factor = now.join(share, name).select(name, (F.col("share") / F.nullif("now", F.lit(0.0))).alias("factor"))
-            scaled = scaled.join(factor, name, "left").withColumn(
-                "mass", F.col("mass") * F.coalesce("factor", F.lit(0.0))).drop("factor")
-        table = write_table(scaled, run_dir(spark, "mixture"))
+            table = write_table(table.join(factor, name, "left").withColumn(
+                "mass", F.col("mass") * F.coalesce("factor", F.lit(0.0))).drop("factor"), run_dir(spark, "mixture"))
         total, moved = table.agg(F.sum("before"), F.sum(F.abs(F.col("mass") - F.col("before")))).first()
         table = table.drop("before")
         if not total or moved < tolerance * total:

@@ -126,6 +126,14 @@ def test_language_stage_keeps_texts_when_no_language_is_known(spark, scratch):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {1, 2}
 
 
+def test_language_stage_fills_in_missing_languages(spark, scratch):
+    rng = random.Random(7)
+    rows = [(i, _prose(rng, lang, 30), lang if i % 5 else None) for i, lang in enumerate(["xx", "yy"] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, scratch).collect()}
+    assert got == {i: ("xx", "yy")[i % 2] for i in range(120)}
+
+
 def test_mixture_stage_keeps_documents_without_an_id(spark, scratch):
     rng = random.Random(6)
     rows = [(None, _prose(rng, "xx", 20), "xx", "s") for _ in range(60)]
