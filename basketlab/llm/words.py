@@ -129,7 +129,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHIT
 
 
 def slices(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], column: str = "text",
-           size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+           size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of at most 60,000 rows with about ``size`` bytes of text.
 
     A longer text stands alone.
