@@ -46,8 +46,14 @@ def _keys(terms: np.ndarray, langs, lang_of_term: np.ndarray) -> np.ndarray:
 
 
 def _vector_sums(batches, vocabulary):
-    """Sums of the sparse count vectors of documents, for each source in a batch."""
+    """Sums of the sparse count vectors of documents, for each source in a stretch of documents."""
     keys, index = vocabulary.value
+    held, rows = [], 0
+
+    def summed():
+        sums = pa.concat_tables(held).group_by(["source", "index"]).aggregate([("n", "sum")])
+        return sums.rename_columns(["source", "index", "n"]).to_batches()
+
     for part in slices(batches):
         words = split_words(part.column("text"), NO_TERM)
         found = _keys(words.hashes(), part.column("lang"), words.text)
@@ -56,9 +62,13 @@ def _vector_sums(batches, vocabulary):
         # The vectors: a cell for each document and term, and the term's count.
         cells, counts = np.unique(words.text[known] * (1 << 32) + index[at[known]], return_counts=True)
         doc, term = np.divmod(cells, 1 << 32)
-        sums = pa.table({"lang": part.column("lang").take(doc), "source": part.column("source").take(doc),
-                         "index": term.astype(np.int32), "n": counts}).group_by(["lang", "source", "index"]).aggregate([("n", "sum")])
-        yield from sums.rename_columns(["lang", "source", "index", "n"]).to_batches()
+        held.append(pa.table({"source": part.column("source").take(doc), "index": term.astype(np.int32), "n": counts}))
+        rows += len(cells)
+        if rows > 1_000_000:
+            yield from summed()
+            held, rows = [], 0
+    if held:
+        yield from summed()
 
 
 def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
@@ -84,9 +94,9 @@ def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast((keys[order], rows["index"].to_numpy()[order].astype(np.int64)))
     counts = docs.select("lang", "source", "text").mapInArrow(
-        lambda batches: _vector_sums(batches, known), "lang string, source string, index int, n long")
-    counts = counts.groupBy("lang", "source", "index").agg(F.sum("n").alias("n"))
-    return counts.join(vocabulary.drop("lang"), "index").select("lang", "source", "term", "n")
+        lambda batches: _vector_sums(batches, known), "source string, index int, n long")
+    counts = counts.groupBy("source", "index").agg(F.sum("n").alias("n"))  # an index belongs to one language
+    return counts.join(vocabulary, "index").select("lang", "source", "term", "n")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
