@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from basketlab.functions import columns as C
 from basketlab.operators.ordered import scan_within
+from basketlab.session import run_dir
+from basketlab.sources.sinks import write_table
 
 COMMANDS = ("add", "set", "remove", "clear", "replace", "checkout")
 CART_LEVEL = ("clear", "replace", "checkout")
@@ -31,7 +33,7 @@ def normalized_commands(cart_events: DataFrame, products: DataFrame) -> DataFram
     """Distinct events with a known command, the product's known flag and the segment.
 
     Columns: event_id, cart_id, user_id, cmd, product_id, quantity, lines,
-    arrived_at, known, segment (id of the cart-level command that opened the
+    at, arrived_at, known, segment (id of the cart-level command that opened the
     segment holding this event, -1 before any), closes (for cart-level
     commands: the segment they close).
     """
@@ -45,13 +47,17 @@ def normalized_commands(cart_events: DataFrame, products: DataFrame) -> DataFram
     s = scan_within(ev, "cart_id", [("arrived_at", False), ("event_id", False)],
                     carry={"_seg": "_opener"}, carry_before={"_prev": "_opener"})
     return s.select("event_id", "cart_id", "user_id", "cmd", "product_id", "quantity", "lines",
-                    "arrived_at", "known",
+                    "at", "arrived_at", "known",
                     F.coalesce("_seg", F.lit(NO_SEGMENT)).alias("segment"),
                     F.coalesce("_prev", F.lit(NO_SEGMENT)).alias("closes"))
 
 
-def segment_contents(cmds: DataFrame, products: DataFrame) -> DataFrame:
-    """Contents (quantity > 0) of every (cart, segment): cart_id, segment, product_id, quantity."""
+def line_commands(cmds: DataFrame, products: DataFrame) -> DataFrame:
+    """The valid commands on single products, as cart_id, segment, product_id, cmd, q, arrived_at, event_id.
+
+    A product that a replace puts into the cart is a command 'seed' without arrival
+    and event: it comes before all others of its segment, whose id is the replace's.
+    """
     known = products.select("product_id").distinct()
     seeds = (cmds.filter(F.col("cmd") == "replace")
              .select("cart_id", "segment", F.explode("lines").alias("l"))
@@ -71,7 +77,12 @@ def segment_contents(cmds: DataFrame, products: DataFrame) -> DataFrame:
     ).select("cart_id", "segment", "product_id", "cmd",
              F.when(F.col("cmd") == "remove", F.lit(0)).otherwise(F.greatest(q, F.lit(0)))
              .cast("long").alias("q"), "arrived_at", "event_id")
-    rows = line_cmds.unionByName(seeds)
+    return line_cmds.unionByName(seeds)
+
+
+def segment_contents(cmds: DataFrame, products: DataFrame) -> DataFrame:
+    """Contents (quantity > 0) of every (cart, segment): cart_id, segment, product_id, quantity."""
+    rows = line_commands(cmds, products)
     keys = ["cart_id", "segment", "product_id"]
     order = F.struct("arrived_at", "event_id")
     # Last set/remove per line (an aggregate with a map-side step), joined back
@@ -116,3 +127,70 @@ def checkout_contents(cart_events: DataFrame, products: DataFrame) -> DataFrame:
         "event_id", "cart_id", "user_id", "arrived_at",
         F.coalesce("items", F.array().cast("array<struct<product_id:bigint,quantity:int>>"))
         .alias("items"))
+
+
+def cart_changes(cmds: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each command changes: cart_id, event_id, and the products and cents it adds to the cart.
+
+    ``prices``: product_id and price; products without one are worth nothing. The sums
+    are kept in cents, so they stay exact. Commands that change neither are left out.
+    """
+    order = [("arrived_at", False), ("event_id", False)]
+    added = F.when(F.col("cmd").isin("add", "seed"), F.col("q")).otherwise(F.lit(0))
+    lines = line_commands(cmds, products).withColumn("line", F.struct("cart_id", "segment", "product_id")) \
+        .withColumn("added", added)
+    # After a set or remove a quantity is its value and all that was added since.
+    sums = scan_within(lines, "line", order, sum_before={"before": "added"}) \
+        .withColumn("before", F.coalesce("before", F.lit(0)))
+    sums = sums.withColumn("base", F.when(F.col("cmd").isin("set", "remove"), F.col("q") - F.col("before")))
+    steps = scan_within(sums, "line", order, carry={"base_now": "base"}, carry_before={"base_then": "base"})
+    then = F.coalesce("base_then", F.lit(0)) + F.col("before")
+    now = F.coalesce("base_now", F.lit(0)) + F.col("before") + F.col("added")
+    cents = F.coalesce((F.col("price") * 100).cast("long"), F.lit(0))
+    changed = (steps.select("cart_id", "segment", "product_id", F.coalesce("event_id", "segment").alias("event_id"),
+                            then.alias("then"), now.alias("now"))
+               .join(prices, "product_id", "left")
+               .groupBy("cart_id", "segment", "event_id").agg(
+                   F.sum((F.col("now") > 0).cast("int") - (F.col("then") > 0).cast("int")).alias("products"),
+                   F.sum((F.col("now") - F.col("then")) * cents).alias("cents")))
+    # A command that closes a segment takes out all that is in it.
+    emptied = (changed.groupBy("cart_id", "segment").agg(
+                   (-F.sum("products")).alias("products"), (-F.sum("cents")).alias("cents"))
+               .join(cmds.where(F.col("cmd").isin(*CART_LEVEL)).select("cart_id", F.col("closes").alias("segment"), "event_id"),
+                     ["cart_id", "segment"]))
+    return changed.unionByName(emptied).groupBy("cart_id", "event_id").agg(
+        F.sum("products").alias("products"), F.sum("cents").alias("cents")).where("products <> 0 or cents <> 0")
+
+
+def cart_visits(cart_events: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every stretch of commands during which a cart was not empty.
+
+    Returns cart_id, visit (from 1 within the cart), user_id and started_at of the command
+    that filled the cart, ended_at and outcome ('ordered' after a checkout, else 'emptied';
+    'open' while there is something in it), products and value just before the end, and
+    peak_value. Commands count in order of arrival, so a late one may give an ended_at
+    before started_at.
+    """
+    cmds = write_table(normalized_commands(cart_events, products), run_dir(cart_events.sparkSession, "cart_commands"))
+    rows = cart_changes(cmds, products, prices).join(
+        cmds.select("event_id", "user_id", "cmd", "at", "arrived_at"), "event_id")
+    order = [("arrived_at", False), ("event_id", False)]
+    held = scan_within(rows, "cart_id", order, sum_before={"had": "products", "had_cents": "cents"}) \
+        .fillna(0, ["had", "had_cents"]) \
+        .withColumn("has", F.col("had") + F.col("products")).withColumn("has_cents", F.col("had_cents") + F.col("cents")) \
+        .withColumn("starts", (F.col("had") == 0).cast("int"))
+    counted = scan_within(held, "cart_id", order, sum_before={"earlier": "starts"})
+    start, end = F.col("starts") == 1, F.col("has") == 0
+    visits = counted.withColumn("visit", (F.coalesce("earlier", F.lit(0)) + F.col("starts")).cast("int")) \
+        .groupBy("cart_id", "visit").agg(
+            F.max(F.when(start, F.struct("user_id", "at"))).alias("first"),
+            F.max(F.when(end, F.struct("at", "cmd", "had", "had_cents"))).alias("end"),
+            F.max_by(F.struct("has", "has_cents"), F.struct("arrived_at", "event_id")).alias("last"),
+            F.max("has_cents").alias("peak"))
+    ended = F.col("end").isNotNull()
+    return visits.select(
+        "cart_id", "visit", "first.user_id", F.col("first.at").alias("started_at"), F.col("end.at").alias("ended_at"),
+        F.when(~ended, "open").when(F.col("end.cmd") == "checkout", "ordered").otherwise("emptied").alias("outcome"),
+        F.when(ended, F.col("end.had")).otherwise(F.col("last.has")).cast("int").alias("products"),
+        (F.when(ended, F.col("end.had_cents")).otherwise(F.col("last.has_cents")) / 100).alias("value"),
+        (F.col("peak") / 100).alias("peak_value"))

@@ -125,6 +125,12 @@ def checkout_orders(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return accepted
 
 
+def cart_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cart from its first line to its end: ordered, emptied or still open, and what it was worth."""
+    t = Tables(spark, base_dir)
+    return K.cart_visits(t.cart_events, t.products, B.chosen_enriched(t.enriched_products).select("product_id", "price"))
+
+
 def suggest_for_carts(cart_lines: DataFrame, purchases: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products most similar to any product in each cart, but not in it.
 

@@ -61,6 +61,16 @@ def line_rules():
     )
 
 
+def with_line_defaults(order_lines: DataFrame) -> DataFrame:
+    """Order lines with position 1, reordered 0, quantity 1 and price 0 where they are missing."""
+    return order_lines.select(
+        "order_id", "product_id",
+        F.coalesce("add_to_cart_order", F.lit(1)).alias("add_to_cart_order"),
+        F.coalesce("reordered", F.lit(0)).alias("reordered"),
+        F.coalesce("quantity", F.lit(1)).alias("quantity"),
+        F.coalesce("price", F.lit(0.0)).alias("price"), "source_file")
+
+
 def load_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the lines of known orders and products; see ``write_checked_lines``."""
     t = Tables(spark, base_dir)
@@ -77,12 +87,7 @@ def write_checked_lines(order_lines: DataFrame, shop_orders: DataFrame, products
     the quarantine and total_items per order.
     """
     # Defaults first, then identical lines count once.
-    lines = order_lines.select(
-        "order_id", "product_id",
-        F.coalesce("add_to_cart_order", F.lit(1)).alias("add_to_cart_order"),
-        F.coalesce("reordered", F.lit(0)).alias("reordered"),
-        F.coalesce("quantity", F.lit(1)).alias("quantity"),
-        F.coalesce("price", F.lit(0.0)).alias("price"), "source_file").distinct()
+    lines = with_line_defaults(order_lines).distinct()
     orders = B.distinct_orders(shop_orders, ["order_id"]).select("order_id", F.lit(True).alias("_o"))
     products = B.distinct_products(products, ["product_id"]).select("product_id", F.lit(True).alias("_p"))
     checked = lines.join(orders, "order_id", "left").join(products, "product_id", "left")

@@ -1,4 +1,4 @@
-"""Sales reporting: what each department sells per month."""
+"""Sales reporting: what each department sells per month, and how many shoppers come back."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ from basketlab.sources.tables import Tables
 NOT_SOLD = ("cancelled", "failed")
 
 
+def sold_orders(orders: DataFrame) -> DataFrame:
+    """Orders with a creation time that were neither cancelled nor failed."""
+    return orders.filter(F.col("created_ts").isNotNull() & ~C.status_or_pending("status").isin(*NOT_SOLD))
+
+
 def monthly_sales(orders: DataFrame, lines: DataFrame, products: DataFrame,
                   departments: DataFrame) -> DataFrame:
     """Orders, units and revenue per month and department.
@@ -23,9 +28,7 @@ def monthly_sales(orders: DataFrame, lines: DataFrame, products: DataFrame,
     order is summed up on its own first, so counting distinct orders needs no
     second copy of the lines and a large department is spread over all tasks.
     """
-    sold = orders.filter(F.col("created_ts").isNotNull()
-                         & ~C.status_or_pending("status").isin(*NOT_SOLD)).select(
-        "order_id", F.trunc("created_ts", "month").alias("month"))
+    sold = sold_orders(orders).select("order_id", F.trunc("created_ts", "month").alias("month"))
     per_order = (lines.filter((F.col("price") > 0) & (F.col("quantity") > 0))
                  .join(B.distinct_products(products, ["department_id"]), "product_id")
                  .groupBy("order_id", "department_id")
@@ -62,3 +65,37 @@ SELECT r.month, r.department_id, d.department, r.orders, r.units, r.revenue,
 FROM r LEFT JOIN departments d USING (department_id)
 LEFT JOIN r b ON b.department_id IS NOT DISTINCT FROM r.department_id AND b.month + INTERVAL 1 MONTH = r.month
 """
+
+
+def monthly_retention(orders: DataFrame) -> DataFrame:
+    """Of the shoppers who first ordered in a month, those who ordered in each month since.
+
+    ``orders`` has user_id, created_ts and status. They shrink to one row per
+    shopper and month before anything is compared, so no shopper's orders meet in a window.
+    """
+    months = sold_orders(orders).groupBy("user_id", F.trunc("created_ts", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    joined = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    rows = joined.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("orders").alias("orders"))
+    first = F.first("active").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return rows.withColumn("shoppers", first).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "shoppers", "active", "orders", (F.col("active") / F.col("shoppers")).alias("retention"))
+
+
+def shopper_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many shoppers of each starting month order again in the months after it."""
+    return monthly_retention(B.parsed_orders(Tables(spark, base_dir).shop_orders, ["user_id", "status"]))
+
+
+SHOPPER_RETENTION_SQL = "WITH " + ORDERS_CTE + r""",
+m AS (SELECT user_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n FROM o
+      WHERE ts IS NOT NULL AND coalesce(lower(regexp_replace(status, '^\s+|\s+$', '', 'g')), 'pending') NOT IN ('cancelled', 'failed')
+      GROUP BY 1, 2),
+c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS shoppers FROM c GROUP BY 1)
+SELECT c.cohort AS cohort_month, CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS months_since, s.shoppers,
+       count(*) AS active, CAST(sum(m.n) AS BIGINT) AS orders, count(*) / s.shoppers AS retention
+FROM m JOIN c ON m.user_id IS NOT DISTINCT FROM c.user_id JOIN s ON s.cohort = c.cohort GROUP BY c.cohort, m.month, s.shoppers
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pandas as pd
 
 
-def replay(events: pd.DataFrame, known_products: set, shoppers: set, max_order: dict):
-    """Return (final rows, checkout rows) by applying events in arrival order per cart."""
+def replay(events: pd.DataFrame, known_products: set, shoppers: set, max_order: dict, watch=None):
+    """Return (final rows, checkout rows) by applying events in arrival order per cart.
+
+    ``watch`` is called after each event with the event and the cart before and after it."""
     ev = events.drop_duplicates("event_id").copy()
     ev["cmd"] = ev["command"].str.strip().str.lower()
     ev = ev[ev["cmd"].isin(["add", "set", "remove", "clear", "replace", "checkout"])]
@@ -18,6 +20,7 @@ def replay(events: pd.DataFrame, known_products: set, shoppers: set, max_order:
     for r in ev.itertuples(index=False):
         cart = carts.setdefault(r.cart_id, {})
         users[r.cart_id] = max(users.get(r.cart_id, r.user_id), r.user_id)
+        before = dict(cart)
         p = None if pd.isna(r.product_id) else int(r.product_id)
         q = None if pd.isna(r.quantity) else int(r.quantity)
         if r.cmd == "add":
@@ -49,6 +52,8 @@ def replay(events: pd.DataFrame, known_products: set, shoppers: set, max_order:
                                   int(max_order.get(r.user_id, 0)) + n, len(items),
                                   tuple((int(a), int(b)) for a, b in items), "pending"))
             cart.clear()
+        if watch:
+            watch(r, before, cart)
     final = [(int(c), int(users[c]), int(p), int(q)) for c, cart in carts.items()
              for p, q in cart.items() if q > 0]
     return final, checkouts

@@ -141,12 +141,14 @@ def test_catch_up(spark, now_day, expected_day):
 
 def test_reschedule_start_in_future_and_now(spark):
     now = day(10)
-    u = spark.createDataFrame([(1, None), (2, None)], "user_id long, order_notifications_next_scheduled_time timestamp")
-    changes = spark.createDataFrame([(1, day(12), 7), (2, now, 7)], "user_id long, start timestamp, interval_days int")
+    changes = spark.createDataFrame([(1, day(12), 7), (2, now, 7), (3, None, 3), (4, None, None), (5, None, 400)],
+                                    "user_id long, start timestamp, interval_days int")
     got = {r["user_id"]: r["next_scheduled"].replace(tzinfo=None)
-           for r in users.apply_settings(u, changes, now).collect()}
+           for r in users.apply_settings(changes, now).collect()}
     assert got[1] == day(12).replace(tzinfo=None)
     assert got[2] == day(17).replace(tzinfo=None)
+    assert got[3] == day(13).replace(tzinfo=None)
+    assert got.keys() == {1, 2, 3}
 
 
 # -------------------------------------------------------------------- status
