@@ -331,54 +331,78 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         words, times = _summed(np.concatenate([*words, [END]]), np.concatenate([*times, [ends]]))
         return *_summed(np.concatenate(grams), np.concatenate(seen)), words, times
 
-    def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys shard by shard, in order within each, and the bounds between shards."""
-        shard = ((mix(keys) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(
-            np.uint16 if shards < 1 << 16 else np.uint32)
-        return (np.argsort(shard, kind="stable"),
-                np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))]))
+    def dealt(homes: np.ndarray, bit=0) -> tuple[np.ndarray, np.ndarray]:
+        """The order that puts keys shard by shard, then bit by bit, and the bounds between shards."""
+        shard = (mix(homes) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        place = (shard * np.uint64(9) + np.uint64(bit)).astype(np.uint16 if 9 * shards < 1 << 16 else np.uint32)
+        return (np.argsort(place, kind="stable"),
+                np.concatenate([[0], np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))]))
 
     def ask(texts: pa.Table) -> pa.Table:
+        """The grams of every order and the words of a chunk. All grams with the same context meet
+        in one shard, which works out the bit contexts; those would be several times as many keys."""
         grams, seen, words, times = statistics(texts)
-        known = _contexts(grams, seen)
-        keys = np.concatenate([known.keys, words])
-        order, bounds = dealt(keys)
+        keys, counts = [], []
+        for order in ORDERS:
+            short, place = np.unique(grams & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            keys.append(short | np.uint64(order << 56))
+            counts.append(np.bincount(place, seen, len(short)).astype(np.int64))
+        keys, counts = np.concatenate([*keys, words]), np.concatenate([*counts, times])
+        order, bounds = dealt(np.where(keys < WORD, keys >> np.uint64(8), keys))
         groups = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        columns = {"keys": pa.array([planes(keys[x]) for x in groups], pa.binary())}
-        for i, (name, of_words) in enumerate((("zeros", 0 * times), ("ones", times))):
-            counts = np.concatenate([known.counts[:, i], of_words])
-            columns[name] = pa.array([planes(narrow(counts[x])) for x in groups], pa.binary())
-        # What the chunk itself needs again travels along, a piece with each shard.
-        own = planes(np.concatenate([np.array(x, np.uint64) for x in ([len(grams)], grams, seen, words)]))
-        cut = [len(own) * i // shards for i in range(shards + 1)]
-        columns["own"] = pa.array([own[a:b] for a, b in zip(cut[:-1], cut[1:])], pa.binary())
         return pa.table({"chunk": pa.array([texts["chunk"][0].as_py()] * shards, pa.int32()),
-                         "shard": pa.array(range(shards), pa.int32()), **columns})
+                         "shard": pa.array(range(shards), pa.int32()),
+                         "keys": pa.array([planes(keys[x]) for x in groups], pa.binary()),
+                         "times": pa.array([planes(narrow(counts[x])) for x in groups], pa.binary())})
 
     def answer(asked: pa.Table) -> pa.Table:
+        """The corpus-wide counts of zeros and ones in the contexts that each chunk's grams meet, bit
+        by bit, then those of its words; its longest grams and words go back with them."""
         keys, sizes = from_planes(asked["keys"], np.uint64)
-        order = np.argsort(keys)
-        starts = group_starts(keys[order])
         bounds = np.concatenate([[0], np.cumsum(sizes)])
-        columns = {}
-        for name in ("zeros", "ones"):
-            counts = widened(asked[name], bounds, sizes, np.int64)
-            if len(starts):
-                total = np.add.reduceat(counts[order], starts)
-                counts[order] = np.repeat(total, np.diff(np.append(starts, len(keys))))
-            columns[name] = pa.array([planes(narrow(counts[a:b])) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-        words = int(((keys[order][starts] >= WORD) & (total > 0)).sum()) if len(starts) else 0
-        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"], **columns, "own": asked["own"],
-                         "words": pa.array([words] + [0] * (len(sizes) - 1), pa.int64())})
+        times = widened(asked["times"], bounds, sizes, np.int64)
+        distinct, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, times, len(distinct)).astype(np.int64)
+        n = int(np.searchsorted(distinct, WORD))
+        chunks = [(slice(a, b), place[a:b][keys[a:b] < WORD], place[a:b][keys[a:b] >= WORD])
+                  for a, b in zip(bounds[:-1], bounds[1:])]
+        counts = [([], []) for _ in chunks]
+        for bit in range(8 if n else 0):
+            starts = group_starts(distinct[:n] >> np.uint64(8 - bit))
+            context = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
+            one = total[:n] * ((distinct[:n] >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
+            ones = np.add.reduceat(one, starts)
+            zeros = np.add.reduceat(total[:n], starts) - ones
+            for (_, grams, _), own in zip(chunks, counts):
+                met = context[grams]
+                met = met[group_starts(met)]
+                own[0].append(zeros[met])
+                own[1].append(ones[met])
+        columns = {"zeros": [], "ones": [], "own": [], "own_times": []}
+        for (rows, _, words), (zeros, ones) in zip(chunks, counts):
+            columns["zeros"].append(planes(narrow(np.concatenate([*zeros, 0 * total[words]]))))
+            columns["ones"].append(planes(narrow(np.concatenate([*ones, total[words]]))))
+            own = keys[rows] >= np.uint64(max(ORDERS) << 56)
+            columns["own"].append(planes(keys[rows][own]))
+            columns["own_times"].append(planes(narrow(times[rows][own])))
+        return pa.table({"chunk": asked["chunk"], "shard": asked["shard"],
+                         **{name: pa.array(blobs, pa.binary()) for name, blobs in columns.items()},
+                         "words": pa.array([int((total[n:] > 0).sum())] + [0] * (len(sizes) - 1), pa.int64())})
 
     def gather(answers: pa.Table) -> pa.Table:
         """The answers to a chunk in the order of its contexts and words."""
         answers = answers.sort_by("shard")
-        own, _ = from_planes(pa.chunked_array([[b"".join(answers["own"].to_pylist())]]), np.uint64)
-        n = int(own[0])
-        grams, seen, words = np.split(own[1:], [n, 2 * n])
-        known = _contexts(grams, seen.astype(np.int64))
-        order, bounds = dealt(np.concatenate([known.keys, words]))
+        own, sizes = from_planes(answers["own"], np.uint64)
+        times = widened(answers["own_times"], np.cumsum(sizes) - sizes, sizes, np.int64)
+        order = np.argsort(own)
+        own, times = own[order], times[order]
+        n = int(np.searchsorted(own, WORD))
+        grams, seen, words = own[:n] & np.uint64((1 << 56) - 1), times[:n], own[n:]
+        known = _contexts(grams, seen)
+        tag = known.keys >> np.uint64(56)
+        bit = tag & np.uint64(7)
+        homes = (known.keys & np.uint64((1 << 56) - 1)) >> bit | (tag >> np.uint64(3)) << np.uint64(48)
+        order, bounds = dealt(np.concatenate([homes, words]), np.concatenate([bit, np.full(len(words), 8, np.uint64)]))
         columns = {"chunk": answers["chunk"][:1], "grams": [planes(grams)], "times": [planes(seen)], "words": [planes(words)]}
         counts = np.empty(len(order), np.int64)
         for name in ("zeros", "ones"):
@@ -423,8 +447,9 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         return out.set_column(7, "new_words", pa.array(new))
 
     path = run_dir(docs.sparkSession, "mixing_lm")
-    (chunked.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, keys binary, zeros binary, ones binary, own binary")
-     .groupBy("shard").applyInArrow(answer, "chunk int, shard int, zeros binary, ones binary, own binary, words long")
+    (chunked.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, keys binary, times binary")
+     .groupBy("shard").applyInArrow(answer, "chunk int, shard int, zeros binary, ones binary, own binary, "
+                                            "own_times binary, words long")
      .groupBy("chunk").applyInArrow(gather, "chunk int, grams binary, times binary, words binary, zeros binary, "
                                             "ones binary, word_times binary, new_words long").write.parquet(path))
     tables = docs.sparkSession.read.parquet(path)
