@@ -68,6 +68,14 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert none.where("predicted = 1").count() == 0 and none.count() == 902
 
 
+def test_toxicity_with_more_labels_than_it_fits_at_once(spark):
+    rng = random.Random(8)
+    rows = [(i, _prose(rng, "xx", 9) + " vilexa" * (i % 3 == 0), int(i % 3 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(False), fit_documents=200)
+    assert {(r.doc_id, r.predicted) for r in got.collect()} == {(i, toxic) for i, _, toxic in rows}
+
+
 def test_language_model_base_score_and_bits(spark):
     docs = documents(spark)
     rows = [(r.doc_id, SPACED.findall((r.text or "").translate(LOWER)) + ["\n"]) for r in docs.collect()]
