@@ -48,7 +48,7 @@ def sales_report(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "sales_report")
     return sinks.write_table(
-        monthly_sales(B.parsed_orders(t.shop_orders, ["status"]),
+        monthly_sales(B.parsed_orders(t.shop_orders, ["status"], B.line_partitions(t.order_lines)),
                       repriced_lines(t.order_lines, t.enriched_products), t.products, t.departments),
         f"{out}/sales")
 

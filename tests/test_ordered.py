@@ -1,9 +1,10 @@
-"""Ordered scans within a key equal the plain window, whatever the number of partitions."""
+"""Ordered scans equal the plain window, and tasks stay small, whatever the number of partitions."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketlab.operators import base
 from basketlab.operators.ordered import scan_within
 
 
@@ -46,3 +47,12 @@ def test_scan_equals_window_on_many_rows_with_a_hot_key(spark, partitions, shuff
 
 def test_scan_of_no_rows(spark):
     assert scan_within(_rows(spark, 0), "k", [("id", False)], seq="seq").count() == 0
+
+
+def test_tasks_hold_equally_many_order_lines_at_any_scale(spark, monkeypatch):
+    monkeypatch.setattr(base, "LINES_PER_TASK", 500, raising=False)
+    lines = spark.range(20_000).select((F.col("id") % 5000).alias("order_id"), F.col("id").alias("product_id"))
+    orders = spark.range(5000).select(F.col("id").alias("order_id"), F.lit("prior").alias("eval_set"), F.lit(1).alias("user_id"))
+    got = base.lines_with_orders(lines.unionAll(lines.limit(100)), orders, ("prior",), ("user_id",))
+    held = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 20_000 and max(held) < 1000
