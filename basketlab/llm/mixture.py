@@ -13,61 +13,96 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.chunks import fitted, sampled, whole
 from basketlab.llm.words import NOT_ALPHANUMERIC, slices, split_words
+from basketlab.operators.ordered import scan_within
 from basketlab.session import run_dir
 from basketlab.sources.sinks import write_table
 
 PROFILE = 256  # hash buckets of a document's word profile
+UNIT = 65535  # length of a profile; sums of whole numbers don't depend on the order of rows
 DIMENSIONS = ("source", "lang", "topic")
 
 
 def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word counts of texts and their word profiles as unit vectors."""
+    """Word counts of texts and their word profiles as vectors of equal length."""
     words = split_words(texts, NOT_ALPHANUMERIC)
     n = len(words.counts)
     cell = words.text * PROFILE + (words.hashes() % np.uint64(PROFILE)).astype(np.int64)
     profile = np.sqrt(np.bincount(cell, minlength=n * PROFILE).reshape(n, PROFILE))
-    return words.counts, profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
+    return words.counts, np.rint(UNIT * profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)).astype(np.uint16)
 
 
-def fit_topics(texts: pa.Array, topics: int, rounds: int = 15) -> np.ndarray:
-    """Centres of spherical k-means over word profiles."""
-    _, profile = _profiles(texts)
-    if len(profile) <= topics:
-        return np.concatenate([profile, np.zeros((topics - len(profile), PROFILE))])
-    centres = profile[:: len(profile) // topics][:topics]
+def _nearest(column: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The profiles of a binary column and the centre nearest to each."""
+    profile = np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, PROFILE)
+    return profile, (profile @ centres.T).argmax(1)
+
+
+def _first_centres(profiles: DataFrame, topics: int) -> np.ndarray:
+    """The profiles of documents at equal distances in the order of doc_id; no profile where there are too few."""
+    lot = F.xxhash64("profile").alias("lot")
+    step = max(1, profiles.count() // topics)
+    placed = scan_within(profiles.select(F.lit(0).alias("all"), "doc_id", lot), "all", [("doc_id", True), ("lot", False)], seq="at")
+    lots = [r["lot"] for r in placed.where(((F.col("at") - 1) % step == 0) & (F.col("at") <= step * topics)).orderBy("at").collect()]
+    found = {r["lot"]: r["profile"] for r in profiles.where(lot.isin(lots)).groupBy(lot).agg(F.min("profile").alias("profile")).collect()}
+    centres = np.zeros((topics, PROFILE))
+    for i, chosen in enumerate(lots):
+        centres[i] = np.frombuffer(found[chosen], np.uint16) / UNIT
+    return centres
+
+
+def fit_topics(profiles: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
+    """Centres of spherical k-means over the word profiles of all documents.
+
+    ``profiles`` has doc_id and profile. In each round every task adds up the profiles
+    nearest to each centre, so only these sums reach the driver. Stops when the
+    centres stay where they are, or after ``rounds`` rounds.
+    """
+    centres = _first_centres(profiles, topics)
     for _ in range(rounds):
-        nearest = (profile @ centres.T).argmax(1)
-        sums = np.stack([profile[nearest == i].sum(0) for i in range(topics)])
+        def added(batches, centres=centres):
+            sums = np.zeros((topics, PROFILE), np.int64)
+            for batch in batches:
+                profile, nearest = _nearest(batch.column(0), centres)
+                for i in range(topics):
+                    sums[i] += profile[nearest == i].sum(0, dtype=np.int64)
+            yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+        parts = profiles.select("profile").mapInArrow(added, "sums binary").collect()
+        sums = np.sum([np.frombuffer(r[0], np.int64) for r in parts], axis=0, dtype=np.int64).reshape(-1, PROFILE) if parts else centres
         size = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(size > 0, sums / np.maximum(size, 1e-9), centres)
+        before, centres = centres, np.where(size > 0, sums / np.maximum(size, 1e-9), centres)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
-def with_topics(docs: DataFrame, topics: int = 8, fit_documents: int = 2000) -> DataFrame:
+def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
     """doc_id, source and lang (null as empty text), topic and n_tokens (words) of each document.
 
-    Topics are clusters of word profiles, fitted on about ``fit_documents`` documents.
+    Topics are clusters of the word profiles of all documents.
     """
-    def fit(batches):
-        rows = whole(batches, doc_id=pa.int64(), text=pa.string())
-        yield pa.RecordBatch.from_pydict({"centres": [fit_topics(rows["text"], topics).tobytes()]})
-
-    sample = sampled(docs, "doc_id", fit_documents).select("doc_id", "text")
-    centres = np.frombuffer(fitted(sample, fit, "centres binary")[0]).reshape(topics, PROFILE)
-
-    def assign(batches):
+    def profiled(batches):
         for part in slices(batches):
             counts, profile = _profiles(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("doc_id", "source", "lang")),
-                 pa.array((profile @ centres.T).argmax(1), pa.int32()), pa.array(counts, pa.int64())],
-                ["doc_id", "source", "lang", "topic", "n_tokens"])
+                [*(part.column(c) for c in ("doc_id", "source", "lang")), pa.array(counts, pa.int64()),
+                 pa.array([row.tobytes() for row in profile], pa.binary())],
+                ["doc_id", "source", "lang", "n_tokens", "profile"])
+
+    profiles = write_table(
+        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
+        .mapInArrow(profiled, "doc_id long, source string, lang string, n_tokens long, profile binary"),
+        run_dir(docs.sparkSession, "mixture"))
+    centres = fit_topics(profiles, topics)
+
+    def assign(batches):
+        for batch in batches:
+            topic = pa.array(_nearest(batch.column("profile"), centres)[1], pa.int32())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "lang")), topic, batch.column("n_tokens")],
+                                             ["doc_id", "source", "lang", "topic", "n_tokens"])
 
-    return (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
-                        F.coalesce("lang", F.lit("")).alias("lang"), "text")
-            .mapInArrow(assign, "doc_id long, source string, lang string, topic int, n_tokens long"))
+    return profiles.mapInArrow(assign, "doc_id long, source string, lang string, topic int, n_tokens long")
 
 
 def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:

@@ -13,7 +13,7 @@ import corpus_pipeline
 from basketlab.llm.chunks import remainder
 from basketlab.llm.language import identify_language
 from basketlab.llm.mixing_lm import _coded, _contexts, _costs, _grams, fit_mixer, score_texts
-from basketlab.llm.mixture import rake, sample_mixture
+from basketlab.llm.mixture import _profiles, rake, sample_mixture, with_topics
 from basketlab.llm.toxicity import score_toxicity
 from llm.made_up import LOWER, SPACED, documents
 
@@ -121,6 +121,19 @@ def test_raking_meets_all_targets(spark):
     assert np.allclose(got.groupby("lang").mass.sum() / got.mass.sum(), [0.5, 0.5], atol=1e-4)
 
 
+def test_every_document_has_a_say_in_the_topics(spark):
+    rng = random.Random(9)
+    rows = [(i, _prose(rng, "xx" if i % 3 else "yy", 40), None, None) for i in range(2600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    profile = _profiles(pa.array([r[1] for r in rows]))[1].astype(float)
+    for topics in (docs, docs.repartition(7)):
+        got = {r.doc_id: r.topic for r in with_topics(topics, 2).collect()}
+        topic = np.array([got[i] for i in range(2600)])
+        centres = np.stack([profile[topic == k].sum(0) for k in range(2)])  # of all documents, not of some
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+        assert ((profile @ centres.T).argmax(1) == topic).all()
+
+
 def test_mixture_of_odd_rows(spark):
     docs = documents(spark)
     got = sample_mixture(docs).toPandas()
