@@ -45,6 +45,16 @@ def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             np.concatenate([[0], np.cumsum(room + 1 + 2 * len(AFFIXES))]))
 
 
+def _every_feature(words: Words, at_once: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
+    """``_features`` of all words, found for some words at a time, since that takes many times the memory of the result."""
+    found, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for i in range(0, len(words.start), at_once):
+        slots, bounds = _features(words, np.arange(i, min(i + at_once, len(words.start))))
+        found.append(slots.astype(np.int32))
+        sizes.append(np.diff(bounds))
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+
+
 def _stretches(words: Words) -> np.ndarray:
     """Word positions in rows of at most STRETCH neighbours of one text; -1 fills up."""
     per_text = -(-words.counts // STRETCH)
@@ -117,7 +127,7 @@ def fit_field(texts: pa.Array, languages: np.ndarray, passes: int = 4, batch: in
     words = split_words(texts, NOT_LETTERS)
     label = np.searchsorted(names, languages)[words.text]
     rows = _stretches(words)
-    slots, bounds = _features(words, np.arange(len(words.start)))
+    slots, bounds = _every_feature(words)
     seen, seen_steps, n = np.full(field.weights.shape, 1e-3), np.full(field.steps.shape, 1e-3), len(names)
     random = np.random.default_rng(1)
     for _ in range(passes):

@@ -178,28 +178,28 @@ def _joining(a: np.ndarray, b: np.ndarray, component: np.ndarray) -> list[tuple[
     return kept
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
+def _across(members: DataFrame, content: DataFrame, percent: int) -> DataFrame:
     """Links between different components of one bucket, as many as join them.
 
-    ``members`` has key, doc_id, component, n_shingles, sketch and short (the set
-    with its hashes cut to 32 bits). Those outside a bucket's largest component
-    are compared with all its members, in groups of about MEMBERS rows of each.
+    ``members`` has key, doc_id and component; ``content`` has each document's
+    n_shingles, sketch and short (the set with its hashes cut to 32 bits). Members outside
+    a bucket's largest component are compared with all its members, in groups of about
+    MEMBERS rows of each. Contents join the members last, so they are shuffled into groups only once.
     """
     sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all")).select(
         "key", F.col("most.component").alias("main"), F.ceil(F.col("all") / MEMBERS).cast("int").alias("parts"),
         F.ceil((F.col("all") - F.col("most.n")) / MEMBERS).cast("int").alias("outside_parts"))
     members = members.join(largest, "key")
-    content = ["doc_id", "component", "n_shingles", "sketch", "short"]
 
     def dealt(rows: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
         places = {own: F.pmod(F.xxhash64("doc_id"), F.col(own + "s")).cast("int"),
                   other: F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1))}
         return rows.select("key", *(places[c].alias(c) for c in ("part", "outside_part")),
-                           F.lit(outside).alias("outside"), *content)
+                           F.lit(outside).alias("outside"), "doc_id", "component")
 
     groups = dealt(members, "part", "outside_part", False).unionAll(
-        dealt(members.where("component <> main"), "outside_part", "part", True))
+        dealt(members.where("component <> main"), "outside_part", "part", True)).join(content, "doc_id")
 
     def compare(group: pa.Table) -> pa.Table:
         ids, component, size = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
@@ -263,8 +263,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     placed = shared.select("key", "doc_id").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = placed.join(mixed.select("key"), "key", "left_semi").join(first, "doc_id").join(sets.select("doc_id", "short"), "doc_id")
-    more = write_table(_confirmed(_across(rest, percent), sets, percent), run_dir(spark, "near_copies"))
+    rest = write_table(placed.join(mixed.select("key"), "key", "left_semi"), run_dir(spark, "near_copies"))
+    content = first.join(sets.select("doc_id", "short"), "doc_id")
+    more = write_table(_confirmed(_across(rest, content, percent), sets, percent), run_dir(spark, "near_copies"))
     label = components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     label = label.select(F.col("node").alias("class"), "component")
     known = chosen.select("doc_id", "class").join(label, "class", "left").select(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlab.llm.chunks import remainder
-from basketlab.llm.language import identify_language
+from basketlab.llm.language import NOT_LETTERS, _every_feature, _features, identify_language
 from basketlab.llm.mixing_lm import _coded, _contexts, _costs, _grams, fit_mixer, score_texts
 from basketlab.llm.mixture import _profiles, rake, sample_mixture, with_topics
 from basketlab.llm.toxicity import score_toxicity
+from basketlab.llm.words import split_words
 from llm.made_up import LOWER, SPACED, documents
 
 # Invented syllables of two languages, and words that make a document offensive.
@@ -172,3 +173,12 @@ def test_pipeline_keeps_columns_and_survives_odd_rows(spark, scratch):
     assert got.where("text is null or doc_id = 1").count() == 0  # without letters, and a copy
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_features_found_in_pieces_equal_those_found_at_once():
+    words = split_words(pa.array(["one two three", None, "", "quatre cinq", "six"]), NOT_LETTERS)
+    whole = _features(words, np.arange(len(words.start)))
+    for at_once in (1, 4, 100):
+        slots, bounds = _every_feature(words, at_once)
+        assert slots.tolist() == whole[0].tolist() and bounds.tolist() == whole[1].tolist()
+        assert slots.itemsize == 4
