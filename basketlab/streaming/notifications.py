@@ -1,10 +1,10 @@
 """Unread status notifications of every shopper, kept up to date from the status stream.
 
 Orders, shoppers and status events are all read as streams, so a micro-batch reads
-only what is new. An order's state knows its shopper and holds events that came
-before the order did; a shopper's state knows when they last looked and the latest
-change of each of their orders. A batch hands on the whole new list of every shopper
-it touches, which replaces the old one in the notification table.
+only what is new. Events and orders are joined as streams, whichever comes first; a
+shopper's state knows when they last looked and the latest change of each of their
+orders. A batch hands on the whole new list of every shopper it touches, which
+replaces the old one in the notification table.
 """
 
 from __future__ import annotations
@@ -27,33 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EVENT = "order_id long, event_id long, status string, changed_us long"
 
 
-class OrderOwner(StatefulProcessor):
-    """Hands an order's events on with its shopper, as soon as the order is known."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.user = handle.getValueState("user", "user_id long")
-        self.waiting = handle.getListState("waiting", _EVENT)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
-        rows = list(rows)
-        known = self.user.get()
-        user = known[0] if known else next((r.user_id for r in rows if r.user_id is not None), None)
-        events = [(key[0], r.event_id, r.status, r.changed_us) for r in rows if r.event_id is not None]
-        if user is None:
-            self.waiting.appendList(events)
-            return
-        if not known:
-            self.user.update((user,))
-            if self.waiting.exists():
-                events += [tuple(e) for e in self.waiting.get()]
-                self.waiting.clear()
-        for order, event, status, changed in events:
-            yield Row(user_id=user, order_id=order, event_id=event, status=status, changed_us=changed)
-
-    def close(self) -> None:
-        pass
-
-
 class Unread(StatefulProcessor):
     """A shopper's orders with their latest changes, and what of it is new to them."""
 
@@ -91,8 +64,8 @@ def unread_lists(events: DataFrame, shop_orders: DataFrame, shoppers: DataFrame)
     keep_state_on_disk(events.sparkSession)
     output = f"user_id long, {_EVENT}"
     changes = valid_events(events).select("order_id", "event_id", "status", "changed_us")
-    owned = changes.unionByName(shop_orders.select("order_id", "user_id"), allowMissingColumns=True).groupBy(
-        "order_id").transformWithState(OrderOwner(), output, "Append", "None")
+    owners = shop_orders.where("user_id is not null").select("order_id", "user_id")
+    owned = changes.join(owners, "order_id")  # a shopper's state counts repeated events once
     marks = shoppers.where("last_notifications_viewed_at is not null").select(
         "user_id", F.unix_micros("last_notifications_viewed_at").alias("seen_us"))
     return owned.unionByName(marks, allowMissingColumns=True).groupBy("user_id").transformWithState(

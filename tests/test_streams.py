@@ -10,6 +10,7 @@ import pytest
 from basketlab.plans import carts, status, streams
 from basketlab.sources.tables import Tables
 from basketlab.streaming import status_stream
+from basketlab.streaming.notifications import unread_lists
 from compare import diff, spark_rows
 from paths import data_root
 
@@ -90,6 +91,13 @@ def test_notification_stream_matches_batch(spark, scratch, folder):
     assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None
 
 
+def test_notifications_keep_python_state_for_shoppers_only(spark, sf001):
+    """State functions called for every order would take most of the time; orders are joined instead."""
+    tables = [status_stream.read_stream(spark, sf001, t) for t in ("status_log", "shop_orders", "shoppers")]
+    plan = unread_lists(*tables)._jdf.queryExecution().analyzed().toString()
+    assert sum("TransformWithState" in line for line in plan.splitlines()) == 1
+
+
 def test_late_resent_and_repeated_events(spark, scratch):
     from basketlab.streaming.status_stream import run_status_changes
     from tables import write_tables
