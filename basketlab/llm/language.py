@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm.chunks import fitted, remainder, whole
-from basketlab.llm.words import Words, mix, rolling, slices, split_words
+from basketlab.llm.words import SMALL, Words, mix, rolling, slices, split_words
 
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 AFFIXES = (2, 3, 4)   # bytes at either end of a word
@@ -206,7 +206,7 @@ def identify_language(docs: DataFrame, held_out, fit_documents: int = 1500) -> D
     names = docs.columns
 
     def label(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SMALL):
             texts = part.column("text")
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if n:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm.words import NOT_ALPHANUMERIC, slices, split_words
+from basketlab.llm.words import NOT_ALPHANUMERIC, SMALL, slices, split_words
 from basketlab.operators.ordered import scan_within
 from basketlab.session import run_dir
 from basketlab.sources.sinks import write_table
@@ -62,7 +62,7 @@ def fit_topics(profiles: DataFrame, topics: int, rounds: int = 15) -> np.ndarray
     for _ in range(rounds):
         def added(batches, centres=centres):
             sums = np.zeros((topics, PROFILE), np.int64)
-            for batch in batches:
+            for batch in slices(batches, "profile", SMALL):
                 profile, nearest = _nearest(batch.column(0), centres)
                 for i in range(topics):
                     sums[i] += profile[nearest == i].sum(0, dtype=np.int64)
@@ -83,7 +83,7 @@ def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
     Topics are clusters of the word profiles of all documents.
     """
     def profiled(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SMALL):
             counts, profile = _profiles(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in ("doc_id", "source", "lang")), pa.array(counts, pa.int64()),
@@ -97,7 +97,7 @@ def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
     centres = fit_topics(profiles, topics)
 
     def assign(batches):
-        for batch in batches:
+        for batch in slices(batches, "profile", SMALL):
             topic = pa.array(_nearest(batch.column("profile"), centres)[1], pa.int32())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "lang")), topic, batch.column("n_tokens")],
                                              ["doc_id", "source", "lang", "topic", "n_tokens"])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketlab.llm.chunks import group_starts
 from basketlab.llm.components import components
-from basketlab.llm.words import mix, slices, split_words, windows
+from basketlab.llm.words import SMALL, mix, slices, split_words, windows
 from basketlab.session import run_dir
 from basketlab.sources.sinks import write_table
 
@@ -104,7 +104,7 @@ def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit digest of the set (low, high) and its sketch."""
     def sketch(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SMALL):
             hashes, bounds = shingles(part.column("text"), width)
             total = np.concatenate([np.zeros((1, 2), np.uint64),
                                     np.cumsum(np.stack([mix(hashes), mix(hashes ^ np.uint64(0x5BD1E995))], 1), 0)])
@@ -121,7 +121,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, the document's shingle hashes, and the same cut to 32 bits."""
     def sets(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SMALL):
             hashes, bounds = shingles(part.column("text"), width)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),

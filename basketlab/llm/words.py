@@ -8,6 +8,7 @@ characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: Texts are hashed in stretches of about this many bytes, so memory stays small.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
+
+#: Bytes of text to take at once where every byte needs dozens more while it is worked on.
+SMALL = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -128,11 +132,20 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHIT
     return Words(data, bounds, start, end, np.searchsorted(start, bounds))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow, numpy and Python have freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], column: str = "text",
            size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of at most 60,000 rows with about ``size`` bytes of text.
 
-    A longer text stands alone.
+    A longer text stands alone. After the last run, memory that was freed goes
+    back to the system, since Spark keeps Python workers for later tasks.
     """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -143,6 +156,8 @@ def slices(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch], column: str
             j = min(j, i + 60_000)
             yield batch.slice(i, j - i)
             i = j
+    batch = None
+    release_memory()
 
 
 def windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
